@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import DEFAULT_ROWS_PER_BUCKET, running_sum
+from callscope.operators.ordered import running_sum
 
 ALERT_TIMEOUT_S = 8
 
@@ -70,7 +70,7 @@ def _fold_runs(timeout_us: int):
 def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
                    timeout_s: int = ALERT_TIMEOUT_S, key: str = "call_in",
                    order_col: str = "seq", partitions: int | None = None,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """One row per alert: ``call_in`` and ``alert_ts`` (the deadline)."""
     rows = (calls.filter(F.col(key).isNotNull() & F.col("call_type").isNotNull())
             .select(F.col(key).alias("call_in"), order_col,

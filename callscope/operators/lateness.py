@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.timefmt import millis_to_ts
-from callscope.operators.ordered import DEFAULT_ROWS_PER_BUCKET
 from callscope.operators.windows import assign_windows, with_watermark_replay
 
 LATE_DELAY_MS = 2000
@@ -30,7 +29,7 @@ def _refused_by_all(size_ms: int, slide_ms: int, lateness_ms: int):
 
 def late_window_counts(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
                        delay_ms: int = LATE_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int | None = None) -> DataFrame:
     """Final count and number of late-accepted rows per station and window."""
     timed = with_watermark_replay(calls, delay_ms, rows_per_bucket=rows_per_bucket)
     rows = assign_windows(timed.filter(F.col("sid").isNotNull()), size_ms, slide_ms)
@@ -45,7 +44,7 @@ def late_window_counts(calls: DataFrame, size_ms: int = 10_000, slide_ms: int =
 
 def with_late_flag(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
                    delay_ms: int = LATE_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """Rows with event time, each with ``is_late``: refused by every window it belongs to."""
     timed = with_watermark_replay(calls, delay_ms, rows_per_bucket=rows_per_bucket)
     return timed.withColumn("is_late", _refused_by_all(size_ms, slide_ms, lateness_ms))

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
+# Session setting that overrides the bucket size for every ordered operator.
+ROWS_PER_BUCKET_CONF = "callscope.ordered.rowsPerBucket"
+
 # A table of per-bucket values is broadcast only below this many buckets.
 MAX_BROADCAST_BUCKETS = 200_000
 
@@ -44,8 +47,15 @@ class Buckets:
 
 
 def plan_buckets(df: DataFrame, order_col: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
-    """Choose bucket ranges over ``order_col`` from its min, max and count (one small job)."""
+                 rows_per_bucket: int | None = None) -> Buckets:
+    """Choose bucket ranges over ``order_col`` from its min, max and count (one small job).
+
+    ``rows_per_bucket`` defaults to the session setting ``callscope.ordered.rowsPerBucket``
+    or, when unset, ``DEFAULT_ROWS_PER_BUCKET``.
+    """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF,
+                                                       str(DEFAULT_ROWS_PER_BUCKET)))
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(order_col).alias("n")).first()
     if row is None or row["n"] == 0:
@@ -70,7 +80,7 @@ def _order(order_cols: list[str]) -> list[Column]:
 
 def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: Column | str,
                 out_col: str, buckets: Buckets | None = None,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int | None = None) -> DataFrame:
     """Inclusive running sum of ``value`` per key in ``order_cols`` order.
 
     ``order_cols[0]`` must be an integer column; it is the one split into
@@ -95,7 +105,7 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: Co
 
 def running_count(df: DataFrame, keys: list[str], order_cols: list[str], out_col: str,
                   buckets: Buckets | None = None,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order_cols`` order."""
     return running_sum(df, keys, order_cols, F.lit(1).cast("bigint"), out_col,
                        buckets, rows_per_bucket)
@@ -104,7 +114,7 @@ def running_count(df: DataFrame, keys: list[str], order_cols: list[str], out_col
 def previous_value(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str,
                    out_col: str, has_prev_col: str | None = None,
                    buckets: Buckets | None = None,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """``value_col`` of the previous row of the same key (a bucketed ``lag``).
 
     ``has_prev_col``, when given, is true for every row that has a previous row.
@@ -137,7 +147,7 @@ def previous_value(df: DataFrame, keys: list[str], order_cols: list[str], value_
 
 def next_rows(df: DataFrame, keys: list[str], order_cols: list[str], cols: list[str], k: int,
               prefix: str = "next", buckets: Buckets | None = None,
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+              rows_per_bucket: int | None = None) -> DataFrame:
     """Attach ``cols`` of the next ``k`` rows of the same key (a bucketed ``lead``).
 
     Adds ``{prefix}{i}_{c}`` for i in 1..k; null where the key has fewer rows
@@ -180,7 +190,7 @@ def next_rows(df: DataFrame, keys: list[str], order_cols: list[str], cols: list[
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                       buckets: Buckets | None = None,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int | None = None) -> DataFrame:
     """Largest ``value_col`` among all rows with a smaller ``order_col`` (no key).
 
     This replays a global watermark: the maximum event time seen before each

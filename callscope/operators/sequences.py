@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import DEFAULT_ROWS_PER_BUCKET, next_rows, previous_value
+from callscope.operators.ordered import next_rows, previous_value
 
 
 def gap_from_first(calls: DataFrame, key: str = "call_out", time_col: str = "call_time",
@@ -35,7 +35,7 @@ def gap_from_first(calls: DataFrame, key: str = "call_out", time_col: str = "cal
 
 def gap_from_previous(calls: DataFrame, key: str = "call_out", time_col: str = "call_time",
                       order_col: str = "seq",
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int | None = None) -> DataFrame:
     """Per caller, ms since the caller's previous row in arrival order; first rows and 0 gaps drop."""
     rows = calls.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull()) \
         .select(order_col, key, time_col)
@@ -49,7 +49,7 @@ def gap_from_previous(calls: DataFrame, key: str = "call_out", time_col: str = "
 def consecutive_matches(events: DataFrame, key: str, order_cols: list[str],
                         steps: list[Column], time_col: str, within: int,
                         carry: list[str],
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        rows_per_bucket: int | None = None) -> DataFrame:
     """Find runs of ``len(steps)`` consecutive events of one key meeting the steps in turn.
 
     Events of a key are ordered by ``order_cols``; any event between two steps
@@ -80,7 +80,7 @@ def consecutive_matches(events: DataFrame, key: str, order_cols: list[str],
 
 
 def failed_login_runs(logins: DataFrame, within_s: int = 10, steps: list[Column] | None = None,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int | None = None) -> DataFrame:
     """Three consecutive failed logins of a user within ``within_s`` seconds of event time."""
     steps = steps or [F.col("event_type") == "fail"] * 3
     rows = logins.filter(F.col("user_name").isNotNull() & F.col("event_time").isNotNull())
@@ -102,7 +102,7 @@ def suspicious_login_users(logins: DataFrame, **kwargs) -> DataFrame:
 
 
 def failed_call_runs(calls: DataFrame, within_ms: int = 10_000,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int | None = None) -> DataFrame:
     """Three consecutive failed calls of a caller, first to third under ``within_ms``."""
     rows = calls.filter(F.col("call_out").isNotNull() & F.col("call_time").isNotNull())
     steps = [F.col("call_type") == "fail"] * 3

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.timefmt import millis_to_ts
 from callscope.operators.aggregates import is_success
-from callscope.operators.ordered import DEFAULT_ROWS_PER_BUCKET, prefix_max_before
+from callscope.operators.ordered import prefix_max_before
 
 BOUNDED_DELAY_MS = 3000
 ORDERED_DELAY_MS = 1
@@ -24,7 +24,7 @@ ORDERED_DELAY_MS = 1
 
 def with_watermark_replay(calls: DataFrame, delay_ms: int, time_col: str = "call_time",
                           order_col: str = "seq", wm_col: str = "wm",
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                          rows_per_bucket: int | None = None) -> DataFrame:
     """Drop rows without event time and add the replayed watermark ``wm`` (null before any row)."""
     timed = calls.filter(F.col(time_col).isNotNull())
     out = prefix_max_before(timed, order_col, time_col, "__maxseen",
@@ -60,7 +60,7 @@ def window_bounds() -> list[Column]:
 
 def event_windows(calls: DataFrame, size_ms: int, slide_ms: int | None, delay_ms: int,
                   lateness_ms: int = 0,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int | None = None) -> DataFrame:
     """Rows of stations expanded to their windows, with ``wm`` and an ``entered`` flag.
 
     Rows without a station still advance the watermark but are removed here.
@@ -72,7 +72,7 @@ def event_windows(calls: DataFrame, size_ms: int, slide_ms: int | None, delay_ms
 
 def tumbling_call_counts(calls: DataFrame, size_ms: int = 5000,
                          delay_ms: int = BOUNDED_DELAY_MS,
-                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int | None = None) -> DataFrame:
     """Entered rows of any type per station and window: ``sid, window_start, window_end, n``."""
     rows = event_windows(calls, size_ms, None, delay_ms, rows_per_bucket=rows_per_bucket)
     return (rows.filter("entered").groupBy("sid", "w_start", "w_end")
@@ -104,7 +104,7 @@ GROUP BY sid, w_start, w_end
 def windowed_success_sql(spark: SparkSession, calls: DataFrame, sql: str, size_ms: int,
                          slide_ms: int | None, delay_ms: int = BOUNDED_DELAY_MS,
                          view: str = "station_call_windows",
-                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int | None = None) -> DataFrame:
     """Register the windowed calls as ``view`` and run the SQL text over it."""
     rows = event_windows(calls, size_ms, slide_ms, delay_ms, rows_per_bucket=rows_per_bucket)
     rows.createOrReplaceTempView(view)
@@ -113,7 +113,7 @@ def windowed_success_sql(spark: SparkSession, calls: DataFrame, sql: str, size_m
 
 def longest_call(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
                  delay_ms: int = BOUNDED_DELAY_MS,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int | None = None) -> DataFrame:
     """Longest entered successful call per station and window; equal durations go to the larger seq.
 
     ``max_by`` is a partial aggregate, so each window is reduced per partition

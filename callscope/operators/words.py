@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import ctl_trim, jvm_split
-from callscope.operators.ordered import DEFAULT_ROWS_PER_BUCKET, running_count
+from callscope.operators.ordered import running_count
 from callscope.session import checkpoint_dir
 
 
@@ -99,7 +99,7 @@ def ranked_word_counts(lines: DataFrame, line_col: str = "line", sep: str = " ")
 
 def running_word_counts(lines: DataFrame, line_col: str = "line", sep: str = " ",
                         trim: bool = False, order_col: str = "line_no",
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        rows_per_bucket: int | None = None) -> DataFrame:
     """For every token, the count of its word so far in line then position order.
 
     Frequent words are hot keys; the running count is computed per word and
@@ -129,7 +129,7 @@ def changelog_rows(running: DataFrame, keys: list[str], count_col: str) -> DataF
 
 def word_count_changelog(lines: DataFrame, line_col: str = "line", sep: str = " ",
                          trim: bool = True, order_col: str = "line_no",
-                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int | None = None) -> DataFrame:
     """Running word counts as a changelog of ``(is_add, word, c)`` rows."""
     toks = tokenize(lines, line_col, sep, trim, keep=[order_col], token_col="word")
     running = running_count(toks, ["word"], [order_col, "pos"], "c",
