@@ -8,7 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed by a JVM-style trim: every code point up to U+0020.
-_CTL = r"[\x00-\x20]"
+_CTL_CHARS = "".join(chr(i) for i in range(0x21))
+
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = ".$|()[{^?*+\\"
 
 # An optionally signed run of decimal digits, and nothing else.
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
@@ -21,15 +24,22 @@ def _col(c: Column | str) -> Column:
 def ctl_trim(c: Column | str) -> Column:
     """Remove all characters up to U+0020 (spaces, tabs, CR, LF, ...) from both ends.
 
-    Spark's ``trim`` removes spaces only; this matches a JVM ``String.trim``.
+    Spark's one-argument ``trim`` removes spaces only; this matches a JVM
+    ``String.trim``.  It uses ``trim`` with an explicit character set, no regex.
     """
-    return F.regexp_replace(_col(c), rf"\A{_CTL}+|{_CTL}+\z", "")
+    return F.trim(_col(c), F.lit(_CTL_CHARS))
 
 
 def literal_pattern(sep: str) -> str:
-    """A Java regex matching the literal text ``sep``."""
+    """A Java regex matching the literal text ``sep``.
+
+    One ordinary character, or a backslash and one punctuation character, keeps
+    the JVM's non-regex split fast path.
+    """
     if not sep:
         raise ValueError("separator must not be empty")
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
     return r"\Q" + sep.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
@@ -38,17 +48,16 @@ def jvm_split(c: Column | str, sep: str = " ") -> Column:
 
     Leading and inner empty tokens are kept and trailing ones dropped; an empty
     string gives one empty token and a string made only of separators gives none.
-    Spark's own ``split`` keeps trailing empty tokens, hence the extra step.
+    Spark's own ``split`` keeps trailing empty tokens, so trailing separators
+    are first removed with ``rtrim``.
     """
     if len(sep) != 1:
         raise ValueError("the separator is one literal character")
-    pat = literal_pattern(sep)
     col = _col(c)
-    stripped = F.regexp_replace(col, f"(?:{pat})+\\z", "")
+    stripped = F.rtrim(col, F.lit(sep))
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, pat, -1)))
-
+            .otherwise(F.split(stripped, literal_pattern(sep), -1)))
 
 
 def strict_long(c: Column | str) -> Column:

@@ -22,7 +22,7 @@ RETURN SELECT w AS word, 1 AS c FROM (
       WHEN t = '' THEN array('')
       ELSE split(t, ' ', -1)
     END) AS w
-  FROM (SELECT regexp_replace(line, '\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z', '') AS t)
+  FROM (SELECT trim(BOTH array_join(transform(sequence(0, 32), i -> chr(i)), '') FROM line) AS t)
 )
 """
 

@@ -1,6 +1,9 @@
 """Approximate answers with stated error bounds and bounded memory.
 
-* Distinct callers per station: HyperLogLog++ (``approx_count_distinct``).
+* Distinct callers per station: HyperLogLog sketches (``hll_sketch_agg``,
+  Apache DataSketches).  With ``lg_config_k = 14`` the relative standard error
+  is about 0.8%; small sets stay in an exact list mode.  Sketches are
+  mergeable, so per-batch sketches can be kept and unioned later.
 * Duration quantiles per station: Greenwald-Khanna style summaries
   (``percentile_approx``), whose answers are values of the data with rank
   error at most ``1 / accuracy``.
@@ -24,11 +27,24 @@ from callscope.functions.text import jvm_split
 from callscope.operators.aggregates import is_success
 
 
-def approx_distinct_callers(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct callers per station (relative standard deviation ``rsd``)."""
+def distinct_caller_sketches(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of callers per station (``sid, callers_sketch``)."""
     return (calls.filter(F.col("sid").isNotNull() & F.col("call_out").isNotNull())
-            .groupBy("sid")
-            .agg(F.approx_count_distinct("call_out", rsd).cast("double").alias("approx_callers")))
+            .groupBy("sid").agg(F.hll_sketch_agg("call_out", lg_config_k).alias("callers_sketch")))
+
+
+def approx_distinct_callers(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct callers per station."""
+    sketches = distinct_caller_sketches(calls, lg_config_k)
+    return sketches.select("sid", F.hll_sketch_estimate("callers_sketch").cast("double")
+                           .alias("approx_callers"))
+
+
+def merge_caller_sketches(sketches: DataFrame) -> DataFrame:
+    """Union sketches of several batches into one estimate per station."""
+    return (sketches.groupBy("sid").agg(F.hll_union_agg("callers_sketch").alias("callers_sketch"))
+            .select("sid", F.hll_sketch_estimate("callers_sketch").cast("double")
+                    .alias("approx_callers")))
 
 
 def approx_duration_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
