@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.functions.timefmt import utc_millis_text, utc_text
+from callscope.functions.timefmt import utc_millis_text
 from callscope.operators import aggregates, alerts, enrich, lateness, routing, sketches, windows
 from callscope.operators.dedup import merge_calls, redelivered_calls as _redelivered
 from callscope.operators.ordered import running_count, running_sum
 from callscope.operators.sequences import failed_call_runs as _failed_call_runs
 from callscope.operators.sequences import gap_from_first, gap_from_previous
 from callscope.operators.words import changelog_rows
-from callscope.schemas import CALL_FIELDS, CALL_TABLE_COLUMNS
+from callscope.schemas import CALL_TABLE_COLUMNS
+from callscope.sinks.files import call_lines_by_bucket
 from callscope.sources.tables import read_table
 
-# Fields of a rendered call line, in the order of the record type.
-CALL_LINE_PREFIX = "StationLog("
-
-
 def calls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "call_records")
 
@@ -155,17 +152,12 @@ def calls_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     return calls(spark, folder).select(*CALL_TABLE_COLUMNS)
 
 
-def call_text_line(df: DataFrame) -> DataFrame:
-    """Render each call as ``StationLog(sid,call_out,call_in,call_type,call_time,duration)``."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in CALL_FIELDS]
-    return F.concat(F.lit(CALL_LINE_PREFIX), F.concat_ws(",", *parts), F.lit(")"))
-
-
 def rolling_call_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each call as a text line with its hourly bucket ``yyyy-MM-dd--HH`` of arrival (UTC)."""
-    df = calls(spark, folder)
-    return df.select(utc_text("arrival_ts", "yyyy-MM-dd--HH").alias("bucket"),
-                     call_text_line(df).alias("line"))
+    """Each call as a text line with its hourly bucket ``yyyy-MM-dd--HH`` of arrival (UTC).
+
+    These are the rows ``callscope.sinks.files.start_rolling_files`` writes.
+    """
+    return call_lines_by_bucket(calls(spark, folder))
 
 
 def tumbling_call_counts(spark: SparkSession, folder: str) -> DataFrame:
