@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.timefmt import millis_to_ts
+from callscope.operators.ordered import running_count
 from callscope.operators.windows import assign_windows, with_watermark_replay
 
 LATE_DELAY_MS = 2000
@@ -42,6 +43,27 @@ def late_window_counts(calls: DataFrame, size_ms: int = 10_000, slide_ms: int =
                     millis_to_ts("w_end").alias("window_end"), "n", "n_late"))
 
 
+def late_window_corrections(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
+                            delay_ms: int = LATE_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
+                            rows_per_bucket: int | None = None) -> DataFrame:
+    """Every corrected total a window emits: one row per late-accepted row of a window.
+
+    ``n`` is the window's count including that row and every counted row that
+    arrived before it.  The running count per window is bucketed by arrival
+    order, so a busy station's windows are never counted in one task.
+    """
+    timed = with_watermark_replay(calls, delay_ms, rows_per_bucket=rows_per_bucket)
+    rows = assign_windows(timed.filter(F.col("sid").isNotNull()), size_ms, slide_ms)
+    last = F.col("w_end") - F.lit(1)
+    counted = rows.filter(F.col("wm").isNull() | (F.col("wm") < last + F.lit(lateness_ms)))
+    counted = counted.withColumn("is_late", F.col("wm").isNotNull() & (F.col("wm") >= last))
+    running = running_count(counted.select("sid", "w_start", "w_end", "seq", "is_late"),
+                            ["sid", "w_start"], ["seq"], "n", rows_per_bucket=rows_per_bucket)
+    return (running.filter("is_late")
+            .select("sid", millis_to_ts("w_start").alias("window_start"),
+                    millis_to_ts("w_end").alias("window_end"), "seq", "n"))
+
+
 def with_late_flag(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
                    delay_ms: int = LATE_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
                    rows_per_bucket: int | None = None) -> DataFrame:

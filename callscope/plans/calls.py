@@ -110,6 +110,11 @@ def late_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_window_counts(calls(spark, folder))
 
 
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrected window totals emitted when late rows are still accepted."""
+    return lateness.late_window_corrections(calls(spark, folder))
+
+
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows(calls(spark, folder))
 

@@ -157,6 +157,22 @@ FROM w WHERE wm IS NULL OR wm < e - 1 + 5000
 GROUP BY sid, s, e
 """
 
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH t AS ({_WATERMARKED}),
+w AS (
+  SELECT sid, seq, maxseen - 2000 AS wm, s, s + 10000 AS e
+  FROM t, (SELECT unnest([0, 5000]) AS back) b,
+       LATERAL (SELECT call_time - ((call_time % 5000) + 5000) % 5000 - back AS s) x
+  WHERE sid IS NOT NULL
+), c AS (
+  SELECT sid, seq, s, e, wm IS NOT NULL AND wm >= e - 1 AS is_late,
+         count(*) OVER (PARTITION BY sid, s ORDER BY seq) AS n
+  FROM w WHERE wm IS NULL OR wm < e - 1 + 5000
+)
+SELECT sid, make_timestamp(s * 1000) AS window_start, make_timestamp(e * 1000) AS window_end, seq, n
+FROM c WHERE is_late
+"""
+
 _LATE_FLAGGED = f"""
 SELECT *, (maxseen IS NOT NULL
            AND maxseen - 2000 >= call_time - ((call_time % 5000) + 5000) % 5000 + 15000 - 1) AS is_late
