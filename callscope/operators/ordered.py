@@ -26,6 +26,9 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # Session setting that overrides the bucket size for every ordered operator.
 ROWS_PER_BUCKET_CONF = "callscope.ordered.rowsPerBucket"
 
+# Buckets added for parallelism alone never hold fewer rows than this.
+MIN_ROWS_PER_BUCKET = 20_000
+
 # A table of per-bucket values is broadcast only below this many buckets.
 MAX_BROADCAST_BUCKETS = 200_000
 
@@ -47,11 +50,13 @@ class Buckets:
 
 
 def plan_buckets(df: DataFrame, order_col: str,
-                 rows_per_bucket: int | None = None) -> Buckets:
+                 rows_per_bucket: int | None = None, min_buckets: int = 1) -> Buckets:
     """Choose bucket ranges over ``order_col`` from its min, max and count (one small job).
 
     ``rows_per_bucket`` defaults to the session setting ``callscope.ordered.rowsPerBucket``
-    or, when unset, ``DEFAULT_ROWS_PER_BUCKET``.
+    or, when unset, ``DEFAULT_ROWS_PER_BUCKET``.  ``min_buckets`` asks for at
+    least that many buckets (for parallelism) as long as each keeps
+    ``MIN_ROWS_PER_BUCKET`` rows.
     """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF,
@@ -61,7 +66,8 @@ def plan_buckets(df: DataFrame, order_col: str,
     if row is None or row["n"] == 0:
         return Buckets(order_col, 0, 1, 1)
     lo, hi, count = int(row["lo"]), int(row["hi"]), int(row["n"])
-    wanted = max(1, math.ceil(count / max(1, rows_per_bucket)))
+    wanted = max(1, math.ceil(count / max(1, rows_per_bucket)),
+                 min(min_buckets, count // MIN_ROWS_PER_BUCKET))
     span = hi - lo + 1
     width = max(1, math.ceil(span / wanted))
     n = max(1, math.ceil(span / width))
@@ -198,7 +204,9 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     earlier buckets come from a table with one row per bucket, whose size is
     known before it is broadcast.
     """
-    buckets = buckets or plan_buckets(df, order_col, rows_per_bucket)
+    buckets = buckets or plan_buckets(
+        df, order_col, rows_per_bucket,
+        min_buckets=df.sparkSession.sparkContext.defaultParallelism)
     x = _bucketed(df, buckets)
     w = (Window.partitionBy(_B).orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))

@@ -238,3 +238,31 @@ def test_rolling_files_sink(spark, staged_calls):
     got = spark.read.text(os.path.join(base, "out")).select("bucket", F.col("value").alias("line"))
     want = call_lines_by_bucket(read_table(spark, data_folder("sf0.001"), "call_records"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_failed_login_runs_stream_matches_batch(spark):
+    from callscope.operators.sequences import failed_login_runs
+    from callscope.streaming.patterns import failed_login_runs_stream
+    use_rocksdb_state(spark)
+    logins = read_table(spark, data_folder("sf0.001"), "login_events")
+    late = spark.createDataFrame([(10**9, "zz_end", "success", 4_000_000_000)], schemas.LOGIN_EVENTS)
+    folder = tempfile.mkdtemp(prefix="logins-")
+    # Slices in event-time order; a last far-future row moves the watermark past everything.
+    stage(spark, logins.unionByName(late), "event_time", 4, folder)
+    s = stream_of(spark, folder, schemas.LOGIN_EVENTS)
+    got = _memory(spark, failed_login_runs_stream(s, max_disorder="0 seconds"), "login_runs")
+    assert rows_of(got) == rows_of(failed_login_runs(logins))
+
+
+def test_call_line_ingest_stream(spark):
+    from callscope.sources.call_lines import parse_call_lines
+    from callscope.streaming.ingest import start_call_line_ingest
+    base = tempfile.mkdtemp(prefix="ingest-")
+    lines = read_table(spark, data_folder("sf0.001"), "call_lines")
+    stage(spark, lines, "seq", 3, os.path.join(base, "src"))
+    s = stream_of(spark, os.path.join(base, "src"), schemas.CALL_LINES)
+    start_call_line_ingest(s, os.path.join(base, "calls"), os.path.join(base, "bad"),
+                           os.path.join(base, "ck"), available_now=True).awaitTermination(120)
+    good, bad = parse_call_lines(lines)
+    assert rows_of(spark.read.parquet(os.path.join(base, "calls")).drop("batch_id")) == rows_of(good)
+    assert rows_of(spark.read.parquet(os.path.join(base, "bad")).drop("batch_id")) == rows_of(bad)
