@@ -37,7 +37,8 @@ _B = "__bucket"
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width ranges of an integer order column."""
+    """Ranges of an integer order column: equal width between ``low`` and the last
+    bucket, with values outside clamped into the first or last bucket."""
 
     order_col: str
     low: int
@@ -45,27 +46,31 @@ class Buckets:
     n: int
 
     def expr(self) -> Column:
-        """Bucket number by exact integer floor division."""
-        return F.expr(f"(`{self.order_col}` - {self.low}L) div {self.width}L")
+        """Bucket number by exact integer floor division, clamped to ``[0, n - 1]``."""
+        raw = F.expr(f"(`{self.order_col}` - {self.low}L) div {self.width}L")
+        return F.least(F.greatest(raw, F.lit(0).cast("bigint")), F.lit(self.n - 1).cast("bigint"))
 
 
 def plan_buckets(df: DataFrame, order_col: str,
                  rows_per_bucket: int | None = None, min_buckets: int = 1) -> Buckets:
-    """Choose bucket ranges over ``order_col`` from its min, max and count (one small job).
-
-    ``rows_per_bucket`` defaults to the session setting ``callscope.ordered.rowsPerBucket``
-    or, when unset, ``DEFAULT_ROWS_PER_BUCKET``.  ``min_buckets`` asks for at
-    least that many buckets (for parallelism) as long as each keeps
-    ``MIN_ROWS_PER_BUCKET`` rows.
+    """Choose bucket ranges over ``order_col`` with one small aggregate job.
+
+    The range between the 0.1% and 99.9% quantiles is cut into equal widths, so
+    a few outlying values (a time of 0, a far-future row) cannot squeeze the
+    other rows into one bucket.  ``rows_per_bucket`` defaults to the session
+    setting ``callscope.ordered.rowsPerBucket`` or, when unset,
+    ``DEFAULT_ROWS_PER_BUCKET``.  ``min_buckets`` asks for at least that many
+    buckets (for parallelism) as long as each keeps ``MIN_ROWS_PER_BUCKET`` rows.
     """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF,
                                                        str(DEFAULT_ROWS_PER_BUCKET)))
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+    row = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 10_000).alias("q"),
                  F.count(order_col).alias("n")).first()
     if row is None or row["n"] == 0:
         return Buckets(order_col, 0, 1, 1)
-    lo, hi, count = int(row["lo"]), int(row["hi"]), int(row["n"])
+    count = int(row["n"])
+    lo, hi = int(row["q"][0]), int(row["q"][1])
     wanted = max(1, math.ceil(count / max(1, rows_per_bucket)),
                  min(min_buckets, count // MIN_ROWS_PER_BUCKET))
     span = hi - lo + 1

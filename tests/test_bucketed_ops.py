@@ -60,3 +60,18 @@ def test_prefix_max_before(spark, rows_per_bucket):
     merged = got.merge(want, on=["k", "seq", "v"], suffixes=("", "_want"))
     left, right = merged["m"].astype("float"), merged["m_want"].astype("float")
     assert ((left == right) | (left.isna() & right.isna())).all()
+
+
+def test_bucket_plan_ignores_outlying_times(spark):
+    from pyspark.sql import functions as F
+    from callscope.operators.ordered import plan_buckets
+    base = 1_772_409_600_000
+    times = [0, 0, 0] + [base + i * 37 for i in range(10_000)] + [base * 3]
+    df = spark.createDataFrame([(t,) for t in times], "t bigint")
+    plan = plan_buckets(df, "t", rows_per_bucket=1000)
+    assert plan.n >= 9
+    sizes = df.groupBy(plan.expr().alias("b")).count().collect()
+    assert max(r["count"] for r in sizes) <= 1500
+    # Buckets follow the order of the column.
+    ordered = df.select("t", plan.expr().alias("b")).orderBy("t").collect()
+    assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
