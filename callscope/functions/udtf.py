@@ -31,3 +31,23 @@ def register_split_words(spark: SparkSession, name: str = SPLIT_WORDS) -> str:
     """Create (or replace) the temporary table function and return its name."""
     spark.sql(_DEFINITION.format(name=name))
     return name
+
+
+def register_python_split(spark: SparkSession, split, name: str = "split_words_py") -> str:
+    """Register a user split function ``str -> iterable of words`` as a table function.
+
+    The function runs in Python (Arrow-batched), so prefer ``split_words`` when
+    the built-in rules fit.  Each word is emitted with count 1.
+    """
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType="word: string, c: int", useArrow=True)
+    class SplitWords:
+        def eval(self, line: str):
+            if line is None:
+                return
+            for word in split(line):
+                yield word, 1
+
+    spark.udtf.register(name, SplitWords)
+    return name

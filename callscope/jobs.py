@@ -1,8 +1,10 @@
 """Catalog of batch jobs by name, and a command line to run one as a standalone job.
 
     python -m callscope.jobs <job> --input <folder of tables> --output <path> [--format parquet]
+    python -m callscope.jobs batch_word_count --text-input <text files> --output <path>
 
 Each job reads the tables it needs from the input folder and writes its result.
+Word-count jobs can read plain text files instead (``--text-input``).
 """
 
 from __future__ import annotations
@@ -12,8 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callscope.operators import words
+from callscope.operators.sketches import frequent_words
 from callscope.plans import calls, lines, text, topics
 from callscope.session import build_session
+from callscope.sources.text_files import read_text_lines
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -48,6 +53,21 @@ JOBS: dict[str, Job] = {
 }
 
 
+# Jobs that need only the lines themselves, so they can read plain text files.
+TEXT_FILE_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "batch_word_count": words.word_counts,
+    "ranked_word_count": words.ranked_word_counts,
+    "comma_file_word_count": lambda df: words.word_counts(df, sep=","),
+    "approx_word_counts": frequent_words,
+}
+
+
+def run_text_job(spark: SparkSession, name: str, text_path: str, output: str,
+                 fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Run a word-count job over text files and write its result."""
+    TEXT_FILE_JOBS[name](read_text_lines(spark, text_path)).write.mode(mode).format(fmt).save(output)
+
+
 def run_job(spark: SparkSession, name: str, input_folder: str, output: str,
             fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Run one job over the tables in ``input_folder`` and write its result to ``output``."""
@@ -57,13 +77,20 @@ def run_job(spark: SparkSession, name: str, input_folder: str, output: str,
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="folder holding <table>.parquet files")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder holding <table>.parquet files")
+    source.add_argument("--text-input", help="text files of lines (word-count jobs only)")
     parser.add_argument("--output", required=True, help="where the result is written")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="overwrite")
     args = parser.parse_args(argv)
     spark = build_session(f"callscope-{args.job}")
-    run_job(spark, args.job, args.input, args.output, args.format, args.mode)
+    if args.text_input:
+        if args.job not in TEXT_FILE_JOBS:
+            parser.error(f"{args.job} does not read text files")
+        run_text_job(spark, args.job, args.text_input, args.output, args.format, args.mode)
+    else:
+        run_job(spark, args.job, args.input, args.output, args.format, args.mode)
 
 
 if __name__ == "__main__":

@@ -13,6 +13,27 @@ SUCCESS_TAG = "Success"
 NOT_SUCCESS_TAG = "Not Success"
 
 
+def project(df: DataFrame, columns: list[str], constants: dict | None = None) -> DataFrame:
+    """Pick columns and add constant columns (``{name: value}``)."""
+    extra = [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return df.select(*columns, *extra)
+
+
+def register_calls_view(df: DataFrame, name: str, columns: list[str] | None = None,
+                        time_col: str | None = "call_time", time_name: str = "event_ts") -> DataFrame:
+    """Expose calls (a table or a stream) as the temp view ``name``.
+
+    ``columns`` picks a subset; with ``time_col`` the epoch-millisecond column is
+    also offered as a timestamp ``time_name`` for window functions in SQL.
+    Returns the registered frame.
+    """
+    out = df.select(*(columns or df.columns))
+    if time_col:
+        out = out.withColumn(time_name, F.timestamp_millis(F.col(time_col)))
+    out.createOrReplaceTempView(name)
+    return out
+
+
 def tag_success(calls: DataFrame, tag_col: str = "branch") -> DataFrame:
     """Tag each row ``Success`` (type exactly ``success``) or ``Not Success``."""
     return calls.withColumn(

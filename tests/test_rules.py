@@ -156,3 +156,25 @@ def test_lookup_names_rules(spark):
                                       "phone_number string, name string")
     got = {r["seq"]: (r["call_out"], r["call_in"]) for r in lookup_names(calls(spark, rows), directory).collect()}
     assert got == {1: ("Ann", None), 2: ("333", None)}
+
+
+def test_text_file_jobs_and_python_split(spark, scratch_dir):
+    import os
+    from callscope.functions.udtf import register_python_split, register_split_words
+    from callscope.jobs import run_text_job
+    from callscope.sources.text_files import read_text_lines
+    path = os.path.join(scratch_dir, "words.txt")
+    with open(path, "w") as fh:
+        fh.write("hello world\nhello flink\n")
+    out = os.path.join(scratch_dir, "counts")
+    run_text_job(spark, "batch_word_count", path, out)
+    got = {r["word"]: r["n"] for r in spark.read.parquet(out).collect()}
+    assert got == {"hello": 2, "world": 1, "flink": 1}
+    read_text_lines(spark, path).createOrReplaceTempView("some_lines")
+    fn = register_python_split(spark, lambda s: s.strip().split(" "))
+    py = {r[0]: r[1] for r in spark.sql(
+        f"SELECT word, sum(c) FROM some_lines, LATERAL {fn}(line) GROUP BY word").collect()}
+    sql_fn = register_split_words(spark)
+    jvm = {r[0]: r[1] for r in spark.sql(
+        f"SELECT word, sum(c) FROM some_lines, LATERAL {sql_fn}(line) GROUP BY word").collect()}
+    assert py == jvm == got
