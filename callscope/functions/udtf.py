@@ -22,14 +22,18 @@ RETURN SELECT w AS word, 1 AS c FROM (
       WHEN t = '' THEN array('')
       ELSE split(t, ' ', -1)
     END) AS w
-  FROM (SELECT trim(BOTH array_join(transform(sequence(0, 32), i -> chr(i)), '') FROM line) AS t)
+  FROM (SELECT trim(BOTH '{ctl}' FROM line) AS t)
 )
 """
 
 
+# Every code point up to U+0020, written as SQL escapes.
+_CTL_LITERAL = "".join(f"\\u{i:04x}" for i in range(0x21))
+
+
 def register_split_words(spark: SparkSession, name: str = SPLIT_WORDS) -> str:
     """Create (or replace) the temporary table function and return its name."""
-    spark.sql(_DEFINITION.format(name=name))
+    spark.sql(_DEFINITION.format(name=name, ctl=_CTL_LITERAL))
     return name
 
 

@@ -51,6 +51,29 @@ class Buckets:
         return F.least(F.greatest(raw, F.lit(0).cast("bigint")), F.lit(self.n - 1).cast("bigint"))
 
 
+def bucket_stats(order_col: str) -> list[Column]:
+    """Aggregates ``plan_buckets`` needs: the 0.1%/99.9% quantiles and the count."""
+    return [F.percentile_approx(order_col, [0.001, 0.999], 10_000).alias("__q"),
+            F.count(order_col).alias("__n")]
+
+
+def buckets_from_stats(order_col: str, quantiles, count: int, rows_per_bucket: int,
+                       min_buckets: int = 1) -> Buckets:
+    """Bucket ranges from the results of ``bucket_stats``."""
+    if not count:
+        return Buckets(order_col, 0, 1, 1)
+    lo, hi = int(quantiles[0]), int(quantiles[1])
+    wanted = max(1, math.ceil(count / max(1, rows_per_bucket)),
+                 min(min_buckets, count // MIN_ROWS_PER_BUCKET))
+    span = hi - lo + 1
+    width = max(1, math.ceil(span / wanted))
+    return Buckets(order_col, lo, width, max(1, math.ceil(span / width)))
+
+
+def rows_per_bucket_setting(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+
+
 def plan_buckets(df: DataFrame, order_col: str,
                  rows_per_bucket: int | None = None, min_buckets: int = 1) -> Buckets:
     """Choose bucket ranges over ``order_col`` with one small aggregate job.
@@ -63,20 +86,9 @@ def plan_buckets(df: DataFrame, order_col: str,
     buckets (for parallelism) as long as each keeps ``MIN_ROWS_PER_BUCKET`` rows.
     """
     if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF,
-                                                       str(DEFAULT_ROWS_PER_BUCKET)))
-    row = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 10_000).alias("q"),
-                 F.count(order_col).alias("n")).first()
-    if row is None or row["n"] == 0:
-        return Buckets(order_col, 0, 1, 1)
-    count = int(row["n"])
-    lo, hi = int(row["q"][0]), int(row["q"][1])
-    wanted = max(1, math.ceil(count / max(1, rows_per_bucket)),
-                 min(min_buckets, count // MIN_ROWS_PER_BUCKET))
-    span = hi - lo + 1
-    width = max(1, math.ceil(span / wanted))
-    n = max(1, math.ceil(span / width))
-    return Buckets(order_col, lo, width, n)
+        rows_per_bucket = rows_per_bucket_setting(df)
+    row = df.agg(*bucket_stats(order_col)).first()
+    return buckets_from_stats(order_col, row["__q"], int(row["__n"]), rows_per_bucket, min_buckets)
 
 
 def _bucketed(df: DataFrame, buckets: Buckets) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import prefix_max_before
+from callscope.operators.ordered import (bucket_stats, buckets_from_stats, prefix_max_before,
+                                         rows_per_bucket_setting)
 from callscope.operators.windows import assign_windows, entered
 
 _STATE_SCHEMA = "kind string, sid string, w_start bigint, w_end bigint, n bigint"
@@ -48,8 +49,12 @@ class ExactWindowCounts:
         self.time_col = time_col
         self.order_col = order_col
         self.key = key
+        # (batch id, state frame source path) of the last state written by this object.
+        self._last: tuple[int, str] | None = None
 
     def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return spark.read.parquet(self._last[1])
         try:
             ids = spark.read.parquet(self.state_path).select("batch_id")
         except AnalysisException:
@@ -86,7 +91,11 @@ class ExactWindowCounts:
         rows = batch.filter(F.col(self.time_col).isNotNull()).select(
             F.col(self.key).alias("sid"), F.col(self.order_col).alias("seq"),
             F.col(self.time_col).alias("call_time"))
-        timed = prefix_max_before(rows, "seq", "call_time", "__m")
+        stats = rows.agg(*bucket_stats("seq"), F.max("call_time").alias("__max")).first()
+        buckets = buckets_from_stats("seq", stats["__q"], int(stats["__n"]),
+                                     rows_per_bucket_setting(rows),
+                                     spark.sparkContext.defaultParallelism)
+        timed = prefix_max_before(rows, "seq", "call_time", "__m", buckets=buckets)
         seen = F.greatest(F.col("__m"), F.lit(carry).cast("bigint"))
         timed = timed.withColumn("wm", seen - F.lit(self.delay_ms))
         counted = (assign_windows(timed.filter(F.col("sid").isNotNull()), self.size_ms, self.slide_ms)
@@ -95,7 +104,7 @@ class ExactWindowCounts:
         merged = counted if open_windows is None else (
             open_windows.unionByName(counted).groupBy("sid", "w_start", "w_end")
             .agg(F.sum("n").alias("n")))
-        batch_max = rows.agg(F.max("call_time").alias("m")).first()["m"]
+        batch_max = stats["__max"]
         maxes = [v for v in (carry, batch_max) if v is not None]
         new_max = max(maxes) if maxes else None
         if new_max is None:
@@ -109,7 +118,9 @@ class ExactWindowCounts:
         if new_max is not None:
             state = state.unionByName(spark.createDataFrame(
                 [("max", None, None, None, int(new_max))], _STATE_SCHEMA))
-        state.write.mode("overwrite").parquet(os.path.join(self.state_path, f"batch_id={batch_id}"))
+        state_dir = os.path.join(self.state_path, f"batch_id={batch_id}")
+        state.write.mode("overwrite").parquet(state_dir)
+        self._last = (batch_id, state_dir)
         merged.unpersist()
         if prev is not None:
             prev.unpersist()
