@@ -10,9 +10,12 @@ and clears the state.  Deadlines still pending at the end of input fire.
 After any non-failure the state is empty, so a callee's rows split into
 independent *runs*: the failures between two non-failures plus the
 non-failure that ends them.  Runs are numbered with a bucketed running count
-(no callee is sorted in one task), distributed by ``(callee, run)`` and folded
-in arrival order by a pandas function that streams over the sorted partition,
-so memory stays constant however long a run is.
+(no callee is sorted in one task) and summarised by an aggregate.  A run
+whose failures all fall before its first deadline has at most one alert,
+decided in SQL from the summary; these are nearly all runs.  Only longer runs
+are distributed by ``(callee, run)`` and folded in arrival order by a pandas
+function that streams over the sorted partition, so memory stays constant
+however long a run is.
 """
 
 from __future__ import annotations
@@ -72,6 +75,7 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
                    order_col: str = "seq", partitions: int | None = None,
                    rows_per_bucket: int | None = None) -> DataFrame:
     """One row per alert: ``call_in`` and ``alert_ts`` (the deadline)."""
+    timeout_us = timeout_s * 1_000_000
     rows = (calls.filter(F.col(key).isNotNull() & F.col("call_type").isNotNull())
             .select(F.col(key).alias("call_in"), order_col,
                     F.unix_micros(F.col(clock_col)).alias("clock_us"),
@@ -82,12 +86,24 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
     # A failure belongs to the run after the non-failures before it; a
     # non-failure ends the run it follows.
     runs = numbered.withColumn("run", F.col("__others") - other).drop("__others")
+    summary = (runs.groupBy("call_in", "run")
+               .agg(F.min(F.when(F.col("is_fail"), F.col("clock_us"))).alias("first_fail"),
+                    F.max(F.when(F.col("is_fail"), F.col("clock_us"))).alias("last_fail"),
+                    F.max(F.when(~F.col("is_fail"), F.col("clock_us"))).alias("ended"))
+               .filter(F.col("first_fail").isNotNull()))
+    deadline = F.col("first_fail") + F.lit(timeout_us)
+    short = F.col("last_fail") < deadline
+    single = (summary.filter(short & (F.col("ended").isNull() | (F.col("ended") >= deadline)))
+              .select("call_in", deadline.alias("alert_us")))
+    long_runs = summary.filter(~short).select("call_in", "run")
     parts = partitions or int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (runs.repartition(parts, "call_in", "run")
+    ordered = (runs.join(long_runs, on=["call_in", "run"], how="left_semi")
+               .repartition(parts, "call_in", "run")
                .sortWithinPartitions("call_in", "run", order_col))
-    alerts = ordered.select("call_in", "run", "clock_us", "is_fail").mapInPandas(
-        _fold_runs(timeout_s * 1_000_000), _FOLD_SCHEMA)
-    return alerts.select("call_in", F.timestamp_micros("alert_us").alias("alert_ts"))
+    folded = ordered.select("call_in", "run", "clock_us", "is_fail").mapInPandas(
+        _fold_runs(timeout_us), _FOLD_SCHEMA)
+    return (single.unionByName(folded)
+            .select("call_in", F.timestamp_micros("alert_us").alias("alert_ts")))
 
 
 def alerts_per_hour(alerts: DataFrame) -> DataFrame:
