@@ -1,7 +1,10 @@
 """Table functions that turn one line into word rows.
 
 ``split_words`` is a SQL table function, so Spark inlines it into a
-``Generate`` and it runs JVM-side like ``explode``.  It trims the line of
+``Generate`` and it runs JVM-side like ``explode``.  Its body is a single
+select over ``explode``: a nested sub-select would make Spark decorrelate
+``LATERAL`` into a distinct-and-join plan, costly on large inputs and wrong on
+streams.  It trims the line of
 characters up to U+0020, splits it at single spaces with JVM rules (trailing
 empty tokens dropped, an empty line gives one empty token) and emits each word
 with count 1.  It works in batch and streaming SQL with ``LATERAL``.
@@ -19,10 +22,9 @@ RETURNS TABLE (word STRING, c INT)
 RETURN SELECT w AS word, 1 AS c FROM (
   SELECT explode(
     CASE
-      WHEN t = '' THEN array('')
-      ELSE split(t, ' ', -1)
+      WHEN trim(BOTH '{ctl}' FROM line) = '' THEN array('')
+      ELSE split(trim(BOTH '{ctl}' FROM line), ' ', -1)
     END) AS w
-  FROM (SELECT trim(BOTH '{ctl}' FROM line) AS t)
 )
 """
 

@@ -79,3 +79,9 @@ def test_aggregates_combine_before_the_shuffle(spark):
     lines = plan_lines(JOBS["station_type_counts"](spark, data_folder("sf0.001")))
     kinds = [l for l in lines if "HashAggregate" in l or "Exchange" in l]
     assert len(kinds) == 3 and "Exchange" in kinds[1]
+
+
+def test_table_function_is_inlined(spark):
+    lines = plan_lines(JOBS["udtf_word_count"](spark, data_folder("sf0.001")))
+    assert any("Generate explode" in l for l in lines)
+    assert not [l for l in lines if "Join" in l]

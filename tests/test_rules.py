@@ -178,3 +178,13 @@ def test_text_file_jobs_and_python_split(spark, scratch_dir):
     jvm = {r[0]: r[1] for r in spark.sql(
         f"SELECT word, sum(c) FROM some_lines, LATERAL {sql_fn}(line) GROUP BY word").collect()}
     assert py == jvm == got
+
+
+def test_standalone_job_writes_its_result(spark, scratch_dir):
+    import os
+    from callscope.jobs import JOBS, main
+    out = os.path.join(scratch_dir, "hourly")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["station_hourly_summary", "--input", folder, "--output", out])
+    got = spark.read.parquet(out)
+    assert got.count() == JOBS["station_hourly_summary"](spark, folder).count()

@@ -266,3 +266,45 @@ def test_call_line_ingest_stream(spark):
     good, bad = parse_call_lines(lines)
     assert rows_of(spark.read.parquet(os.path.join(base, "calls")).drop("batch_id")) == rows_of(good)
     assert rows_of(spark.read.parquet(os.path.join(base, "bad")).drop("batch_id")) == rows_of(bad)
+
+
+def test_sql_and_table_function_on_streams(spark, staged_calls):
+    from callscope.functions.udtf import register_split_words
+    from callscope.operators.aggregates import station_call_counts, success_duration_by_station
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    s = stream_of(spark, staged_calls, schemas.CALL_RECORDS)
+    got = _memory(spark, success_duration_by_station(spark, s, view="calls_stream"), "sd_stream", "complete")
+    assert rows_of(got) == rows_of(success_duration_by_station(spark, calls, view="calls_table"))
+    got = _memory(spark, station_call_counts(s), "counts_stream", "complete")
+    assert rows_of(got) == rows_of(station_call_counts(calls))
+
+    text = read_table(spark, data_folder("sf0.001"), "text_lines")
+    folder = tempfile.mkdtemp(prefix="text-")
+    stage(spark, text, "line_no", 2, folder)
+    fn = register_split_words(spark)
+    stream_of(spark, folder, schemas.TEXT_LINES).createOrReplaceTempView("lines_stream")
+    q = spark.sql(f"SELECT word, sum(c) AS c FROM lines_stream, LATERAL {fn}(line) GROUP BY word")
+    got = _memory(spark, q, "udtf_stream", "complete")
+    text.createOrReplaceTempView("lines_table")
+    want = spark.sql(f"SELECT word, sum(c) AS c FROM lines_table, LATERAL {fn}(line) GROUP BY word")
+    assert rows_of(got) == rows_of(want)
+
+
+def test_counters_readable_after_each_batch(spark):
+    from callscope.operators.words import word_counts_with_counters
+    text = read_table(spark, data_folder("sf0.001"), "text_lines")
+    folder = tempfile.mkdtemp(prefix="counted-")
+    stage(spark, text, "line_no", 3, folder)
+    listener = wordcount.CounterListener("line_counters")
+    spark.streams.addListener(listener)
+    try:
+        lines = wordcount.observed_line_counters(stream_of(spark, folder, schemas.TEXT_LINES))
+        _memory(spark, wordcount.word_count_stream(lines), "observed_wc", "complete")
+        time.sleep(2)
+    finally:
+        spark.streams.removeListener(listener)
+    _, line_obs, _ = word_counts_with_counters(text)
+    counts, line_obs, word_obs = word_counts_with_counters(text)
+    counts.write.format("noop").mode("overwrite").save()
+    assert sum(b["n_lines"] for b in listener.batches) == line_obs.get["n_lines"]
+    assert sum(b["n_tokens"] for b in listener.batches) == line_obs.get["n_tokens"]
