@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.ordered import running_sum
+from callscope.session import materialize
 
 ALERT_TIMEOUT_S = 8
 
@@ -85,7 +86,8 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
                            rows_per_bucket=rows_per_bucket)
     # A failure belongs to the run after the non-failures before it; a
     # non-failure ends the run it follows.
-    runs = numbered.withColumn("run", F.col("__others") - other).drop("__others")
+    # Written once: the summary and the long-run fold both read it.
+    runs = materialize(numbered.withColumn("run", F.col("__others") - other).drop("__others"))
     summary = (runs.groupBy("call_in", "run")
                .agg(F.min(F.when(F.col("is_fail"), F.col("clock_us"))).alias("first_fail"),
                     F.max(F.when(F.col("is_fail"), F.col("clock_us"))).alias("last_fail"),

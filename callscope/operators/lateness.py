@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.timefmt import millis_to_ts
 from callscope.operators.ordered import running_count
+from callscope.session import materialize
 from callscope.operators.windows import assign_windows, with_watermark_replay
 
 LATE_DELAY_MS = 2000
@@ -57,7 +58,9 @@ def late_window_corrections(calls: DataFrame, size_ms: int = 10_000, slide_ms: i
     last = F.col("w_end") - F.lit(1)
     counted = rows.filter(F.col("wm").isNull() | (F.col("wm") < last + F.lit(lateness_ms)))
     counted = counted.withColumn("is_late", F.col("wm").isNotNull() & (F.col("wm") >= last))
-    running = running_count(counted.select("sid", "w_start", "w_end", "seq", "is_late"),
+    # Written once: the running count plans its buckets, numbers rows and sums ranges from it.
+    counted = materialize(counted.select("sid", "w_start", "w_end", "seq", "is_late"))
+    running = running_count(counted,
                             ["sid", "w_start"], ["seq"], "n", rows_per_bucket=rows_per_bucket)
     return (running.filter("is_late")
             .select("sid", millis_to_ts("w_start").alias("window_start"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.text import ctl_trim, jvm_split
 from callscope.operators.ordered import running_count
-from callscope.session import checkpoint_dir
+from callscope.session import materialize
 
 
 def tokenize(lines: DataFrame, line_col: str = "line", sep: str = " ", trim: bool = False,
@@ -71,12 +71,7 @@ def global_rank(df: DataFrame, order: list, out_col: str = "rank",
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                  .withColumn("__pid", F.spark_partition_id()))
-    try:
-        checkpoint_dir(spark)
-        sorted_df = sorted_df.checkpoint(eager=True)
-    except ValueError:
-        # No shared folder configured: the plan is recomputed identically instead.
-        pass
+    sorted_df = materialize(sorted_df)
     local = sorted_df.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     sizes = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__size"))

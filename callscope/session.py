@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,3 +56,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
     """A path below the shared checkpoint folder for lineage cuts and job state."""
     return os.path.join(checkpoint_dir(spark, fallback), name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a costly intermediate result feeds several branches: it is
+    computed once, later stages read it back, and a lost executor does not
+    send them back to the start of the lineage.  Without a configured folder
+    the frame is returned unchanged and recomputed where it is reused.
+    """
+    try:
+        checkpoint_dir(df.sparkSession)
+    except ValueError:
+        return df
+    return df.checkpoint(eager=True)
