@@ -87,3 +87,26 @@ def late_row_rate_by_station(calls: DataFrame, **kwargs) -> DataFrame:
     flagged = with_late_flag(calls, **kwargs)
     return (flagged.filter(F.col("sid").isNotNull()).groupBy("sid")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("is_late").alias("n_late")))
+
+
+def late_outputs(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
+                 delay_ms: int = LATE_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
+                 rows_per_bucket: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Window counts and late rows from one replay of the watermark.
+
+    The watermarked rows are written once to the shared checkpoint folder and
+    both outputs are derived from that copy, so they always agree.
+    """
+    timed = materialize(with_watermark_replay(calls, delay_ms, rows_per_bucket=rows_per_bucket))
+    rows = assign_windows(timed.filter(F.col("sid").isNotNull()), size_ms, slide_ms)
+    last = F.col("w_end") - F.lit(1)
+    counted = F.col("wm").isNull() | (F.col("wm") < last + F.lit(lateness_ms))
+    late = F.col("wm").isNotNull() & (F.col("wm") >= last)
+    counts = (rows.filter(counted).groupBy("sid", "w_start", "w_end")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"))
+              .select("sid", millis_to_ts("w_start").alias("window_start"),
+                      millis_to_ts("w_end").alias("window_end"), "n", "n_late"))
+    late_rows_out = (timed.filter(_refused_by_all(size_ms, slide_ms, lateness_ms)
+                                  & F.col("sid").isNotNull())
+                     .select("seq", "sid", "call_out", "call_in", "call_type", "call_time", "duration"))
+    return counts, late_rows_out

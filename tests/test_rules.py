@@ -188,3 +188,17 @@ def test_standalone_job_writes_its_result(spark, scratch_dir):
     main(["station_hourly_summary", "--input", folder, "--output", out])
     got = spark.read.parquet(out)
     assert got.count() == JOBS["station_hourly_summary"](spark, folder).count()
+
+
+def test_late_counts_and_rows_from_one_run_agree(spark):
+    import os
+    from callscope.sources.tables import read_table
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = read_table(spark, folder, "call_records")
+    counts, late = lateness.late_outputs(df)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, lateness.late_window_counts(df).collect()))
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, lateness.late_rows(df).collect()))
+    # Every counted row is in some window's count; a late row is in none.
+    late_seqs = {r["seq"] for r in late.collect()}
+    flagged = lateness.with_late_flag(df).filter(F.col("sid").isNotNull())
+    assert {r["seq"] for r in flagged.filter("is_late").collect()} == late_seqs
