@@ -4,11 +4,16 @@ Spark's own watermark moves once per micro-batch, so it cannot judge every
 arriving row against the largest event time seen before that row.  This
 processor runs inside ``foreachBatch``: for each micro-batch it replays the
 per-row watermark (carrying the largest event time of earlier batches),
-adds the accepted rows to the open windows, emits every window that no later
-row can enter, and stores the open windows and the carried maximum as the
-state of that batch.
+adds the accepted rows to the open windows, emits what the windows emit, and
+stores the open windows and the carried maximum as the state of that batch.
 
-State and output are Parquet tables partitioned by ``batch_id`` under the
+With allowed lateness a window *fires* once when the watermark passes its
+last millisecond (emitting its on-time count), then accepts late rows for
+the lateness period, emitting a *correction* with the new total for each
+one, and is dropped when the lateness has passed.  Rows refused by every
+window they belong to can be written to a separate late-row output.
+
+State and outputs are Parquet tables partitioned by ``batch_id`` under the
 given folders, written with overwrite per batch, so a batch retried after a
 failure replaces its own results and nothing is counted twice.  The state
 table can be read directly for inspection.  Keep the folders on shared
@@ -24,35 +29,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.operators.ordered import (bucket_stats, buckets_from_stats, prefix_max_before,
-                                         rows_per_bucket_setting)
-from callscope.operators.windows import assign_windows, entered
+                                         rows_per_bucket_setting, running_count)
+from callscope.operators.windows import assign_windows
+
+_STATE_SCHEMA = ("kind string, sid string, w_start bigint, w_end bigint, n bigint, "
+                 "n_late bigint, fired boolean")
 
-_STATE_SCHEMA = "kind string, sid string, w_start bigint, w_end bigint, n bigint"
+_OUT_COLS = ["sid", "w_start", "w_end", "n", "n_late", "kind", "seq"]
 
 
 class ExactWindowCounts:
     """``foreachBatch`` function counting rows per station and window.
 
-    ``output_path`` receives ``sid, window_start, window_end, n`` of each
-    closed window, once.  Call ``flush`` at the end of a bounded input to emit
-    the windows still open.
+    ``output_path`` receives every emission: ``kind`` is ``fired`` (the
+    on-time count, once per window) or ``corrected`` (the new total after the
+    late row ``seq``).  ``results`` gives the fired counts and
+    ``final_counts`` the totals after all corrections.  Call ``flush`` at the
+    end of a bounded input to fire the windows still open.
     """
 
     def __init__(self, state_path: str, output_path: str, size_ms: int = 5000,
-                 slide_ms: int | None = None, delay_ms: int = 3000,
-                 time_col: str = "call_time", order_col: str = "seq", key: str = "sid"):
+                 slide_ms: int | None = None, delay_ms: int = 3000, lateness_ms: int = 0,
+                 late_path: str | None = None, time_col: str = "call_time",
+                 order_col: str = "seq", key: str = "sid"):
         self.state_path = state_path
         self.output_path = output_path
         self.size_ms = size_ms
-        self.slide_ms = slide_ms
+        self.slide_ms = slide_ms or size_ms
         self.delay_ms = delay_ms
+        self.lateness_ms = lateness_ms
+        self.late_path = late_path
         self.time_col = time_col
         self.order_col = order_col
         self.key = key
-        # (batch id, state frame source path) of the last state written by this object.
+        # (batch id, folder) of the last state written by this object.
         self._last: tuple[int, str] | None = None
 
     def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
         if self._last is not None and self._last[0] == batch_id - 1:
             return spark.read.parquet(self._last[1])
         try:
@@ -65,11 +80,8 @@ class ExactWindowCounts:
         return (spark.read.parquet(self.state_path).filter(F.col("batch_id") == row["b"])
                 .drop("batch_id"))
 
-    def _emit(self, windows: DataFrame, tag: str) -> None:
-        out = windows.select(F.col("sid").alias(self.key),
-                             F.timestamp_millis("w_start").alias("window_start"),
-                             F.timestamp_millis("w_end").alias("window_end"), "n")
-        out.write.mode("overwrite").parquet(os.path.join(self.output_path, f"batch_id={tag}"))
+    def _write(self, df: DataFrame, path: str, tag: str) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={tag}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -87,7 +99,8 @@ class ExactWindowCounts:
             prev = prev.persist()
             m = prev.filter(F.col("kind") == "max").select("n").first()
             carry = None if m is None else m["n"]
-            open_windows = prev.filter(F.col("kind") == "window").select("sid", "w_start", "w_end", "n")
+            open_windows = prev.filter(F.col("kind") == "window").select(
+                "sid", "w_start", "w_end", "n", "n_late", "fired")
         rows = batch.filter(F.col(self.time_col).isNotNull()).select(
             F.col(self.key).alias("sid"), F.col(self.order_col).alias("seq"),
             F.col(self.time_col).alias("call_time"))
@@ -98,26 +111,51 @@ class ExactWindowCounts:
         timed = prefix_max_before(rows, "seq", "call_time", "__m", buckets=buckets)
         seen = F.greatest(F.col("__m"), F.lit(carry).cast("bigint"))
         timed = timed.withColumn("wm", seen - F.lit(self.delay_ms))
-        counted = (assign_windows(timed.filter(F.col("sid").isNotNull()), self.size_ms, self.slide_ms)
-                   .filter(entered("wm"))
-                   .groupBy("sid", "w_start", "w_end").agg(F.count(F.lit(1)).alias("n")))
-        merged = counted if open_windows is None else (
-            open_windows.unionByName(counted).groupBy("sid", "w_start", "w_end")
-            .agg(F.sum("n").alias("n")))
-        batch_max = stats["__max"]
-        maxes = [v for v in (carry, batch_max) if v is not None]
+        last = F.col("w_end") - F.lit(1)
+        windowed = (assign_windows(timed.filter(F.col("sid").isNotNull()), self.size_ms, self.slide_ms)
+                    .withColumn("counted", F.col("wm").isNull()
+                                | (F.col("wm") < last + F.lit(self.lateness_ms)))
+                    .withColumn("late", F.col("wm").isNotNull() & (F.col("wm") >= last)))
+        if self.late_path:
+            refused = windowed.groupBy("seq").agg(F.max(F.col("counted").cast("int")).alias("c"))
+            late_rows = batch.join(refused.filter(F.col("c") == 0).select(
+                F.col("seq").alias(self.order_col)), self.order_col, "left_semi")
+            self._write(late_rows, self.late_path, str(batch_id))
+        counted = windowed.filter("counted")
+        per_window = counted.groupBy("sid", "w_start", "w_end").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late"))
+        if open_windows is None:
+            merged = per_window.withColumn("fired", F.lit(False))
+            before = None
+        else:
+            merged = (open_windows.unionByName(per_window.withColumn("fired", F.lit(False)))
+                      .groupBy("sid", "w_start", "w_end")
+                      .agg(F.sum("n").alias("n"), F.sum("n_late").alias("n_late"),
+                           F.max("fired").alias("fired")))
+            before = open_windows.select("sid", "w_start", F.col("n").alias("n_before"))
+        maxes = [v for v in (carry, stats["__max"]) if v is not None]
         new_max = max(maxes) if maxes else None
         if new_max is None:
-            closed_cond = F.lit(False)
+            fire_now, final_now = F.lit(False), F.lit(False)
         else:
-            closed_cond = F.lit(new_max - self.delay_ms) >= F.col("w_end") - F.lit(1)
-        merged = merged.withColumn("closed", closed_cond).persist()
-        self._emit(merged.filter("closed"), str(batch_id))
-        state = merged.filter(~F.col("closed")).select(
-            F.lit("window").alias("kind"), "sid", "w_start", "w_end", "n")
+            wm_now = F.lit(new_max - self.delay_ms)
+            fire_now = ~F.col("fired") & (wm_now >= last)
+            final_now = wm_now >= last + F.lit(self.lateness_ms)
+        merged = merged.withColumn("fire_now", fire_now).withColumn("final_now", final_now).persist()
+        # A window whose first rows are already late has no on-time firing.
+        emissions = merged.filter(F.col("fire_now") & (F.col("n") > F.col("n_late"))).select(
+            "sid", "w_start", "w_end", (F.col("n") - F.col("n_late")).alias("n"),
+            F.lit(0).cast("bigint").alias("n_late"), F.lit("fired").alias("kind"),
+            F.lit(None).cast("bigint").alias("seq"))
+        if self.lateness_ms > 0:
+            emissions = emissions.unionByName(self._corrections(counted, before))
+        self._write(emissions.select(*_OUT_COLS), self.output_path, str(batch_id))
+        state = merged.filter(~F.col("final_now")).select(
+            F.lit("window").alias("kind"), "sid", "w_start", "w_end", "n", "n_late",
+            (F.col("fired") | F.col("fire_now")).alias("fired"))
         if new_max is not None:
             state = state.unionByName(spark.createDataFrame(
-                [("max", None, None, None, int(new_max))], _STATE_SCHEMA))
+                [("max", None, None, None, int(new_max), None, None)], _STATE_SCHEMA))
         state_dir = os.path.join(self.state_path, f"batch_id={batch_id}")
         state.write.mode("overwrite").parquet(state_dir)
         self._last = (batch_id, state_dir)
@@ -125,13 +163,53 @@ class ExactWindowCounts:
         if prev is not None:
             prev.unpersist()
 
+    def _corrections(self, counted: DataFrame, before: DataFrame | None) -> DataFrame:
+        """The total after each late-accepted row: earlier batches plus this batch so far."""
+        running = running_count(counted.select("sid", "w_start", "w_end", "seq", "late"),
+                                ["sid", "w_start"], ["seq"], "__k")
+        late = running.filter("late")
+        if before is not None:
+            late = late.join(before, ["sid", "w_start"], "left")
+        else:
+            late = late.withColumn("n_before", F.lit(None).cast("bigint"))
+        total = F.coalesce(F.col("n_before"), F.lit(0)) + F.col("__k")
+        return late.select("sid", "w_start", "w_end", total.alias("n"),
+                           F.lit(None).cast("bigint").alias("n_late"),
+                           F.lit("corrected").alias("kind"), "seq")
+
     def flush(self, spark: SparkSession) -> None:
-        """End of input: emit every window still open in the latest state."""
+        """End of input: every window not yet fired fires with its on-time count."""
         prev = self._previous_state(spark, 1 << 62)
         if prev is not None:
-            self._emit(prev.filter(F.col("kind") == "window").select("sid", "w_start", "w_end", "n"),
-                       "end")
+            pending = prev.filter((F.col("kind") == "window") & ~F.col("fired")
+                                  & (F.col("n") > F.col("n_late"))).select(
+                "sid", "w_start", "w_end", (F.col("n") - F.col("n_late")).alias("n"),
+                F.lit(0).cast("bigint").alias("n_late"), F.lit("fired").alias("kind"),
+                F.lit(None).cast("bigint").alias("seq"))
+            self._write(pending, self.output_path, "end")
+
+    def _emissions(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.output_path).drop("batch_id")
 
     def results(self, spark: SparkSession) -> DataFrame:
-        """All windows emitted so far, across runs."""
-        return spark.read.parquet(self.output_path).drop("batch_id")
+        """On-time counts of every fired window, across runs (``sid, window_start, window_end, n``)."""
+        fired = self._emissions(spark).filter(F.col("kind") == "fired")
+        return fired.select(F.col("sid").alias(self.key),
+                            F.timestamp_millis("w_start").alias("window_start"),
+                            F.timestamp_millis("w_end").alias("window_end"), "n")
+
+    def final_counts(self, spark: SparkSession) -> DataFrame:
+        """Per window, the total after all corrections and the number of late-accepted rows."""
+        e = self._emissions(spark)
+        return (e.groupBy("sid", "w_start", "w_end")
+                .agg(F.max("n").alias("n"), F.count_if(F.col("kind") == "corrected").alias("n_late"))
+                .select(F.col("sid").alias(self.key),
+                        F.timestamp_millis("w_start").alias("window_start"),
+                        F.timestamp_millis("w_end").alias("window_end"), "n", "n_late"))
+
+    def corrections(self, spark: SparkSession) -> DataFrame:
+        """Every corrected total, with the late row that caused it."""
+        c = self._emissions(spark).filter(F.col("kind") == "corrected")
+        return c.select(F.col("sid").alias(self.key),
+                        F.timestamp_millis("w_start").alias("window_start"),
+                        F.timestamp_millis("w_end").alias("window_end"), "seq", "n")

@@ -308,3 +308,28 @@ def test_counters_readable_after_each_batch(spark):
     counts.write.format("noop").mode("overwrite").save()
     assert sum(b["n_lines"] for b in listener.batches) == line_obs.get["n_lines"]
     assert sum(b["n_tokens"] for b in listener.batches) == line_obs.get["n_tokens"]
+
+
+def test_exact_late_windows_on_a_stream(spark):
+    from callscope.operators import lateness
+    base = tempfile.mkdtemp(prefix="late-")
+    counter = ExactWindowCounts(os.path.join(base, "state"), os.path.join(base, "out"),
+                                size_ms=10_000, slide_ms=5000, delay_ms=2000, lateness_ms=5000,
+                                late_path=os.path.join(base, "late"))
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    stage(spark, calls, "seq", 4, os.path.join(base, "all"))
+    src, ck = os.path.join(base, "src"), os.path.join(base, "ck")
+    os.makedirs(src)
+    for i, f in enumerate(sorted(f for f in os.listdir(os.path.join(base, "all")) if f.endswith(".parquet"))):
+        # Each run sees one more file: a stop and a restart from the checkpoint.
+        os.link(os.path.join(base, "all", f), os.path.join(src, f))
+        os.utime(os.path.join(src, f), (1_000_000 + i, 1_000_000 + i))
+        s = stream_of(spark, src, schemas.CALL_RECORDS)
+        run_available(lambda: s.writeStream.foreachBatch(counter).option("checkpointLocation", ck)
+                      .trigger(availableNow=True).start())
+    counter.flush(spark)
+    assert rows_of(counter.final_counts(spark)) == rows_of(lateness.late_window_counts(calls))
+    assert rows_of(counter.corrections(spark)) == rows_of(lateness.late_window_corrections(calls))
+    late = spark.read.parquet(os.path.join(base, "late")).drop("batch_id")
+    want = lateness.late_rows(calls)
+    assert rows_of(late.select(*want.columns)) == rows_of(want)
