@@ -63,13 +63,13 @@ TEXT_FILE_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def run_text_job(spark: SparkSession, name: str, text_path: str, output: str,
-                 fmt: str = "parquet", mode: str = "overwrite") -> None:
+                 fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Run a word-count job over text files and write its result."""
     TEXT_FILE_JOBS[name](read_text_lines(spark, text_path)).write.mode(mode).format(fmt).save(output)
 
 
 def run_job(spark: SparkSession, name: str, input_folder: str, output: str,
-            fmt: str = "parquet", mode: str = "overwrite") -> None:
+            fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Run one job over the tables in ``input_folder`` and write its result to ``output``."""
     JOBS[name](spark, input_folder).write.mode(mode).format(fmt).save(output)
 
@@ -82,7 +82,8 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--text-input", help="text files of lines (word-count jobs only)")
     parser.add_argument("--output", required=True, help="where the result is written")
     parser.add_argument("--format", default="parquet")
-    parser.add_argument("--mode", default="overwrite")
+    parser.add_argument("--mode", default="errorifexists",
+                        help="what to do when the output exists (Spark save mode)")
     args = parser.parse_args(argv)
     spark = build_session(f"callscope-{args.job}")
     if args.text_input:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the call-record jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the call-record jobs return.
 
 Each constant computes the same result as the job of the same name, written
 directly over the ``call_records`` and ``phone_book`` tables with plain window

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over call lines, the directory and logins."""
+"""Expected-result SQL (DuckDB dialect) for the jobs over call lines, the directory and logins."""
 
 # Good lines and their fields: split at commas after dropping trailing commas
 # (trailing empty fields), trimmed of characters up to U+0020.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over lines of text.
+"""Expected-result SQL (DuckDB dialect) for the jobs over lines of text.
 
 Tokens follow JVM split rules: trailing separators are stripped first, an
 empty line gives one empty token and a line of only separators none.

@@ -5,7 +5,7 @@ Each micro-batch is first written to a staging table tagged with its batch id
 the database then copies the batch into the target unless the batch id is
 already in the log table, and records the id, in one transaction.  Rows flow
 from the executors to the database; only the short commit statement is sent
-from the driver.  Address and credentials are arguments.
+from the Spark driver.  Address and credentials are arguments.
 """
 
 from __future__ import annotations

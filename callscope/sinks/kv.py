@@ -3,7 +3,7 @@
 The store is reached through a small client with ``hset``, ``hmget`` and
 ``pipeline`` methods, the subset of the Redis client used here.  Writes run
 in ``foreachPartition``: one client and one pipelined round trip per
-partition, never per row and never through the driver.
+partition, never per row and never through the Spark driver.
 """
 
 from __future__ import annotations

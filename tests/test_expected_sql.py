@@ -1,4 +1,4 @@
-"""Every job with an exact definition equals its reference SQL run by DuckDB."""
+"""Every job with an exact definition equals its expected-result SQL run by DuckDB."""
 
 import pytest
 
@@ -8,7 +8,7 @@ from callscope.plans import calls_sql, lines_sql, text_sql
 
 from conftest import data_folder, duck, rows_of, sql_rows
 
-REFERENCE = {
+EXPECTED = {
     name: getattr(mod, f"{name.upper()}_SQL")
     for mod in (calls_sql, lines_sql, text_sql)
     for name in JOBS
@@ -24,16 +24,16 @@ ORDERED = ["station_count_changelog", "running_success_duration", "gap_from_prev
            "failed_login_runs", "running_word_count", "word_count_changelog"]
 
 
-def test_reference_covers_most_jobs():
-    assert len(REFERENCE) >= 50
+def test_expected_sql_covers_most_jobs():
+    assert len(EXPECTED) >= 50
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, name, folder_name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_job_matches_expected_sql(spark, name, folder_name):
     folder = data_folder(folder_name)
     got = rows_of(JOBS[name](spark, folder))
-    want = sql_rows(duck(folder), REFERENCE[name])
+    want = sql_rows(duck(folder), EXPECTED[name])
     assert got == want
 
 
@@ -45,4 +45,4 @@ def test_ordered_job_with_small_buckets(spark, name):
         got = rows_of(JOBS[name](spark, folder))
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
-    assert got == sql_rows(duck(folder), REFERENCE[name])
+    assert got == sql_rows(duck(folder), EXPECTED[name])

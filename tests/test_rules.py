@@ -165,11 +165,11 @@ def test_text_file_jobs_and_python_split(spark, scratch_dir):
     from callscope.sources.text_files import read_text_lines
     path = os.path.join(scratch_dir, "words.txt")
     with open(path, "w") as fh:
-        fh.write("hello world\nhello flink\n")
+        fh.write("hello world\nhello spark\n")
     out = os.path.join(scratch_dir, "counts")
     run_text_job(spark, "batch_word_count", path, out)
     got = {r["word"]: r["n"] for r in spark.read.parquet(out).collect()}
-    assert got == {"hello": 2, "world": 1, "flink": 1}
+    assert got == {"hello": 2, "world": 1, "spark": 1}
     read_text_lines(spark, path).createOrReplaceTempView("some_lines")
     fn = register_python_split(spark, lambda s: s.strip().split(" "))
     py = {r[0]: r[1] for r in spark.sql(
