@@ -31,7 +31,8 @@ JOBS: dict[str, Job] = {
                  "approx_duration_quantiles", "named_failure_alerts", "redelivered_calls",
                  "failed_call_alerts", "alerts_per_hour", "failed_call_runs",
                  "late_row_rate_by_station", "late_rows", "late_window_counts",
-                 "late_window_corrections", "success_split",
+                 "late_window_corrections", "late_window_emissions", "callee_alert_summary",
+                 "station_failure_rate_hourly", "success_split",
                  "success_side_output", "call_spans", "caller_name_lookup", "directory_misses",
                  "calls_jdbc_append", "rolling_call_files", "tumbling_call_counts",
                  "tumbling_success_duration", "sliding_success_duration", "longest_call_bounded",

@@ -73,3 +73,14 @@ def station_hourly_summary(calls: DataFrame) -> DataFrame:
                  F.count_if(ok).alias("n_success"),
                  F.coalesce(F.sum(F.when(ok, F.col("duration"))), F.lit(0))
                  .cast("bigint").alias("success_duration")))
+
+
+def station_failure_rate_hourly(calls: DataFrame) -> DataFrame:
+    """Per station and UTC hour: calls, failed, busy and barred calls, and the failure share."""
+    hour = millis_to_ts(floor_to("call_time", MS_PER_HOUR))
+    typ = F.col("call_type")
+    return (calls.filter(F.col("sid").isNotNull() & F.col("call_time").isNotNull())
+            .groupBy("sid", hour.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("n_calls"), F.count_if(typ == "fail").alias("n_fail"),
+                 F.count_if(typ == "busy").alias("n_busy"), F.count_if(typ == "barring").alias("n_barring"))
+            .withColumn("fail_rate", F.col("n_fail") / F.col("n_calls")))

@@ -112,3 +112,26 @@ def alerts_per_hour(alerts: DataFrame) -> DataFrame:
     """Alerts per UTC hour of alert time (hour arithmetic on the instant)."""
     hour = F.timestamp_micros(F.unix_micros("alert_ts") - F.pmod(F.unix_micros("alert_ts"), F.lit(3_600_000_000)))
     return alerts.groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("n_alerts"))
+
+
+def callee_alert_summary(calls: DataFrame, clock_col: str = "arrival_ts",
+                         timeout_s: int = ALERT_TIMEOUT_S,
+                         rows_per_bucket: int | None = None) -> DataFrame:
+    """Per callee with a failure: alerts, failures and the longest run of consecutive failures.
+
+    A run is the failures between two other calls of the callee in arrival
+    order; its length is a count per run, so no callee is ever gathered.
+    """
+    rows = calls.filter(F.col("call_in").isNotNull() & F.col("call_type").isNotNull())
+    other = (F.col("call_type") != "fail").cast("bigint")
+    numbered = running_sum(rows.select("call_in", "seq", "call_type"), ["call_in"], ["seq"],
+                           other, "__others", rows_per_bucket=rows_per_bucket)
+    fails = numbered.filter(F.col("call_type") == "fail")
+    runs = fails.groupBy("call_in", "__others").agg(F.count(F.lit(1)).alias("len"))
+    per_callee = runs.groupBy("call_in").agg(F.sum("len").alias("n_failures"),
+                                              F.max("len").alias("longest_fail_run"))
+    found = (failure_alerts(calls, clock_col, timeout_s, rows_per_bucket=rows_per_bucket)
+             .groupBy("call_in").agg(F.count(F.lit(1)).alias("n_alerts")))
+    return (per_callee.join(found, "call_in", "left")
+            .select("call_in", F.coalesce("n_alerts", F.lit(0)).alias("n_alerts"),
+                    "n_failures", "longest_fail_run"))

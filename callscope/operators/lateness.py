@@ -110,3 +110,21 @@ def late_outputs(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
                                   & F.col("sid").isNotNull())
                      .select("seq", "sid", "call_out", "call_in", "call_type", "call_time", "duration"))
     return counts, late_rows_out
+
+
+def late_window_emissions(calls: DataFrame, size_ms: int = 10_000, slide_ms: int = 5000,
+                          delay_ms: int = LATE_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
+                          rows_per_bucket: int | None = None) -> DataFrame:
+    """Every total a window emits: its on-time firing, then one correction per late row.
+
+    ``kind`` is ``fired`` (``n`` is the on-time count, ``seq`` null) or
+    ``corrected`` (``n`` after the late row ``seq``).  A window whose counted
+    rows are all late has corrections only.
+    """
+    counts = late_window_counts(calls, size_ms, slide_ms, delay_ms, lateness_ms, rows_per_bucket)
+    fired = (counts.filter(F.col("n") > F.col("n_late"))
+             .select("sid", "window_start", "window_end", F.lit("fired").alias("kind"),
+                     F.lit(None).cast("bigint").alias("seq"), (F.col("n") - F.col("n_late")).alias("n")))
+    corrected = (late_window_corrections(calls, size_ms, slide_ms, delay_ms, lateness_ms, rows_per_bucket)
+                 .select("sid", "window_start", "window_end", F.lit("corrected").alias("kind"), "seq", "n"))
+    return fired.unionByName(corrected)

@@ -115,6 +115,21 @@ def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_window_corrections(calls(spark, folder))
 
 
+def late_window_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every total the late-data windows emit: on-time firings and corrections."""
+    return lateness.late_window_emissions(calls(spark, folder))
+
+
+def callee_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per callee: failure alerts, failed calls and the longest run of consecutive failures."""
+    return alerts.callee_alert_summary(calls(spark, folder))
+
+
+def station_failure_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and hour: failed, busy and barred calls and the failure share."""
+    return aggregates.station_failure_rate_hourly(calls(spark, folder))
+
+
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows(calls(spark, folder))
 

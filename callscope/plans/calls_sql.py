@@ -115,6 +115,20 @@ ALERTS_PER_HOUR_SQL = (
     "FROM alerts GROUP BY 1"
 )
 
+CALLEE_ALERT_SUMMARY_SQL = (
+    "WITH alerts AS (" + FAILED_CALL_ALERTS_SQL + "),\n"
+    "r AS (SELECT call_in, call_type = 'fail' AS f,\n"
+    "       sum(CASE WHEN call_type = 'fail' THEN 0 ELSE 1 END) OVER (\n"
+    "         PARTITION BY call_in ORDER BY seq ROWS UNBOUNDED PRECEDING) AS grp\n"
+    "     FROM call_records WHERE call_in IS NOT NULL AND call_type IS NOT NULL),\n"
+    "runs AS (SELECT call_in, grp, count(*) AS len FROM r WHERE f GROUP BY call_in, grp),\n"
+    "c AS (SELECT call_in, sum(len) AS n_failures, max(len) AS longest_fail_run FROM runs GROUP BY call_in),\n"
+    "a AS (SELECT call_in, count(*) AS n_alerts FROM alerts GROUP BY call_in)\n"
+    "SELECT c.call_in, coalesce(a.n_alerts, 0) AS n_alerts, CAST(c.n_failures AS BIGINT) AS n_failures,\n"
+    "       c.longest_fail_run\n"
+    "FROM c LEFT JOIN a USING (call_in)"
+)
+
 NAMED_FAILURE_ALERTS_SQL = (
     "WITH alerts AS (" + FAILED_CALL_ALERTS_SQL + "),\n"
     "d AS (SELECT phone_number, min(name) AS name FROM phone_book GROUP BY phone_number)\n"
@@ -173,6 +187,14 @@ SELECT sid, make_timestamp(s * 1000) AS window_start, make_timestamp(e * 1000) A
 FROM c WHERE is_late
 """
 
+LATE_WINDOW_EMISSIONS_SQL = f"""
+SELECT sid, window_start, window_end, 'fired' AS kind, CAST(NULL AS BIGINT) AS seq, n - n_late AS n
+FROM ({LATE_WINDOW_COUNTS_SQL}) WHERE n > n_late
+UNION ALL
+SELECT sid, window_start, window_end, 'corrected' AS kind, seq, n
+FROM ({LATE_WINDOW_CORRECTIONS_SQL})
+"""
+
 _LATE_FLAGGED = f"""
 SELECT *, (maxseen IS NOT NULL
            AND maxseen - 2000 >= call_time - ((call_time % 5000) + 5000) % 5000 + 15000 - 1) AS is_late
@@ -324,3 +346,13 @@ SELECT strftime(make_timestamp(epoch_us(arrival_ts)), '%Y-%m-%d--%H') AS bucket,
        || coalesce(CAST(duration AS VARCHAR), 'null') || ')' AS line
 FROM call_records
 """
+
+STATION_FAILURE_RATE_HOURLY_SQL = """
+SELECT sid, make_timestamp((call_time - ((call_time % 3600000) + 3600000) % 3600000) * 1000) AS hour_start,
+       count(*) AS n_calls, count(*) FILTER (WHERE call_type = 'fail') AS n_fail,
+       count(*) FILTER (WHERE call_type = 'busy') AS n_busy,
+       count(*) FILTER (WHERE call_type = 'barring') AS n_barring,
+       count(*) FILTER (WHERE call_type = 'fail') / count(*) AS fail_rate
+FROM call_records WHERE sid IS NOT NULL AND call_time IS NOT NULL
+GROUP BY 1, 2
+"""
