@@ -12,10 +12,12 @@ independent *runs*: the failures between two non-failures plus the
 non-failure that ends them.  Runs are numbered with a bucketed running count
 (no callee is sorted in one task) and summarised by an aggregate.  A run
 whose failures all fall before its first deadline has at most one alert,
-decided in SQL from the summary; these are nearly all runs.  Only longer runs
-are distributed by ``(callee, run)`` and folded in arrival order by a pandas
-function that streams over the sorted partition, so memory stays constant
-however long a run is.
+decided in SQL from the summary; these are nearly all runs.  Longer runs are
+cut into independent segments wherever two consecutive failures are at least
+the timeout apart (the pending deadline has fired by then, so the state is
+empty), distributed by ``(callee, run, segment)`` and folded in arrival order
+by a pandas function that streams over the sorted partition, so memory stays
+constant however long a segment is.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import running_sum
+from callscope.operators.ordered import previous_value, running_sum
 from callscope.session import materialize
 
 ALERT_TIMEOUT_S = 8
@@ -40,7 +42,7 @@ def _fold_runs(timeout_us: int):
         cur_key = None
         deadline = None
         for pdf in batches:
-            keys = list(zip(pdf["call_in"].to_numpy(), pdf["run"].to_numpy()))
+            keys = list(zip(pdf["call_in"].to_numpy(), pdf["run"].to_numpy(), pdf["seg"].to_numpy()))
             clocks = pdf["clock_us"].to_numpy(dtype=np.int64)
             fails = pdf["is_fail"].to_numpy(dtype=bool)
             out_key: list[str] = []
@@ -98,16 +100,37 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
     single = (summary.filter(short & (F.col("ended").isNull() | (F.col("ended") >= deadline)))
               .select("call_in", deadline.alias("alert_us")))
     long_runs = summary.filter(~short).select("call_in", "run")
+    long_rows = runs.join(long_runs, on=["call_in", "run"], how="left_semi")
+    segmented = _segments(long_rows, order_col, timeout_us, rows_per_bucket)
     parts = partitions or int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (runs.join(long_runs, on=["call_in", "run"], how="left_semi")
-               .repartition(parts, "call_in", "run")
-               .sortWithinPartitions("call_in", "run", order_col))
-    folded = ordered.select("call_in", "run", "clock_us", "is_fail").mapInPandas(
+    ordered = (segmented.repartition(parts, "call_in", "run", "seg")
+               .sortWithinPartitions("call_in", "run", "seg", order_col))
+    folded = ordered.select("call_in", "run", "seg", "clock_us", "is_fail").mapInPandas(
         _fold_runs(timeout_us), _FOLD_SCHEMA)
     return (single.unionByName(folded)
             .select("call_in", F.timestamp_micros("alert_us").alias("alert_ts")))
 
 
+def _segments(rows: DataFrame, order_col: str, timeout_us: int,
+              rows_per_bucket: int | None) -> DataFrame:
+    """Number the independent segments of each run (``seg``).
+
+    A failure at least ``timeout_us`` after the run's previous failure starts a
+    segment; the run's ending call belongs to the last one.
+    """
+    fails = rows.filter("is_fail").select("call_in", "run", order_col, "clock_us")
+    prev = previous_value(fails, ["call_in", "run"], [order_col], "clock_us", "__prev",
+                          rows_per_bucket=rows_per_bucket)
+    starts = prev.select("call_in", "run", order_col,
+                         (F.col("__prev").isNotNull()
+                          & (F.col("clock_us") - F.col("__prev") >= F.lit(timeout_us)))
+                         .cast("bigint").alias("__start"))
+    marked = rows.join(starts, ["call_in", "run", order_col], "left").fillna(0, ["__start"])
+    numbered = running_sum(marked, ["call_in", "run"], [order_col], "__start", "seg",
+                           rows_per_bucket=rows_per_bucket)
+    return numbered.drop("__start")
+
+
 def alerts_per_hour(alerts: DataFrame) -> DataFrame:
     """Alerts per UTC hour of alert time (hour arithmetic on the instant)."""
     hour = F.timestamp_micros(F.unix_micros("alert_ts") - F.pmod(F.unix_micros("alert_ts"), F.lit(3_600_000_000)))

@@ -40,11 +40,12 @@ def alert_model(rows, timeout=8):
 
 
 alert_rows = st.lists(st.tuples(st.sampled_from(["A", "B"]),
-                                st.sampled_from(["fail", "fail", "fail", "busy", "FAIL", "success"]),
-                                st.integers(0, 6)), min_size=1, max_size=40)
+                                st.sampled_from(["fail", "fail", "fail", "fail", "busy", "FAIL", "success"]),
+                                st.integers(0, 12)), min_size=1, max_size=40)
 
 
-@SETTINGS
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(alert_rows)
 def test_alerts_match_model(spark, rows):
     _small_buckets(spark)
