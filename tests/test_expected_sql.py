@@ -6,7 +6,7 @@ from callscope.jobs import JOBS
 from callscope.operators.ordered import ROWS_PER_BUCKET_CONF
 from callscope.plans import calls_sql, lines_sql, text_sql
 
-from conftest import data_folder, duck, rows_of, sql_rows
+from testkit import data_folder, duck, rows_of, sql_rows
 
 EXPECTED = {
     name: getattr(mod, f"{name.upper()}_SQL")

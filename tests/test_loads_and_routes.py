@@ -13,7 +13,7 @@ from callscope.operators.dedup import (distinct_calls_from_lines, load_calls_by_
 from callscope.operators.enrich import lookup_names
 from callscope.sources.tables import read_table
 
-from conftest import data_folder, rows_of
+from testkit import data_folder, rows_of
 
 
 def test_call_load_is_rerunnable(spark):

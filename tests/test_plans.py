@@ -8,10 +8,11 @@ import pytest
 from callscope.jobs import JOBS
 from callscope.operators.ordered import ROWS_PER_BUCKET_CONF
 
-from conftest import data_folder
+from testkit import data_folder
 
 # Jobs whose exact form folds rows in Python (constant-memory pandas functions).
-PYTHON_JOBS = {"failed_call_alerts", "alerts_per_hour", "named_failure_alerts", "approx_word_counts"}
+PYTHON_JOBS = {"failed_call_alerts", "alerts_per_hour", "named_failure_alerts", "callee_alert_summary",
+               "approx_word_counts"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDTF", "ArrowEvalPythonUDTF")
 AGGREGATES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate")

@@ -8,7 +8,7 @@ from callscope.operators import sketches
 from callscope.plans import calls, lines, text, topics
 from callscope.sources.tables import read_table
 
-from conftest import data_folder, duck
+from testkit import data_folder, duck
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])

@@ -26,7 +26,7 @@ from callscope.streaming.alerts import failure_alerts_stream, use_rocksdb_state
 from callscope.streaming.exact import ExactWindowCounts
 from callscope.streaming.windows import tumbling_counts_stream
 
-from conftest import data_folder, rows_of
+from testkit import data_folder, rows_of
 
 
 def stage(spark, df, order_col, parts, folder):
