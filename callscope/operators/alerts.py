@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import previous_value, running_sum
+from callscope.operators.ordered import previous_value, rows_per_bucket_setting, running_sum
 from callscope.session import materialize
 
 ALERT_TIMEOUT_S = 8
@@ -101,7 +101,12 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
               .select("call_in", deadline.alias("alert_us")))
     long_runs = summary.filter(~short).select("call_in", "run")
     long_rows = runs.join(long_runs, on=["call_in", "run"], how="left_semi")
-    segmented = _segments(long_rows, order_col, timeout_us, rows_per_bucket)
+    limit = rows_per_bucket or rows_per_bucket_setting(calls)
+    if long_rows.count() > limit:
+        segmented = _segments(long_rows, order_col, timeout_us, rows_per_bucket)
+    else:
+        # All long runs together fit one bucket: no run can outgrow a task.
+        segmented = long_rows.withColumn("seg", F.lit(0).cast("bigint"))
     parts = partitions or int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (segmented.repartition(parts, "call_in", "run", "seg")
                .sortWithinPartitions("call_in", "run", "seg", order_col))
