@@ -24,7 +24,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 class ConsecutiveRunProcessor(StatefulProcessor):
     """Match ``k`` consecutive settled rows of a key that meet the steps in turn."""
 
-    def __init__(self, k: int, within: int, time_unit_ms: int = 1000):
+    def __init__(self, k: int, within: int, time_unit_ms: int = 1000, key_name: str = "key"):
+        self.key_name = key_name
         self.k = k
         self.within = within
         self.unit = time_unit_ms
@@ -62,6 +63,7 @@ class ConsecutiveRunProcessor(StatefulProcessor):
         seq = tail + settled
         out = []
         for end in range(max(len(tail), self.k - 1), len(seq)):
+            # A match ends at a newly settled row; earlier ones were emitted before.
             start = end - self.k + 1
             run = seq[start:end + 1]
             if all(run[i][2 + i] for i in range(self.k)) and run[-1][1] - run[0][1] < self.within:
@@ -71,29 +73,53 @@ class ConsecutiveRunProcessor(StatefulProcessor):
         if keep:
             self.tail.put(keep)
         if out:
-            names = ["user_name"] + [f"id{i}" for i in range(self.k)] + [f"t{i}" for i in range(self.k)]
+            names = [self.key_name] + [f"id{i}" for i in range(self.k)] + [f"t{i}" for i in range(self.k)]
             yield pd.DataFrame(out, columns=names)
 
     def close(self) -> None:
         pass
 
 
+def consecutive_runs_stream(events: DataFrame, key: str, time_col: str, id_col: str,
+                            steps: list[Column], within: int, time_unit_ms: int,
+                            max_disorder: str) -> DataFrame:
+    """Runs of ``len(steps)`` consecutive events per key on a stream (append mode).
+
+    ``time_col`` is a number of ``time_unit_ms`` milliseconds (seconds: 1000).
+    Returns the key and ``id{i}``, ``t{i}`` for each step i from 0.
+    """
+    k = len(steps)
+    rows = (events.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+            .withColumn("__ts", F.timestamp_millis(F.col(time_col) * F.lit(time_unit_ms)))
+            .withWatermark("__ts", max_disorder)
+            .select(key, "__ts", F.col(id_col).alias("id"), F.col(time_col).alias("t"),
+                    *[F.coalesce(s, F.lit(False)).alias(f"p{i}") for i, s in enumerate(steps)]))
+    schema = ", ".join([f"`{key}` string"] + [f"id{i} bigint" for i in range(k)]
+                       + [f"t{i} bigint" for i in range(k)])
+    return rows.groupBy(key).transformWithStateInPandas(
+        ConsecutiveRunProcessor(k, within, time_unit_ms, key), schema, "append", "EventTime")
+
+
 def failed_login_runs_stream(logins: DataFrame, within_s: int = 10,
                              steps: list[Column] | None = None,
                              max_disorder: str = "5 minutes") -> DataFrame:
     """Failed-login runs on a stream of login events (append mode)."""
     steps = steps or [F.col("event_type") == "fail"] * 3
     k = len(steps)
-    rows = (logins.filter(F.col("user_name").isNotNull() & F.col("event_time").isNotNull())
-            .withColumn("event_ts", F.timestamp_seconds("event_time"))
-            .withWatermark("event_ts", max_disorder)
-            .select("user_name", "event_ts", F.col("id"), F.col("event_time").alias("t"),
-                    *[F.coalesce(s, F.lit(False)).alias(f"p{i}") for i, s in enumerate(steps)]))
+    matched = consecutive_runs_stream(logins, "user_name", "event_time", "id", steps, within_s,
+                                      1000, max_disorder)
     names = ["first", "second", "third"] + [f"step{i}" for i in range(4, k + 1)]
-    schema = ", ".join(["user_name string"] + [f"id{i} bigint" for i in range(k)]
-                       + [f"t{i} bigint" for i in range(k)])
-    matched = rows.groupBy("user_name").transformWithStateInPandas(
-        ConsecutiveRunProcessor(k, within_s), schema, "append", "EventTime")
     return matched.select("user_name",
                           *[F.col(f"id{i}").alias(f"{names[i]}_id") for i in range(k)],
                           *[F.col(f"t{i}").alias(f"{names[i]}_time") for i in range(k)])
+
+
+def failed_call_runs_stream(calls: DataFrame, within_ms: int = 10_000,
+                            max_disorder: str = "5 minutes") -> DataFrame:
+    """Three consecutive failed calls of a caller within ``within_ms`` on a stream."""
+    steps = [F.col("call_type") == "fail"] * 3
+    matched = consecutive_runs_stream(calls, "call_out", "call_time", "seq", steps, within_ms,
+                                      1, max_disorder)
+    return matched.select("call_out", F.col("id0").alias("first_seq"), F.col("id1").alias("second_seq"),
+                          F.col("id2").alias("third_seq"), F.col("t0").alias("first_time"),
+                          F.col("t2").alias("third_time"))

@@ -333,3 +333,25 @@ def test_exact_late_windows_on_a_stream(spark):
     late = spark.read.parquet(os.path.join(base, "late")).drop("batch_id")
     want = lateness.late_rows(calls)
     assert rows_of(late.select(*want.columns)) == rows_of(want)
+
+
+def test_failed_call_runs_and_running_words_on_streams(spark, staged_calls):
+    from callscope.operators.sequences import failed_call_runs
+    from callscope.operators.words import running_word_counts, tokenize
+    from callscope.streaming.patterns import failed_call_runs_stream
+    use_rocksdb_state(spark)
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    late = spark.createDataFrame([(10**18, None, "zz_end", None, "busy", 4_000_000_000_000, 0, None)],
+                                 schemas.CALL_RECORDS)
+    folder = tempfile.mkdtemp(prefix="runs-")
+    stage(spark, calls.unionByName(late), "call_time", 4, folder)
+    s = stream_of(spark, folder, schemas.CALL_RECORDS)
+    got = _memory(spark, failed_call_runs_stream(s, max_disorder="0 seconds"), "call_runs")
+    assert rows_of(got) == rows_of(failed_call_runs(calls))
+
+    text = read_table(spark, data_folder("sf0.001"), "text_lines")
+    tfolder = tempfile.mkdtemp(prefix="running-")
+    stage(spark, text, "line_no", 3, tfolder)
+    toks = tokenize(stream_of(spark, tfolder, schemas.TEXT_LINES), keep=["line_no"], token_col="word")
+    got = _memory(spark, keyed.running_count_stream(toks, "word", ["line_no", "pos"], "n"), "running_words")
+    assert rows_of(got.select("line_no", "pos", "word", "n")) == rows_of(running_word_counts(text))
