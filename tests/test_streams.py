@@ -355,3 +355,32 @@ def test_failed_call_runs_and_running_words_on_streams(spark, staged_calls):
     toks = tokenize(stream_of(spark, tfolder, schemas.TEXT_LINES), keep=["line_no"], token_col="word")
     got = _memory(spark, keyed.running_count_stream(toks, "word", ["line_no", "pos"], "n"), "running_words")
     assert rows_of(got.select("line_no", "pos", "word", "n")) == rows_of(running_word_counts(text))
+
+
+def test_topic_ingest_and_unions_on_streams(spark):
+    from callscope.operators import routing
+    from callscope.sources.topics import int_pairs, topic_calls
+    from callscope.streaming.ingest import topic_call_ingest_writer
+    from callscope.functions.text import utf8_text
+    base = tempfile.mkdtemp(prefix="topic-")
+    recs = read_table(spark, data_folder("odd"), "topic_messages")
+    stage(spark, recs.withColumn("__o", F.col("msg_offset") * 100 + F.col("partition_id")), "__o", 3,
+          os.path.join(base, "src"))
+    from pyspark.sql import types as T
+    staged_schema = T.StructType(schemas.TOPIC_MESSAGES.fields + [T.StructField("__o", T.LongType())])
+    s = stream_of(spark, os.path.join(base, "src"), staged_schema).drop("__o")
+    q = (s.writeStream.foreachBatch(topic_call_ingest_writer(os.path.join(base, "calls"), os.path.join(base, "bad")))
+         .option("checkpointLocation", os.path.join(base, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    good, bad = topic_calls(recs)
+    assert rows_of(spark.read.parquet(os.path.join(base, "calls")).drop("batch_id")) == rows_of(good)
+    assert rows_of(spark.read.parquet(os.path.join(base, "bad")).drop("batch_id")) == rows_of(bad)
+
+    bare = s.filter((F.col("topic") == "word-feed") & F.col("value").isNotNull())
+    merged = routing.connect_map(int_pairs(s, "kv-feed"), [F.col("word"), F.col("n")],
+                                 bare, [utf8_text("value").alias("word"), F.lit(1).cast("int").alias("n")])
+    got = _memory(spark, routing.union_all([merged, merged]), "connected")
+    batch_bare = recs.filter((F.col("topic") == "word-feed") & F.col("value").isNotNull())
+    want = routing.connect_map(int_pairs(recs, "kv-feed"), [F.col("word"), F.col("n")],
+                               batch_bare, [utf8_text("value").alias("word"), F.lit(1).cast("int").alias("n")])
+    assert rows_of(got) == rows_of(routing.union_all([want, want]))
