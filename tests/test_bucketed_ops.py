@@ -63,7 +63,6 @@ def test_prefix_max_before(spark, rows_per_bucket):
 
 
 def test_bucket_plan_ignores_outlying_times(spark):
-    from pyspark.sql import functions as F
     from callscope.operators.ordered import plan_buckets
     base = 1_772_409_600_000
     times = [0, 0, 0] + [base + i * 37 for i in range(10_000)] + [base * 3]

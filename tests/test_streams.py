@@ -7,7 +7,6 @@ import sys
 import tempfile
 import time
 
-import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
