@@ -32,7 +32,7 @@ JOBS: dict[str, Job] = {
                  "failed_call_alerts", "alerts_per_hour", "failed_call_runs",
                  "late_row_rate_by_station", "late_rows", "late_window_counts",
                  "late_window_corrections", "late_window_emissions", "callee_alert_summary",
-                 "station_failure_rate_hourly", "success_split",
+                 "station_failure_rate_hourly", "station_peak_hours", "success_split",
                  "success_side_output", "call_spans", "caller_name_lookup", "directory_misses",
                  "calls_jdbc_append", "rolling_call_files", "tumbling_call_counts",
                  "tumbling_success_duration", "sliding_success_duration", "longest_call_bounded",
@@ -40,7 +40,7 @@ JOBS: dict[str, Job] = {
                  "station_hourly_summary", "call_archive_merge"]),
         (lines, ["parse_call_lines", "call_table_scan", "ingest_quality_counts",
                  "call_ingest_dedup", "window_apply_count", "union_call_streams",
-                 "phone_directory_dedup", "failed_login_runs", "suspicious_login_users",
+                 "phone_directory_dedup", "directory_conflicts", "failed_login_runs", "suspicious_login_users",
                  "login_ingest_dedup"]),
         (text, ["batch_word_count", "ranked_word_count", "running_word_count",
                 "comma_file_word_count", "udtf_word_count", "word_count_changelog",

@@ -7,7 +7,7 @@ partial row per partition, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.timefmt import MS_PER_HOUR, floor_to, millis_to_ts
@@ -84,3 +84,15 @@ def station_failure_rate_hourly(calls: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_calls"), F.count_if(typ == "fail").alias("n_fail"),
                  F.count_if(typ == "busy").alias("n_busy"), F.count_if(typ == "barring").alias("n_barring"))
             .withColumn("fail_rate", F.col("n_fail") / F.col("n_calls")))
+
+
+def station_peak_hours(calls: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` busiest UTC hours of each station by call count (earlier hour first on ties).
+
+    Hours are counted first, so the ranking window sees one row per station
+    and hour, never the calls themselves.
+    """
+    hourly = station_hourly_summary(calls).select("sid", "hour_start", "n_calls")
+    w = Window.partitionBy("sid").orderBy(F.col("n_calls").desc(), F.col("hour_start").asc())
+    return (hourly.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+            .select("sid", "rank", "hour_start", "n_calls"))

@@ -66,3 +66,15 @@ def attach_directory(rows: DataFrame, directory: DataFrame, number_col: str) ->
     joined = rows.join(names, rows[number_col] == names["d_number"], "left")
     return joined.withColumn("listed", F.coalesce(F.col("d_listed"), F.lit(False))) \
         .withColumn("name", F.col("d_name")).drop("d_number", "d_name", "d_listed")
+
+
+def directory_conflicts(directory: DataFrame) -> DataFrame:
+    """Numbers listed under more than one distinct non-null name, with the names sorted.
+
+    Distinct names are reduced per number before they are gathered, so a
+    number's list holds each name once.
+    """
+    names = directory.filter(F.col("name").isNotNull()).select("phone_number", "name").distinct()
+    return (names.groupBy("phone_number")
+            .agg(F.count(F.lit(1)).alias("n_names"), F.array_sort(F.collect_list("name")).alias("names"))
+            .filter(F.col("n_names") > 1))

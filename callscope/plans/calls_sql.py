@@ -356,3 +356,10 @@ SELECT sid, make_timestamp((call_time - ((call_time % 3600000) + 3600000) % 3600
 FROM call_records WHERE sid IS NOT NULL AND call_time IS NOT NULL
 GROUP BY 1, 2
 """
+
+STATION_PEAK_HOURS_SQL = f"""
+SELECT sid, row_number() OVER (PARTITION BY sid ORDER BY n_calls DESC, hour_start) AS rank,
+       hour_start, n_calls
+FROM ({STATION_HOURLY_SUMMARY_SQL})
+QUALIFY rank <= 3
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.operators import routing, windows
+from callscope.operators.enrich import directory_conflicts as _directory_conflicts
 from callscope.operators.dedup import dedup_logins, distinct_calls_from_lines
 from callscope.operators.sequences import failed_login_runs as _failed_login_runs
 from callscope.operators.sequences import suspicious_login_users as _suspicious
@@ -69,6 +70,11 @@ def phone_directory_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_directory(read_table(spark, folder, "phone_book"))
 
 
+def directory_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers the directory lists under several distinct names."""
+    return _directory_conflicts(read_table(spark, folder, "phone_book"))
+
+
 def logins(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "login_events")
 

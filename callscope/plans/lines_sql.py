@@ -101,3 +101,9 @@ SELECT DISTINCT id, user_name, event_type, event_time,
        make_timestamp(event_time * 1000000) AS event_ts
 FROM login_events WHERE user_name IS NOT NULL AND event_time IS NOT NULL
 """
+
+DIRECTORY_CONFLICTS_SQL = """
+SELECT phone_number, count(*) AS n_names, list_sort(list(name)) AS names
+FROM (SELECT DISTINCT phone_number, name FROM phone_book WHERE name IS NOT NULL)
+GROUP BY phone_number HAVING count(*) > 1
+"""
