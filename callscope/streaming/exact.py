@@ -38,6 +38,35 @@ _STATE_SCHEMA = ("kind string, sid string, w_start bigint, w_end bigint, n bigin
 _OUT_COLS = ["sid", "w_start", "w_end", "n", "n_late", "kind", "seq"]
 
 
+class _StateTable:
+    """Per-batch state versions under ``path/batch_id=<n>``, newest before a batch on demand."""
+
+    def __init__(self, path: str):
+        self.path = path
+        # (batch id, folder) of the last version written by this object.
+        self.last: tuple[int, str] | None = None
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The newest version written for a batch before ``batch_id``, if any."""
+        if batch_id == 0:
+            return None
+        if self.last is not None and self.last[0] == batch_id - 1:
+            return spark.read.parquet(self.last[1])
+        try:
+            ids = spark.read.parquet(self.path).select("batch_id")
+        except AnalysisException:
+            return None
+        row = ids.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()
+        if row is None or row["b"] is None:
+            return None
+        return spark.read.parquet(self.path).filter(F.col("batch_id") == row["b"]).drop("batch_id")
+
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        folder = os.path.join(self.path, f"batch_id={batch_id}")
+        state.write.mode("overwrite").parquet(folder)
+        self.last = (batch_id, folder)
+
+
 class ExactWindowCounts:
     """``foreachBatch`` function counting rows per station and window.
 
@@ -62,23 +91,7 @@ class ExactWindowCounts:
         self.time_col = time_col
         self.order_col = order_col
         self.key = key
-        # (batch id, folder) of the last state written by this object.
-        self._last: tuple[int, str] | None = None
-
-    def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        if self._last is not None and self._last[0] == batch_id - 1:
-            return spark.read.parquet(self._last[1])
-        try:
-            ids = spark.read.parquet(self.state_path).select("batch_id")
-        except AnalysisException:
-            return None
-        row = ids.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()
-        if row is None or row["b"] is None:
-            return None
-        return (spark.read.parquet(self.state_path).filter(F.col("batch_id") == row["b"])
-                .drop("batch_id"))
+        self._state = _StateTable(state_path)
 
     def _write(self, df: DataFrame, path: str, tag: str) -> None:
         df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={tag}"))
@@ -92,7 +105,7 @@ class ExactWindowCounts:
             batch.unpersist()
 
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        prev = self._previous_state(spark, batch_id)
+        prev = self._state.before(spark, batch_id)
         carry = None
         open_windows = None
         if prev is not None:
@@ -156,9 +169,7 @@ class ExactWindowCounts:
         if new_max is not None:
             state = state.unionByName(spark.createDataFrame(
                 [("max", None, None, None, int(new_max), None, None)], _STATE_SCHEMA))
-        state_dir = os.path.join(self.state_path, f"batch_id={batch_id}")
-        state.write.mode("overwrite").parquet(state_dir)
-        self._last = (batch_id, state_dir)
+        self._state.write(state, batch_id)
         merged.unpersist()
         if prev is not None:
             prev.unpersist()
@@ -179,7 +190,7 @@ class ExactWindowCounts:
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: every window not yet fired fires with its on-time count."""
-        prev = self._previous_state(spark, 1 << 62)
+        prev = self._state.before(spark, 1 << 62)
         if prev is not None:
             pending = prev.filter((F.col("kind") == "window") & ~F.col("fired")
                                   & (F.col("n") > F.col("n_late"))).select(
@@ -213,3 +224,119 @@ class ExactWindowCounts:
         return c.select(F.col("sid").alias(self.key),
                         F.timestamp_millis("w_start").alias("window_start"),
                         F.timestamp_millis("w_end").alias("window_end"), "seq", "n")
+
+
+class ExactWindowMeasures:
+    """``foreachBatch`` function for value windows with the per-row watermark rule.
+
+    ``measure`` is ``"success_duration"`` (``sd``, the sum of durations of
+    entered successful rows, null when all are null) or ``"longest_call"``
+    (the entered successful call with the largest duration, the larger
+    ``seq`` on ties).  Rows of every type advance the watermark.  Each window
+    is emitted once, when no later row can enter it; ``flush`` emits the rest
+    at the end of a bounded input.  State and output are written per batch id
+    as in ``ExactWindowCounts``.
+    """
+
+    _CALL = ["seq", "call_out", "call_in", "call_time", "duration"]
+
+    def __init__(self, state_path: str, output_path: str, measure: str, size_ms: int = 10_000,
+                 slide_ms: int | None = 5000, delay_ms: int = 3000):
+        if measure not in ("success_duration", "longest_call"):
+            raise ValueError("measure is 'success_duration' or 'longest_call'")
+        self.state_path = state_path
+        self.output_path = output_path
+        self.measure = measure
+        self.size_ms = size_ms
+        self.slide_ms = slide_ms or size_ms
+        self.delay_ms = delay_ms
+        self._state = _StateTable(state_path)
+
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
+        keys = ["sid", "w_start", "w_end"]
+        if self.measure == "success_duration":
+            return rows.groupBy(*keys).agg(F.sum("duration").alias("sd"),
+                                           F.count("duration").alias("n_dur"),
+                                           F.count(F.lit(1)).alias("n_ok"))
+        best = F.max_by(F.struct(*self._CALL), F.struct("duration", "seq"))
+        return rows.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{c}").alias(c)
+                                                                        for c in self._CALL])
+
+    def _merge(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        both = state.unionByName(batch)
+        keys = ["sid", "w_start", "w_end"]
+        if self.measure == "success_duration":
+            return both.groupBy(*keys).agg(F.sum("sd").alias("sd"), F.sum("n_dur").alias("n_dur"),
+                                           F.sum("n_ok").alias("n_ok"))
+        return self._aggregate(both)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            self._process(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        prev = self._state.before(spark, batch_id)
+        carry = None
+        open_windows = None
+        if prev is not None:
+            prev = prev.persist()
+            m = prev.filter(F.col("kind") == "max").select("max_seen").first()
+            carry = None if m is None else m["max_seen"]
+            open_windows = prev.filter(F.col("kind") == "window").drop("kind", "max_seen")
+        rows = batch.filter(F.col("call_time").isNotNull())
+        stats = rows.agg(*bucket_stats("seq"), F.max("call_time").alias("__max")).first()
+        buckets = buckets_from_stats("seq", stats["__q"], int(stats["__n"]),
+                                     rows_per_bucket_setting(rows),
+                                     spark.sparkContext.defaultParallelism)
+        timed = prefix_max_before(rows, "seq", "call_time", "__m", buckets=buckets)
+        timed = timed.withColumn("wm", F.greatest(F.col("__m"), F.lit(carry).cast("bigint"))
+                                 - F.lit(self.delay_ms))
+        ok = (F.col("call_type") == "success") & F.col("sid").isNotNull()
+        if self.measure == "longest_call":
+            ok = ok & F.col("duration").isNotNull()
+        entered = (assign_windows(timed.filter(ok), self.size_ms, self.slide_ms)
+                   .filter(F.col("wm").isNull() | (F.col("wm") < F.col("w_end") - F.lit(1))))
+        per_window = self._aggregate(entered)
+        merged = per_window if open_windows is None else self._merge(open_windows, per_window)
+        maxes = [v for v in (carry, stats["__max"]) if v is not None]
+        new_max = max(maxes) if maxes else None
+        closed = F.lit(False) if new_max is None else (
+            F.lit(new_max - self.delay_ms) >= F.col("w_end") - F.lit(1))
+        merged = merged.withColumn("closed", closed).persist()
+        self._emit(merged.filter("closed"), str(batch_id))
+        state = merged.filter(~F.col("closed")).drop("closed").withColumn("kind", F.lit("window")) \
+            .withColumn("max_seen", F.lit(None).cast("bigint"))
+        if new_max is not None:
+            # One marker row carries the largest event time seen so far.
+            cols = merged.drop("closed").dtypes
+            marker = spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in cols],
+                                           F.lit("max").alias("kind"),
+                                           F.lit(int(new_max)).alias("max_seen"))
+            state = state.unionByName(marker)
+        self._state.write(state, batch_id)
+        merged.unpersist()
+        if prev is not None:
+            prev.unpersist()
+
+    def _emit(self, windows: DataFrame, tag: str) -> None:
+        bounds = [F.col("sid"), F.timestamp_millis("w_start").alias("window_start"),
+                  F.timestamp_millis("w_end").alias("window_end")]
+        if self.measure == "success_duration":
+            out = windows.select(*bounds, F.when(F.col("n_dur") > 0, F.col("sd")).cast("bigint").alias("sd"))
+        else:
+            out = windows.select(*bounds, *self._CALL)
+        out.write.mode("overwrite").parquet(os.path.join(self.output_path, f"batch_id={tag}"))
+
+    def flush(self, spark: SparkSession) -> None:
+        """End of input: emit every window still open."""
+        prev = self._state.before(spark, 1 << 62)
+        if prev is not None:
+            self._emit(prev.filter(F.col("kind") == "window"), "end")
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        """Every window emitted so far, across runs."""
+        return spark.read.parquet(self.output_path).drop("batch_id")

@@ -383,3 +383,27 @@ def test_topic_ingest_and_unions_on_streams(spark):
     want = routing.connect_map(int_pairs(recs, "kv-feed"), [F.col("word"), F.col("n")],
                                batch_bare, [utf8_text("value").alias("word"), F.lit(1).cast("int").alias("n")])
     assert rows_of(got) == rows_of(routing.union_all([want, want]))
+
+
+@pytest.mark.parametrize("measure", ["success_duration", "longest_call"])
+def test_exact_value_windows_survive_restarts(spark, staged_calls, measure):
+    from callscope.streaming.exact import ExactWindowMeasures
+    base = tempfile.mkdtemp(prefix=f"measure-{measure}-")
+    proc = ExactWindowMeasures(os.path.join(base, "state"), os.path.join(base, "out"), measure)
+    ck, src = os.path.join(base, "ck"), os.path.join(base, "src")
+    os.makedirs(src)
+    files = sorted(f for f in os.listdir(staged_calls) if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.link(os.path.join(staged_calls, f), os.path.join(src, f))
+        os.utime(os.path.join(src, f), (1_000_000 + i, 1_000_000 + i))
+        s = stream_of(spark, src, schemas.CALL_RECORDS)
+        run_available(lambda: s.writeStream.foreachBatch(proc).option("checkpointLocation", ck)
+                      .trigger(availableNow=True).start())
+    proc.flush(spark)
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    if measure == "success_duration":
+        want = batch_windows.windowed_success_sql(spark, calls, batch_windows.SLIDING_SUCCESS_SQL,
+                                                  10_000, 5000)
+    else:
+        want = batch_windows.longest_call(calls)
+    assert rows_of(proc.results(spark)) == rows_of(want)
