@@ -150,6 +150,7 @@ def test_lateness_example(spark):
 
 
 def test_lookup_names_rules(spark):
+    # Numbers and names are made up for the test.
     rows = [(1, "s", "111", "222", "success", 0, 1, 0), (2, "s", "333", None, "success", 0, 1, 1),
             (3, "s", "111", "444", "busy", 0, 1, 2)]
     directory = spark.createDataFrame([("111", "Ann"), ("111", "Bob"), ("222", None), ("+86 333", "Cy")],
