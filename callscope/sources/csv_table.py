@@ -79,10 +79,14 @@ def read_csv_files(spark: SparkSession, path: str, strict: bool = False) -> Data
 
     Strict mode stops at the first malformed record (FAILFAST); otherwise
     malformed records are dropped.  Values are not trimmed and quotes are off.
+    The reader turns an empty field into null; with no quoting that is the
+    only way to get one, so text fields are mapped back to the empty string.
     """
-    return (spark.read.schema(CSV_SCHEMA)
+    df = (spark.read.schema(CSV_SCHEMA)
             .option("header", "false").option("quote", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", "\u0000").option("emptyValue", "")
             .option("mode", "FAILFAST" if strict else "DROPMALFORMED")
             .csv(path))
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_COLUMNS[:4]],
+                     *CSV_COLUMNS[4:])

@@ -203,3 +203,30 @@ def test_late_counts_and_rows_from_one_run_agree(spark):
     late_seqs = {r["seq"] for r in late.collect()}
     flagged = lateness.with_late_flag(df).filter(F.col("sid").isNotNull())
     assert {r["seq"] for r in flagged.filter("is_late").collect()} == late_seqs
+
+
+def test_csv_files_lenient_and_strict(spark, scratch_dir):
+    import os
+    import pytest
+    from callscope.sources.csv_table import read_csv_files
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up call records for the test, one of them malformed.
+    with open(os.path.join(folder, "calls.csv"), "w") as fh:
+        fh.write("st_1,186,189,success,1000,5\n st_2,186,,busy,2000,0\nst_3,186,189,fail,abc,0\n")
+    rows = sorted(tuple(r) for r in read_csv_files(spark, folder).collect())
+    assert rows == [(" st_2", "186", "", "busy", 2000, 0), ("st_1", "186", "189", "success", 1000, 5)]
+    with pytest.raises(Exception):
+        read_csv_files(spark, folder, strict=True).collect()
+
+
+def test_table_stream_from_one_file(spark):
+    import os
+    import tempfile
+    from callscope.sources.tables import read_stream_table
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    stream = read_stream_table(spark, folder, "login_events")
+    q = (stream.writeStream.format("memory").queryName("login_stream")
+         .option("checkpointLocation", tempfile.mkdtemp(prefix="ck-")).trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    assert spark.table("login_stream").count() == spark.read.parquet(os.path.join(folder, "login_events.parquet")).count()
