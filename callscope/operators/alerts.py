@@ -29,7 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import previous_value, rows_per_bucket_setting, running_sum
+from callscope.operators.ordered import (previous_value, rows_per_bucket_setting, running_count,
+                                         running_sum)
 from callscope.session import materialize
 
 ALERT_TIMEOUT_S = 8
@@ -102,8 +103,17 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
     long_runs = summary.filter(~short).select("call_in", "run")
     long_rows = runs.join(long_runs, on=["call_in", "run"], how="left_semi")
     limit = rows_per_bucket or rows_per_bucket_setting(calls)
+    chained = None
     if long_rows.count() > limit:
-        segmented = _segments(long_rows, order_col, timeout_us, rows_per_bucket)
+        segmented = materialize(_segments(long_rows, order_col, timeout_us, rows_per_bucket))
+        seg_key = ["call_in", "run", "seg"]
+        sizes = segmented.filter("is_fail").groupBy(*seg_key).agg(F.count(F.lit(1)).alias("__n"))
+        big = sizes.filter(F.col("__n") > limit).select(*seg_key)
+        if big.limit(1).count():
+            # Segments larger than a bucket: the chain is found by pointer doubling.
+            chained = _chain_alerts(segmented.join(big, seg_key, "left_semi"), order_col,
+                                    timeout_us, rows_per_bucket)
+            segmented = segmented.join(big, seg_key, "left_anti")
     else:
         # All long runs together fit one bucket: no run can outgrow a task.
         segmented = long_rows.withColumn("seg", F.lit(0).cast("bigint"))
@@ -112,8 +122,58 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
                .sortWithinPartitions("call_in", "run", "seg", order_col))
     folded = ordered.select("call_in", "run", "seg", "clock_us", "is_fail").mapInPandas(
         _fold_runs(timeout_us), _FOLD_SCHEMA)
-    return (single.unionByName(folded)
-            .select("call_in", F.timestamp_micros("alert_us").alias("alert_ts")))
+    found = single.unionByName(folded)
+    if chained is not None:
+        found = found.unionByName(chained)
+    return found.select("call_in", F.timestamp_micros("alert_us").alias("alert_ts"))
+
+
+def _chain_alerts(segments: DataFrame, order_col: str, timeout_us: int,
+                  rows_per_bucket: int | None) -> DataFrame:
+    """Alerts of large segments without folding any segment in one task.
+
+    In a segment the failures, ranked 1..n in arrival order, start a chain: the
+    first failure, then repeatedly the first failure at or after the current
+    deadline.  ``next(i)`` (that failure's rank) comes from a bucketed running
+    count over the failure times merged with the deadlines.  Pointer doubling
+    then builds ``next`` applied 2^k times, and the chain from rank 1 is
+    expanded level by level; every step is a join on ``(segment, rank)``, so
+    no key is hot.  Each chain link's deadline fires, except that the last one
+    is cancelled by an ending call that arrives before it.
+    """
+    key = ["call_in", "run", "seg"]
+    fails = segments.filter("is_fail").select(*key, order_col, "clock_us")
+    ranked = materialize(running_count(fails, key, [order_col], "i",
+                                       rows_per_bucket=rows_per_bucket))
+    items = ranked.select(*key, F.col("clock_us").alias("x"), F.lit(1).cast("bigint").alias("kind"), "i")
+    probes = ranked.select(*key, (F.col("clock_us") + F.lit(timeout_us)).alias("x"),
+                           F.lit(0).cast("bigint").alias("kind"), "i")
+    # Failures strictly before each deadline (a failure at the deadline comes after it).
+    before = running_sum(items.unionByName(probes), key, ["x", "kind", "i"], "kind", "__before",
+                         rows_per_bucket=rows_per_bucket)
+    sizes = ranked.groupBy(*key).agg(F.max("i").alias("__n"))
+    link = (before.filter(F.col("kind") == 0).join(sizes, key)
+            .select(*key, "i", F.when(F.col("__before") + 1 <= F.col("__n"), F.col("__before") + 1)
+                    .alias("j")))
+    levels = [materialize(link)]
+    longest = sizes.agg(F.max("__n")).first()[0] or 1
+    for _ in range(max(1, int(longest).bit_length())):
+        a = levels[-1]
+        b = a.select(*key, F.col("i").alias("j"), F.col("j").alias("__j2"))
+        levels.append(materialize(a.join(b, [*key, "j"], "left")
+                                  .select(*key, "i", F.col("__j2").alias("j"))))
+    chain = ranked.filter(F.col("i") == 1).select(*key, "i")
+    for level in reversed(levels):
+        step = (chain.join(level, [*key, "i"]).filter(F.col("j").isNotNull())
+                .select(*key, F.col("j").alias("i")))
+        chain = materialize(chain.unionByName(step))
+    links = chain.join(ranked, [*key, "i"]).select(*key, "i", "clock_us")
+    last = links.groupBy(*key).agg(F.max("i").alias("__last"))
+    ends = segments.filter(~F.col("is_fail")).select(*key, F.col("clock_us").alias("__end"))
+    deadline = F.col("clock_us") + F.lit(timeout_us)
+    fires = ((F.col("i") < F.col("__last")) | F.col("__end").isNull() | (F.col("__end") >= deadline))
+    return (links.join(last, key).join(ends, key, "left").filter(fires)
+            .select("call_in", deadline.alias("alert_us")))
 
 
 def _segments(rows: DataFrame, order_col: str, timeout_us: int,

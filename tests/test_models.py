@@ -158,3 +158,27 @@ def test_gaps_match_model(spark, rows):
         last[c] = t
     assert first == sorted(want_first)
     assert prev == sorted(want_prev)
+
+
+def test_alerts_on_a_long_dense_failing_stretch(spark):
+    import random
+    rnd = random.Random(7)
+    rows, t = [], 0
+    for i in range(400):
+        if i in (150, 151, 320):
+            rows.append(("HOT", "busy", t))
+        else:
+            rows.append(("HOT", "fail", t))
+        t += 1 if i < 200 else rnd.choice([0, 1, 2, 3, 5, 7])
+    rows.append(("COLD", "fail", 3))
+    rows.sort(key=lambda r: r[2])
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "16")
+    try:
+        df = spark.createDataFrame(
+            [(i + 1, "s", "X", c, typ, 0, 0, T0 + dt.timedelta(seconds=sec)) for i, (c, typ, sec) in enumerate(rows)],
+            CALLS)
+        got = sorted((r["call_in"], int((r["alert_ts"] - T0).total_seconds()))
+                     for r in alerts.failure_alerts(df).collect())
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)
+    assert got == alert_model(rows)
