@@ -20,11 +20,12 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.text import jvm_split
 from callscope.operators.aggregates import is_success
+from callscope.session import materialize
 
 
 def distinct_caller_sketches(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -83,15 +84,12 @@ def frequent_words(lines: DataFrame, line_col: str = "line", sep: str = " ",
     """
     capacity = math.ceil(round(1 / error, 9))
     toks = lines.select(F.explode(jvm_split(F.col(line_col), sep)).alias("word"))
-    summaries = toks.mapInPandas(_misra_gries(capacity),
-                                 "word string, cnt long, tokens long")
-    # The summaries hold at most capacity + 1 rows per partition.
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"),
-                                           F.sum("tokens").alias("tokens"))
-    with_n = merged.withColumn("N", F.sum("tokens").over(Window.partitionBy()))
-    bound = F.floor(F.col("N") / F.lit(capacity + 1))
-    est = (F.col("cnt") + bound).cast("bigint")
-    return (with_n.filter(F.col("word").isNotNull())
-            .select("word", est.alias("est_n"), "N")
-            .filter(F.col("est_n") >= F.lit(support) * F.col("N"))
-            .select("word", "est_n"))
+    # At most capacity + 1 rows per partition: the summary and its token total.
+    summaries = materialize(toks.mapInPandas(_misra_gries(capacity),
+                                             "word string, cnt long, tokens long"))
+    total = summaries.agg(F.sum("tokens")).first()[0] or 0
+    merged = (summaries.filter(F.col("word").isNotNull())
+              .groupBy("word").agg(F.sum("cnt").alias("cnt")))
+    est = (F.col("cnt") + F.lit(total // (capacity + 1))).cast("bigint")
+    return (merged.select("word", est.alias("est_n"))
+            .filter(F.col("est_n") >= F.lit(support * total)))
