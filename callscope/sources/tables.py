@@ -23,17 +23,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      table_is_folder: bool = False) -> DataFrame:
     """Read one table as a stream of Parquet files.
 
-    A stream cannot start from a single file path, so the folder is read with a
-    glob filter on the table's file name (or a folder of its part files).
+    A stream cannot start from a single file path, so a single-file table is
+    read from its folder with a glob filter on the file name.  With
+    ``table_is_folder`` the table path is a folder of part files, and new
+    files appearing in it are streamed.
     """
     schema = schemas.TABLES[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(folder, name)
-    if os.path.isdir(path):
-        return reader.parquet(path)
+    if table_is_folder:
+        return reader.parquet(table_path(folder, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
