@@ -407,3 +407,15 @@ def test_exact_value_windows_survive_restarts(spark, staged_calls, measure):
     else:
         want = batch_windows.longest_call(calls)
     assert rows_of(proc.results(spark)) == rows_of(want)
+
+
+def test_arrival_windows_on_a_stream(spark, staged_calls):
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    s = stream_of(spark, staged_calls, schemas.CALL_RECORDS)
+    got = _memory(spark, batch_windows.arrival_window_counts(s, "10 seconds", "5 seconds", clock="arrival_ts"),
+                  "arrival_stream", "complete")
+    want = batch_windows.arrival_window_counts(calls, "10 seconds", "5 seconds", clock="arrival_ts")
+    assert rows_of(got) == rows_of(want)
+    # With no clock column each row is stamped with the time it is processed.
+    stamped = _memory(spark, batch_windows.arrival_window_counts(s, "5 seconds"), "processing_stream", "complete")
+    assert stamped.agg(F.sum("n")).first()[0] == calls.filter(F.col("sid").isNotNull()).count()
