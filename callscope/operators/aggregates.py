@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.timefmt import MS_PER_HOUR, floor_to, millis_to_ts
+from callscope.functions.timefmt import MS_PER_HOUR, floor_to, millis_to_ts, utc_date_of_millis
 
 SUCCESS = "success"
 
@@ -96,3 +96,17 @@ def station_peak_hours(calls: DataFrame, top: int = 3) -> DataFrame:
     w = Window.partitionBy("sid").orderBy(F.col("n_calls").desc(), F.col("hour_start").asc())
     return (hourly.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
             .select("sid", "rank", "hour_start", "n_calls"))
+
+
+def caller_reach(calls: DataFrame) -> DataFrame:
+    """Per caller and UTC day of call start: successful calls and distinct callees reached.
+
+    Spark plans the distinct count as two aggregations, the first on
+    (caller, day, callee), so a busy outbound desk is reduced per partition
+    before its rows meet in one place.
+    """
+    ok = calls.filter(is_success() & F.col("call_out").isNotNull() & F.col("call_time").isNotNull())
+    day = utc_date_of_millis("call_time")
+    return (ok.groupBy("call_out", day.alias("call_date"))
+            .agg(F.count(F.lit(1)).alias("n_success"),
+                 F.count_distinct("call_in").alias("n_callees")))

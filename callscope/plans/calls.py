@@ -130,6 +130,11 @@ def station_failure_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.station_failure_rate_hourly(calls(spark, folder))
 
 
+def caller_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct callees each caller reached by successful calls, per UTC day."""
+    return aggregates.caller_reach(calls(spark, folder))
+
+
 def station_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The three busiest hours of every station."""
     return aggregates.station_peak_hours(calls(spark, folder))

@@ -363,3 +363,11 @@ SELECT sid, row_number() OVER (PARTITION BY sid ORDER BY n_calls DESC, hour_star
 FROM ({STATION_HOURLY_SUMMARY_SQL})
 QUALIFY rank <= 3
 """
+
+CALLER_REACH_SQL = """
+SELECT call_out, CAST(epoch_ms(call_time) AS DATE) AS call_date,
+       count(*) AS n_success, count(DISTINCT call_in) AS n_callees
+FROM call_records
+WHERE call_type = 'success' AND call_out IS NOT NULL AND call_time IS NOT NULL
+GROUP BY 1, 2
+"""
