@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,8 +78,3 @@ def utf8_text(c: Column | str) -> Column:
 def utf8_or_null_text(c: Column | str) -> Column:
     """Like ``utf8_text`` but a missing value becomes the four-letter text ``null``."""
     return F.coalesce(utf8_text(c), F.lit("null"))
-
-
-def is_strict_integer_text(text: str) -> bool:
-    """Python twin of ``strict_long``'s pattern, for tests and small helpers."""
-    return re.fullmatch(r"[+-]?[0-9]+", text) is not None

@@ -419,3 +419,23 @@ def test_arrival_windows_on_a_stream(spark, staged_calls):
     # With no clock column each row is stamped with the time it is processed.
     stamped = _memory(spark, batch_windows.arrival_window_counts(s, "5 seconds"), "processing_stream", "complete")
     assert stamped.agg(F.sum("n")).first()[0] == calls.filter(F.col("sid").isNotNull()).count()
+
+
+def test_native_value_windows_equal_replay_without_late_rows(spark):
+    from callscope.streaming.windows import longest_call_stream, success_duration_stream_sql
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    top = calls.agg(F.max("call_time")).first()[0]
+    # A row far in the future, without station, closes every window.
+    closer = spark.createDataFrame([(10**18, None, "x", "y", "busy", top + 10 * 86_400_000, 0, None)],
+                                   schemas.CALL_RECORDS)
+    folder = tempfile.mkdtemp(prefix="native-")
+    stage(spark, calls.unionByName(closer), "seq", 3, folder)
+    day = 86_400_000
+    s = stream_of(spark, folder, schemas.CALL_RECORDS)
+    got = _memory(spark, longest_call_stream(s, delay="1 day"), "longest_native")
+    assert rows_of(got) == rows_of(batch_windows.longest_call(calls, delay_ms=day))
+    s = stream_of(spark, folder, schemas.CALL_RECORDS)
+    got = _memory(spark, success_duration_stream_sql(spark, s, "calls_native", delay="1 day"), "sd_native")
+    want = batch_windows.windowed_success_sql(spark, calls, batch_windows.SLIDING_SUCCESS_SQL, 10_000, 5000,
+                                              delay_ms=day, view="calls_replay")
+    assert rows_of(got) == rows_of(want)
