@@ -113,3 +113,26 @@ def failed_call_runs(calls: DataFrame, within_ms: int = 10_000,
                     F.col("s3_seq").alias("third_seq"),
                     F.col("s1_call_time").alias("first_time"),
                     F.col("s3_call_time").alias("third_time"))
+
+
+def repeat_call_pairs(calls: DataFrame, within_ms: int = 60_000,
+                      rows_per_bucket: int | None = None) -> DataFrame:
+    """Caller and callee pairs that call again less than ``within_ms`` later.
+
+    Calls of a pair are ordered by call time, then seq.  A call is a repeat
+    start when the pair's next call follows it within the bound.  One row per
+    pair with a repeat: calls, repeats, and repeats whose first call failed
+    (type exactly ``fail``).  The next call comes from the bucketed ``lead``,
+    so a busy pair (a desk calling a hotline) is never sorted in one task.
+    """
+    rows = (calls.filter(F.col("call_out").isNotNull() & F.col("call_in").isNotNull()
+                         & F.col("call_time").isNotNull())
+            .select("call_out", "call_in", "seq", "call_time",
+                    F.coalesce(F.col("call_type") == "fail", F.lit(False)).alias("failed")))
+    ahead = next_rows(rows, ["call_out", "call_in"], ["call_time", "seq"], ["call_time"], 1,
+                      prefix="__n", rows_per_bucket=rows_per_bucket)
+    repeat = F.coalesce(F.col("__n1_call_time") - F.col("call_time") < F.lit(within_ms), F.lit(False))
+    return (ahead.groupBy("call_out", "call_in")
+            .agg(F.count(F.lit(1)).alias("n_calls"), F.count_if(repeat).alias("n_repeats"),
+                 F.count_if(repeat & F.col("failed")).alias("n_repeats_after_fail"))
+            .filter(F.col("n_repeats") > 0))

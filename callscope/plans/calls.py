@@ -11,6 +11,7 @@ from callscope.operators.dedup import merge_calls, redelivered_calls as _redeliv
 from callscope.operators.ordered import running_count, running_sum
 from callscope.operators.sequences import failed_call_runs as _failed_call_runs
 from callscope.operators.sequences import gap_from_first, gap_from_previous
+from callscope.operators.sequences import repeat_call_pairs as _repeat_call_pairs
 from callscope.operators.words import changelog_rows
 from callscope.schemas import CALL_TABLE_COLUMNS
 from callscope.sinks.files import call_lines_by_bucket
@@ -130,6 +131,11 @@ def station_failure_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.station_failure_rate_hourly(calls(spark, folder))
 
 
+def repeat_call_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Caller and callee pairs that call again within 60 seconds, and how often after a failure."""
+    return _repeat_call_pairs(calls(spark, folder))
+
+
 def caller_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct callees each caller reached by successful calls, per UTC day."""
     return aggregates.caller_reach(calls(spark, folder))

@@ -371,3 +371,16 @@ FROM call_records
 WHERE call_type = 'success' AND call_out IS NOT NULL AND call_time IS NOT NULL
 GROUP BY 1, 2
 """
+
+REPEAT_CALL_PAIRS_SQL = """
+SELECT call_out, call_in, count(*) AS n_calls,
+       count(*) FILTER (WHERE nxt - call_time < 60000) AS n_repeats,
+       count(*) FILTER (WHERE nxt - call_time < 60000 AND coalesce(call_type = 'fail', false))
+         AS n_repeats_after_fail
+FROM (SELECT call_out, call_in, call_type, call_time,
+             lead(call_time) OVER (PARTITION BY call_out, call_in ORDER BY call_time, seq) AS nxt
+      FROM call_records
+      WHERE call_out IS NOT NULL AND call_in IS NOT NULL AND call_time IS NOT NULL)
+GROUP BY call_out, call_in
+HAVING count(*) FILTER (WHERE nxt - call_time < 60000) > 0
+"""
