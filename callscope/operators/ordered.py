@@ -8,9 +8,10 @@ through a small per-``(key, bucket)`` table.  The bucket table has at most one r
 per key and bucket, so its own per-key window holds at most ``n_buckets`` rows
 even for the hottest key.
 
-The bucket width comes from one aggregate over the order column (min, max and
-count), so buckets hold about ``rows_per_bucket`` rows when the order column is
-spread evenly, as arrival ids and line numbers are.
+The bucket width comes from one aggregate over the order column (its 0.1% and
+99.9% quantiles and the row count), so buckets hold about ``rows_per_bucket``
+rows when the order column is spread evenly, as arrival ids, line numbers and
+event times are; a few outlying values fall into the first or last bucket.
 """
 
 from __future__ import annotations
