@@ -96,3 +96,23 @@ def test_name_lookup_on_a_stream(spark):
          .option("checkpointLocation", os.path.join(folder, "ck")).trigger(availableNow=True).start())
     q.awaitTermination(120)
     assert rows_of(spark.table("named_stream")) == rows_of(lookup_names(calls, directory))
+
+
+def test_jdbc_commit_statements_are_idempotent():
+    import duckdb
+    from callscope.sinks.jdbc import commit_statements
+    # An in-memory stand-in for the target database, made up for the test.
+    con = duckdb.connect()
+    cols = "sid VARCHAR, call_in VARCHAR, call_out VARCHAR, call_type VARCHAR, call_time BIGINT, duration BIGINT"
+    con.execute(f"CREATE TABLE calls ({cols})")
+    con.execute(f"CREATE TABLE calls_staging ({cols}, batch_id BIGINT)")
+    con.execute("CREATE TABLE calls_batches (batch_id BIGINT)")
+    staged = [("s1", "189", "186", "busy", 1000, 0, 5), ("s2", "188", "185", "success", 2000, 7, 5)]
+    for attempt in range(2):
+        # A retried batch stages its rows again and commits again.
+        con.executemany("INSERT INTO calls_staging VALUES (?, ?, ?, ?, ?, ?, ?)", staged)
+        for stmt in commit_statements("calls", "calls_staging", "calls_batches", 5):
+            con.execute(stmt)
+    assert sorted(con.execute("SELECT * FROM calls").fetchall()) == sorted(r[:6] for r in staged)
+    assert con.execute("SELECT count(*) FROM calls_batches").fetchone()[0] == 1
+    assert con.execute("SELECT count(*) FROM calls_staging").fetchone()[0] == 0
