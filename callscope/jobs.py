@@ -32,7 +32,7 @@ JOBS: dict[str, Job] = {
                  "failed_call_alerts", "alerts_per_hour", "failed_call_runs",
                  "late_row_rate_by_station", "late_rows", "late_window_counts",
                  "late_window_corrections", "late_window_emissions", "callee_alert_summary",
-                 "station_failure_rate_hourly", "station_peak_hours", "caller_reach", "repeat_call_pairs", "success_split",
+                 "station_failure_rate_hourly", "station_peak_hours", "caller_reach", "repeat_call_pairs", "station_handover_gaps", "success_split",
                  "success_side_output", "call_spans", "caller_name_lookup", "directory_misses",
                  "calls_jdbc_append", "rolling_call_files", "tumbling_call_counts",
                  "tumbling_success_duration", "sliding_success_duration", "longest_call_bounded",

@@ -136,3 +136,24 @@ def repeat_call_pairs(calls: DataFrame, within_ms: int = 60_000,
             .agg(F.count(F.lit(1)).alias("n_calls"), F.count_if(repeat).alias("n_repeats"),
                  F.count_if(repeat & F.col("failed")).alias("n_repeats_after_fail"))
             .filter(F.col("n_repeats") > 0))
+
+
+def station_handover_gaps(calls: DataFrame, within_ms: int = 10_000,
+                          rows_per_bucket: int | None = None) -> DataFrame:
+    """Calls placed from another base station less than ``within_ms`` after the caller's previous call.
+
+    A caller's calls with a station and a call time are ordered by call time,
+    then seq.  One row per call whose previous call used a different station
+    and started less than ``within_ms`` before it: ``call_out, seq, prev_sid,
+    sid, gap`` (ms).  The previous call comes from the bucketed ``lag``.
+    """
+    rows = (calls.filter(F.col("call_out").isNotNull() & F.col("sid").isNotNull()
+                         & F.col("call_time").isNotNull())
+            .select("call_out", "seq", "sid", "call_time",
+                    F.struct("call_time", "sid").alias("__cur")))
+    prev = previous_value(rows, ["call_out"], ["call_time", "seq"], "__cur", "__prev",
+                          rows_per_bucket=rows_per_bucket)
+    gap = F.col("call_time") - F.col("__prev.call_time")
+    return (prev.filter(F.col("__prev").isNotNull() & (F.col("__prev.sid") != F.col("sid"))
+                        & (gap < F.lit(within_ms)))
+            .select("call_out", "seq", F.col("__prev.sid").alias("prev_sid"), "sid", gap.alias("gap")))

@@ -12,6 +12,7 @@ from callscope.operators.ordered import running_count, running_sum
 from callscope.operators.sequences import failed_call_runs as _failed_call_runs
 from callscope.operators.sequences import gap_from_first, gap_from_previous
 from callscope.operators.sequences import repeat_call_pairs as _repeat_call_pairs
+from callscope.operators.sequences import station_handover_gaps as _station_handover_gaps
 from callscope.operators.words import changelog_rows
 from callscope.schemas import CALL_TABLE_COLUMNS
 from callscope.sinks.files import call_lines_by_bucket
@@ -136,6 +137,11 @@ def repeat_call_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _repeat_call_pairs(calls(spark, folder))
 
 
+def station_handover_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls switching base station within 10 seconds of the caller's previous call."""
+    return _station_handover_gaps(calls(spark, folder))
+
+
 def caller_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct callees each caller reached by successful calls, per UTC day."""
     return aggregates.caller_reach(calls(spark, folder))

@@ -384,3 +384,13 @@ FROM (SELECT call_out, call_in, call_type, call_time,
 GROUP BY call_out, call_in
 HAVING count(*) FILTER (WHERE nxt - call_time < 60000) > 0
 """
+
+STATION_HANDOVER_GAPS_SQL = """
+SELECT call_out, seq, prev_sid, sid, call_time - prev_time AS gap
+FROM (SELECT call_out, seq, sid, call_time,
+             lag(sid) OVER w AS prev_sid, lag(call_time) OVER w AS prev_time
+      FROM call_records
+      WHERE call_out IS NOT NULL AND sid IS NOT NULL AND call_time IS NOT NULL
+      WINDOW w AS (PARTITION BY call_out ORDER BY call_time, seq))
+WHERE prev_sid IS NOT NULL AND prev_sid <> sid AND call_time - prev_time < 10000
+"""
