@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.llm import quality, repeats, token_files, tokenizing, url_filter
+from callscope.llm import near_copies, quality, repeats, token_files, tokenizing, url_filter
 from callscope.session import scratch_path
 from callscope.sources.tables import read_table
 
@@ -46,3 +46,8 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     return repeats.cut_digests(repeats.cut_repeats(read_table(spark, folder, "documents")))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by its runs of three words."""
+    return near_copies.similar_documents(read_table(spark, folder, "documents"), size=3, percent=85)
