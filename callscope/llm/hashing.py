@@ -27,7 +27,9 @@ LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 #: Words are runs of bytes other than the space and 0x09 to 0x0D.
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-LOWER_VALUES[IS_SPACE] = 0
+#: Looser words also end at ASCII punctuation.
+IS_MARK = IS_SPACE.copy()
+IS_MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 
 @lru_cache(maxsize=2)
@@ -77,10 +79,11 @@ def blocks(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray,
+                separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word, A-Z lower-cased; returns hashes and each text's bounds among them."""
     hashes, places, at = [], [], 0
-    is_space = IS_SPACE[data]
+    is_space, values_of = separators[data], np.where(separators, np.uint64(0), LOWER_VALUES)
     while at < len(data):
         end = min(at + PIECE_BYTES, len(data))
         if end < len(data):  # never cut inside a word
@@ -97,7 +100,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         starts[inside] = ~space[inside]
         starts = np.flatnonzero(starts)
         if len(starts):
-            values = LOWER_VALUES[piece]
+            values = values_of[piece]
             values *= powers(len(piece))
             hashes.append(np.add.reduceat(values, starts) * powers(len(piece), inverse=True)[starts])
             places.append(starts + at)

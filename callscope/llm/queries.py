@@ -7,7 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.llm import near_copies, quality, repeats, token_files, tokenizing, url_filter
+from callscope.llm import (leaks, near_copies, quality, repeats, shards, token_files, tokenizing, url_filter,
+                           vectors)
 from callscope.session import scratch_path
 from callscope.sources.tables import read_table
 
@@ -51,3 +52,20 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, by its runs of three words."""
     return near_copies.similar_documents(read_table(spark, folder, "documents"), size=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vectors.nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item."""
+    return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def sized_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard that every document was written to, read back from the shards."""
+    path = scratch_path(spark, f"shards-{uuid.uuid4().hex}")
+    shards.write_shards(read_table(spark, folder, "documents"), path, key="doc_id")
+    return shards.read_shards(spark, path, "doc_id long, n_chars long")
