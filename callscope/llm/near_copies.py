@@ -23,14 +23,12 @@ from callscope.llm.staging import staged
 COORDINATES = 64
 #: Coordinates selected at each root.  At a similarity of 0.8 a pair misses all of them once in 10**8.
 ROOTS = 12
-#: Coordinates selected at each inner node.
-BRANCHES = 2
 #: Nodes of up to so many documents are compared exhaustively.
-LEAF = 1_000
+LEAF = 2_000
 #: A pair is confirmed when its signatures agree on this share less than the wanted similarity (over four deviations).
 SLACK = 0.22
 #: Inner nodes branch up to this depth; what is still large then is compared block by block.
-DEPTH = 6
+DEPTH = 2
 #: Bits of the filter that picks the documents whose sets are read; more documents only make it less selective.
 FILTER_BITS = 1 << 24
 
@@ -79,29 +77,53 @@ def _agreeing(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
         yield batch.select(["a", "b"]).filter(pa.array(alike))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], least: float, most: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of different components among the members of each node.
+def _alike_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """From each pair of blocks, the members that look alike across components.
 
-    ``most`` bounds the partners of a document in this pass, the most alike
-    first; 0 returns all pairs.
+    Of two components one is not ``home``, so only members outside it look for partners.
     """
     for batch in batches:
-        for left, right in zip(batch["members"], batch["others"]):
-            a, b = left.values, right.values
-            ids, other_ids = a.field("id").to_numpy(), b.field("id").to_numpy()
-            parts, other_parts = a.field("component").to_numpy(), b.field("component").to_numpy()
-            rows, others = _unpack(a.field("signature")), _unpack(b.field("signature"))
-            for i in range(len(ids)):
-                open_pairs = np.flatnonzero((other_parts != parts[i]) & (other_ids > ids[i]))
-                if not len(open_pairs):
-                    continue
-                alike = (others[open_pairs] == rows[i]).mean(axis=1)
-                found = np.flatnonzero(alike >= least)
-                if most and len(found) > most:
-                    found = found[np.argsort(-alike[found], kind="stable")[:most]]
-                if len(found):
-                    yield pa.RecordBatch.from_pydict({
-                        "a": np.full(len(found), ids[i]), "b": other_ids[open_pairs[found]]})
+        for pair, home, members, others in zip(*(batch[c] for c in ("pair", "home", "members", "others"))):
+            members, others, home = members.values, others.values, home.as_py()
+            parts, other_parts = members.field("component").to_numpy(), others.field("component").to_numpy()
+            rows, other_rows = _unpack(members.field("signature")), _unpack(others.field("signature"))
+            found, partners = np.zeros(len(parts), dtype=bool), np.zeros(len(other_parts), dtype=bool)
+            for i in np.flatnonzero(parts != home):
+                alike = ((other_rows == rows[i]).mean(axis=1) >= least) & (other_parts != parts[i])
+                found[i] = alike.any()
+                partners |= alike
+            for side, block, chosen in ((0, members, found), (1, others, partners)):
+                block = block.filter(pa.array(chosen))
+                yield pa.RecordBatch.from_pydict({
+                    "pair": np.full(len(block), pair.as_py()), "home": np.full(len(block), home),
+                    "side": np.full(len(block), side), "id": block.field("id"), "component": block.field("component")})
+
+
+def _link_members(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links on full sets between members of different components; a link in sight of others joins their components."""
+    for batch in batches:
+        for home, members in zip(batch["home"], batch["members"]):
+            members, home = members.values, home.as_py()
+            ids, parts, sides = (members.field(c).to_numpy() for c in ("id", "component", "side"))
+            parts = parts.copy()
+            sets = [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in members.field("shingles")]
+            others = np.flatnonzero(sides == 1)
+            if not len(others):
+                continue
+            sizes = np.array([len(sets[j]) for j in others])
+            values, starts = np.concatenate([sets[j] for j in others]), np.cumsum(sizes) - sizes
+            links = []
+            for i in np.flatnonzero((sides == 0) & (parts != home)):
+                places = np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)
+                both = np.add.reduceat((sets[i][places] == values).astype(np.int64), starts)
+                linked = others[100 * both >= percent * (sizes + len(sets[i]) - both)]
+                for j in linked[parts[linked] != parts[i]]:
+                    if parts[j] != parts[i]:
+                        links.append((ids[i], ids[j]))
+                        parts[parts == parts[j]] = parts[i]
+            if links:
+                a, b = zip(*links)
+                yield pa.RecordBatch.from_pydict({"a": np.array(a), "b": np.array(b)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -122,24 +144,26 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def confirm_links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets have 100 * intersection >= percent * union.
+def shingle_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id, shingles`` for at least the documents in ``ids`` (``id``).
 
-    Only documents that may occur in ``pairs`` are read closely: a bit filter
-    of fixed size, at most FILTER_BITS / 64 broadcast rows, picks them.
+    Only texts that a bit filter of fixed size lets through are read closely;
+    it takes at most FILTER_BITS / 64 broadcast rows.
     """
     def slot(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot("id").alias("slot"))
-              .groupBy(F.shiftright("slot", 6).alias("word"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")))
-    sets = staged(
-        texts.select("doc_id", "text", slot("doc_id").alias("slot"))
-        .join(F.broadcast(wanted), F.shiftright("slot", 6) == F.col("word"))
-        .where("shiftleft(1L, cast(slot & 63 as int)) & bits != 0").select("doc_id", "text")
-        .mapInArrow(lambda batches: _sets(batches, size), "id long, shingles binary").dropDuplicates(["id"]),
-        "shingle-sets")
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("slot")
+
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    wanted = (ids.select(slot("id")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return (texts.select("doc_id", "text", slot("doc_id"))
+            .join(F.broadcast(wanted), F.shiftright("slot", 6) == F.col("word"))
+            .where(bit.bitwiseAND(F.col("bits")) != 0).select("doc_id", "text")
+            .mapInArrow(lambda batches: _sets(batches, size), "id long, shingles binary").dropDuplicates(["id"]))
+
+
+def confirm_links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets have 100 * intersection >= percent * union."""
+    sets = staged(shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), size), "shingle-sets")
     return (pairs.join(sets.withColumnRenamed("id", "a"), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other_shingles")), "b")
             .select("a", "b", "shingles", "other_shingles")
@@ -168,13 +192,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = after
 
 
-def _branch(rows: DataFrame, picks: int, salt: str) -> DataFrame:
-    """Follow ``picks`` coordinates, chosen by the node, from every row ``id, node, signature``."""
-    pick = F.explode(F.sequence(F.lit(0), F.lit(picks - 1)))
-    place = F.pmod(F.xxhash64("node", F.lit(salt)) + F.col("pick") * 7, F.lit(COORDINATES)).cast("int")
-    value = F.substring(F.col("signature"), place * 4 + 1, F.lit(4))
-    return (rows.withColumn("pick", pick)
-            .select("id", F.xxhash64("node", "pick", value).alias("node")))
+def _branch(rows: DataFrame, depth: int) -> DataFrame:
+    """Follow one more coordinate, chosen by the node, from every row ``id, node, signature``."""
+    place = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(COORDINATES)).cast("int")
+    return rows.select("id", F.xxhash64("node", F.substring(F.col("signature"), place * 4 + 1, F.lit(4))).alias("node"))
+
+
+def _compare_blocks(texts: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links across the components of each node, ``home`` being its largest.
+
+    Blocks of about LEAF members meet blocks of members outside ``home``; a pair
+    of different components always has one of those.
+    """
+    blocks = F.ceil(F.col("n") / LEAF).cast("int")
+    placed = (rows.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    member = F.collect_list(F.struct("id", "component", "signature"))
+    left = (placed.where("component != home").groupBy(F.xxhash64("node", "own", "other").alias("pair"), "home")
+            .agg(member.alias("members")))
+    right = placed.groupBy(F.xxhash64("node", "other", "own").alias("pair")).agg(member.alias("others"))
+    alike = staged(left.join(right, "pair").mapInArrow(
+        lambda batches: _alike_members(batches, percent / 100 - SLACK),
+        "pair long, home long, side long, id long, component long"), "alike-members")
+    return (alike.join(shingle_sets(texts, alike.select("id"), size), "id").groupBy("pair", "home")
+            .agg(F.collect_list(F.struct("side", "id", "component", "shingles")).alias("members"))
+            .mapInArrow(lambda batches: _link_members(batches, percent), "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -201,12 +243,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .select("id", F.xxhash64("pos", "col").alias("node")), "nodes")
     components = None
 
-    def add(pairs: DataFrame) -> None:
+    def add(found: DataFrame) -> None:
         nonlocal components
-        pairs = staged(pairs.distinct(), "pairs")
-        if pairs.isEmpty():
+        found = staged(found, "found-links")
+        if found.isEmpty():
             return
-        found = confirm_links(texts, pairs, size, percent)
         if components is not None:
             found = found.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b")))
         components = connected_components(found)
@@ -222,26 +263,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         first = (nodes.join(pivots, "node").where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
                  .distinct().join(signatures.withColumnRenamed("id", "a"), "a")
                  .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("other_signature")), "b"))
-        add(first.mapInArrow(lambda batches: _agreeing(batches, least), "a long, b long"))
-        for most in (4, 0):
-            parts = staged(labelled(nodes.join(pivots.select("node", "n"), "node")), "node-members")
-            mixed = staged(parts.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                           .where("low != high").select("node"), "open-nodes")
-            rows = parts.join(mixed, "node").join(signatures, "id")
-            member = F.collect_list(F.struct("id", "component", "signature"))
-            if depth < DEPTH:
-                leaves = (rows.where(F.col("n") <= LEAF).groupBy("node").agg(member.alias("members"))
-                          .select("members", F.col("members").alias("others")))
-            else:  # every block of a node against every other, in tasks of their own
-                blocks = F.ceil(F.col("n") / LEAF).cast("int")
-                own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-                sides = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                leaves = (sides.groupBy("node", F.col("own").alias("x"), F.col("other").alias("y"))
-                          .agg(member.alias("members"))
-                          .join(sides.groupBy("node", F.col("other").alias("x"), F.col("own").alias("y"))
-                                .agg(member.alias("others")), ["node", "x", "y"]).select("members", "others"))
-            add(leaves.mapInArrow(lambda batches, most=most: _compare(batches, least, most), "a long, b long"))
-        nodes = staged(_branch(rows.where(F.col("n") > LEAF), BRANCHES, f"depth {depth}"), "nodes")
+        likely = staged(first.mapInArrow(lambda batches: _agreeing(batches, least), "a long, b long"), "pairs")
+        add(confirm_links(texts, likely, size, percent))
+
+        # What is left are nodes of several components.
+        parts = staged(labelled(nodes.join(pivots.select("node", "n"), "node")), "node-members")
+        mixed = (parts.groupBy("node", "component").agg(F.count("*").alias("size"))
+                 .groupBy("node").agg(F.max_by("component", "size").alias("home"), F.count("*").alias("parts"))
+                 .where("parts > 1").select("node", "home"))
+        rows = staged(parts.join(mixed, "node").join(signatures, "id"), "open-members")
+        here = rows if depth == DEPTH else rows.where(F.col("n") <= LEAF)
+        add(_compare_blocks(texts, here, size, percent))
+        nodes = staged(_branch(rows.where(F.col("n") > LEAF), depth), "nodes")
         if depth == DEPTH or nodes.isEmpty():
             break
     found = labelled(classes.select(*same_set, "id")).select(*same_set, "component")
