@@ -23,7 +23,7 @@ from callscope.llm.staging import staged
 from callscope.llm.tokenizing import text_encoder
 
 #: The dictionary is trained on at most this many documents of at most this many ids each.
-SAMPLE_DOCUMENTS = 2_000
+SAMPLE_DOCUMENTS = 500
 SAMPLE_IDS = 4_096
 DICTIONARY_BYTES = 64 << 10
 #: A block is closed when its frames reach this size.
@@ -52,10 +52,10 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     of range partitions; 0 leaves it to the session.
     """
     spark = docs.sparkSession
-    sample = [r.text or "" for r in docs.select(F.substring("text", 1, 4 * SAMPLE_IDS).alias("text"))
+    sample = [text_encoder(tokenizer_path).encode(r.text) for r in docs.select(F.substring("text", 1, 4 * SAMPLE_IDS).alias("text"))
               .limit(SAMPLE_DOCUMENTS).toLocalIterator()]
     end = np.array([end_id], dtype="<u4").tobytes()
-    raw = train_dictionary([ids[:4 * SAMPLE_IDS] + end for ids in text_encoder(tokenizer_path).encode(sample)])
+    raw = train_dictionary([ids[:4 * SAMPLE_IDS] + end for ids in sample])
     digest = hashlib.sha256(raw).hexdigest()
     spark.createDataFrame([(digest, bytearray(raw))], "dictionary_hash string, dictionary binary").coalesce(1) \
         .write.parquet(os.path.join(path, "dictionary"))
@@ -64,7 +64,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
         packer = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(raw))
         encoder = text_encoder(tokenizer_path)
         for batch in batches:
-            encoded = [ids + end for ids in encoder.encode_column(batch["text"])]
+            encoded = [encoder.encode(text.as_py()) + end for text in batch["text"]]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array([len(e) // 4 for e in encoded], pa.int64()),
                 "frame": pa.array([packer.compress(e) for e in encoded], pa.binary())})

@@ -12,7 +12,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -47,43 +46,42 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+class UnitMemo(dict):
+    """Ids of units as little-endian unsigned 32-bit integers, encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self[unit] = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return ids
+
+
 class TextEncoder:
     """Encodes texts exactly as the library does, each distinct unit only once."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.memo: dict[str, bytes] = {}
-        self.by_units = self._by_units(list(PROBES)) == self._whole(list(PROBES))
+        self.memo = UnitMemo(self.tokenizer)
+        self.by_units = [self._by_units(p) for p in PROBES] == self._whole(list(PROBES))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
-    def _by_units(self, texts: list[str]) -> list[bytes]:
-        units = [UNIT.findall(text) for text in texts]
+    def _by_units(self, text: str) -> bytes:
+        return b"".join(map(self.memo.__getitem__, UNIT.findall(text)))
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers; null is an empty text."""
+        if not text:
+            return b""
+        if not self.by_units or DOUBTFUL.search(text):
+            return self._whole([text])[0]
         if len(self.memo) > MEMO_UNITS:
             self.memo.clear()
-        new = list(set(chain.from_iterable(units)).difference(self.memo))
-        self.memo.update(zip(new, self._whole(new)))
-        return [b"".join(map(self.memo.__getitem__, u)) for u in units]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        plain = [self.by_units and not DOUBTFUL.search(text) for text in texts]
-        by_units = iter(self._by_units([t for t, p in zip(texts, plain) if p]))
-        whole = iter(self._whole([t for t, p in zip(texts, plain) if not p]))
-        return [next(by_units if p else whole) for p in plain]
-
-    def encode_column(self, column: pa.Array) -> Iterator[bytes]:
-        """Encode a string column in runs of about a million characters; null is an empty text."""
-        texts, size = [], 0
-        for value in column:
-            texts.append(value.as_py() or "")
-            size += len(texts[-1])
-            if size > 1_000_000:
-                yield from self.encode(texts)
-                texts, size = [], 0
-        yield from self.encode(texts)
+        return self._by_units(text)
 
 
 @lru_cache(maxsize=4)
@@ -167,10 +165,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = PI
     """
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(column: pa.Array) -> pa.Array:
-        encoded = list(text_encoder(tokenizer_path).encode_column(column))
+        encoded = [text_encoder(tokenizer_path).encode(text.as_py()) for text in column]
         bounds = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), dtype=np.int32))
 
+    encode = encode.asNondeterministic()  # else Spark repeats it in every column that uses the ids
+
     def encode_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(tokenizer_path)
         for rows in batches:
