@@ -88,7 +88,8 @@ def log_ratios(windows: DataFrame) -> DataFrame:
 def threshold(scores: DataFrame) -> float:
     """The score that best separates rows by ``accepted``: largest sum of both classes' hit rates.
 
-    0 when either class is missing.  The window runs over score bins, never over rows.
+    It lies in the middle of the gap between the scores that it separates, and is 0 when
+    either class is missing.  The window runs over score bins, never over rows.
     """
     bins = (scores.groupBy(F.round(F.greatest(F.lit(-20.0), F.least(F.lit(20.0), "score")) / BIN).alias("bin"))
             .agg(F.sum(F.col("accepted").cast("long")).alias("good"),
@@ -97,8 +98,9 @@ def threshold(scores: DataFrame) -> float:
     everything = Window.partitionBy(F.lit(0))
     best = (bins.withColumn("gain", F.sum("good").over(above) / F.sum("good").over(everything)
                             - F.sum("bad").over(above) / F.sum("bad").over(everything))
+            .withColumn("below", F.coalesce(F.lead("bin").over(above), "bin"))
             .where("gain is not null").orderBy(F.desc("gain"), F.desc("bin")).first())
-    return (best["bin"] - 0.5) * BIN if best else 0.0
+    return (best["bin"] + best["below"]) / 2 * BIN if best else 0.0
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
