@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ MS_PER_SECOND = 1000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
+_TEXT_FIELDS = ["yyyy", "MM", "dd", "HH", "mm", "ss"]
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,8 +30,19 @@ def floor_to(c: Column | str, step_ms: int) -> Column:
 
 
 def utc_text(ts: Column | str, fmt: str) -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts)), fmt)
+    """Format an instant as UTC wall-clock text, whatever the session time zone.
+
+    ``fmt`` may use yyyy, MM, dd, HH, mm and ss.  The text is built from the
+    epoch value: going through local time would merge the two hours of a
+    clock change.
+    """
+    micros = F.unix_micros(_col(ts))
+    seconds = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+        secs=((micros - F.pmod(micros, F.lit(1_000_000))) / 1_000_000).cast("decimal(18,6)"))
+    text = seconds.cast("string")
+    pieces = [F.regexp_extract(text, r"^(\S+)-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d)", _TEXT_FIELDS.index(p) + 1)
+              if p in _TEXT_FIELDS else F.lit(p) for p in re.split("(yyyy|MM|dd|HH|mm|ss)", fmt) if p]
+    return F.concat(*pieces)
 
 
 def utc_millis_text(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
@@ -36,8 +51,8 @@ def utc_millis_text(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column
 
 
 def utc_date_of_millis(c: Column | str) -> Column:
-    """The UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(_col(c) / F.lit(MS_PER_DAY)).cast("int"))
+    """The UTC calendar date of epoch milliseconds; null for a time beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(_col(c) / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def ts_to_micros(c: Column | str) -> Column:

@@ -8,10 +8,9 @@ through a small per-``(key, bucket)`` table.  The bucket table has at most one r
 per key and bucket, so its own per-key window holds at most ``n_buckets`` rows
 even for the hottest key.
 
-The bucket width comes from one aggregate over the order column (its 0.1% and
-99.9% quantiles and the row count), so buckets hold about ``rows_per_bucket``
-rows when the order column is spread evenly, as arrival ids, line numbers and
-event times are; a few outlying values fall into the first or last bucket.
+The ranges come from quantiles of the order column, so buckets hold about
+``rows_per_bucket`` rows however the values are spread; only rows that share one
+order value stay together.
 """
 
 from __future__ import annotations
@@ -33,42 +32,74 @@ MIN_ROWS_PER_BUCKET = 20_000
 # A table of per-bucket values is broadcast only below this many buckets.
 MAX_BROADCAST_BUCKETS = 200_000
 
+# Quantile ranges taken from one aggregate; larger inputs cut each of them further.
+SEGMENTS = 32
+
 _B = "__bucket"
 
 
 @dataclass(frozen=True)
-class Buckets:
-    """Ranges of an integer order column: equal width between ``low`` and the last
-    bucket, with values outside clamped into the first or last bucket."""
+class Segment:
+    """``n`` buckets of equal width from value ``low`` on."""
 
-    order_col: str
     low: int
     width: int
     n: int
 
+
+@dataclass(frozen=True)
+class Buckets:
+    """Ranges of an integer order column; values outside fall into the first or last bucket."""
+
+    order_col: str
+    segments: tuple[Segment, ...]
+
+    @property
+    def n(self) -> int:
+        return sum(s.n for s in self.segments)
+
     def expr(self) -> Column:
-        """Bucket number by exact integer floor division, clamped to ``[0, n - 1]``."""
-        raw = F.expr(f"(`{self.order_col}` - {self.low}L) div {self.width}L")
-        return F.least(F.greatest(raw, F.lit(0).cast("bigint")), F.lit(self.n - 1).cast("bigint"))
+        """Bucket number, found by a binary search over the segments; 0 for null."""
+        value = F.col(self.order_col)
+        firsts = [sum(s.n for s in self.segments[:i]) for i in range(len(self.segments))]
+
+        def search(lo: int, hi: int) -> Column:
+            if hi - lo > 1:
+                mid = (lo + hi) // 2
+                return F.when(value < self.segments[mid].low, search(lo, mid)).otherwise(search(mid, hi))
+            s = self.segments[lo]
+            if s.n == 1:
+                return F.lit(firsts[lo]).cast("bigint")
+            step = F.expr(f"(`{self.order_col}` - {s.low}L) div {s.width}L")
+            return F.least(F.greatest(step, F.lit(0).cast("bigint")), F.lit(s.n - 1).cast("bigint")) + firsts[lo]
+
+        return F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(search(0, len(self.segments)))
 
 
 def bucket_stats(order_col: str) -> list[Column]:
-    """Aggregates ``plan_buckets`` needs: the 0.1%/99.9% quantiles and the count."""
-    return [F.percentile_approx(order_col, [0.001, 0.999], 10_000).alias("__q"),
+    """Aggregates ``plan_buckets`` needs: evenly spaced quantiles and the count."""
+    return [F.percentile_approx(order_col, [i / SEGMENTS for i in range(SEGMENTS + 1)], 10_000).alias("__q"),
             F.count(order_col).alias("__n")]
 
 
+def _wanted(count: int, rows_per_bucket: int, min_buckets: int) -> int:
+    return max(1, math.ceil(count / max(1, rows_per_bucket)), min(min_buckets, count // MIN_ROWS_PER_BUCKET))
+
+
 def buckets_from_stats(order_col: str, quantiles, count: int, rows_per_bucket: int,
                        min_buckets: int = 1) -> Buckets:
     """Bucket ranges from the results of ``bucket_stats``."""
     if not count:
-        return Buckets(order_col, 0, 1, 1)
-    lo, hi = int(quantiles[0]), int(quantiles[1])
-    wanted = max(1, math.ceil(count / max(1, rows_per_bucket)),
-                 min(min_buckets, count // MIN_ROWS_PER_BUCKET))
-    span = hi - lo + 1
-    width = max(1, math.ceil(span / wanted))
-    return Buckets(order_col, lo, width, max(1, math.ceil(span / width)))
+        return Buckets(order_col, (Segment(0, 1, 1),))
+    wanted = _wanted(count, rows_per_bucket, min_buckets)
+    cuts = min(wanted, SEGMENTS)
+    lows = sorted({int(quantiles[i * SEGMENTS // cuts]) for i in range(cuts)})
+    each = math.ceil(wanted / SEGMENTS) if wanted > SEGMENTS else 1
+    segments = []
+    for low, end in zip(lows, [*lows[1:], int(quantiles[-1]) + 1]):
+        width = max(1, math.ceil((end - low) / each))
+        segments.append(Segment(low, width, max(1, math.ceil((end - low) / width)) if each > 1 else 1))
+    return Buckets(order_col, tuple(segments))
 
 
 def rows_per_bucket_setting(df: DataFrame) -> int:
@@ -79,17 +110,25 @@ def plan_buckets(df: DataFrame, order_col: str,
                  rows_per_bucket: int | None = None, min_buckets: int = 1) -> Buckets:
     """Choose bucket ranges over ``order_col`` with one small aggregate job.
 
-    The range between the 0.1% and 99.9% quantiles is cut into equal widths, so
-    a few outlying values (a time of 0, a far-future row) cannot squeeze the
-    other rows into one bucket.  ``rows_per_bucket`` defaults to the session
-    setting ``callscope.ordered.rowsPerBucket`` or, when unset,
+    Up to ``SEGMENTS`` buckets are quantile ranges.  Beyond that each range is cut
+    into equal widths, and the first and last one, where a few outlying values
+    (a time of 0, a far-future row) could squeeze the others into one bucket,
+    are planned again on their own rows.  ``rows_per_bucket`` defaults to the
+    session setting ``callscope.ordered.rowsPerBucket`` or, when unset,
     ``DEFAULT_ROWS_PER_BUCKET``.  ``min_buckets`` asks for at least that many
     buckets (for parallelism) as long as each keeps ``MIN_ROWS_PER_BUCKET`` rows.
     """
     if rows_per_bucket is None:
         rows_per_bucket = rows_per_bucket_setting(df)
     row = df.agg(*bucket_stats(order_col)).first()
-    return buckets_from_stats(order_col, row["__q"], int(row["__n"]), rows_per_bucket, min_buckets)
+    count = int(row["__n"])
+    buckets = buckets_from_stats(order_col, row["__q"], count, rows_per_bucket, min_buckets)
+    if _wanted(count, rows_per_bucket, min_buckets) <= SEGMENTS or len(buckets.segments) < 3:
+        return buckets
+    first, last = buckets.segments[1].low, buckets.segments[-1].low
+    lower = plan_buckets(df.filter(F.col(order_col) < first), order_col, rows_per_bucket)
+    upper = plan_buckets(df.filter(F.col(order_col) >= last), order_col, rows_per_bucket)
+    return Buckets(order_col, lower.segments + buckets.segments[1:-1] + upper.segments)
 
 
 def _bucketed(df: DataFrame, buckets: Buckets) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +41,17 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The cluster setting always wins.  ``fallback`` is used only where the
-    setting is unset (for example in tests), and is then stored in the
-    session so that ``DataFrame.checkpoint`` writes there as well.
+    setting is unset, and is then stored in the session so that
+    ``DataFrame.checkpoint`` writes there as well.  A session that runs in a
+    single process falls back to a temporary folder; on a cluster, where
+    machines would not see each other's files, a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if fallback is None and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            fallback = tempfile.mkdtemp(prefix="callscope-")
         if fallback is None:
-            raise ValueError("spark.checkpoint.dir is unset and no fallback folder was given")
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.conf.set("spark.checkpoint.dir", fallback)
         configured = fallback
     if spark.sparkContext.getCheckpointDir() is None:
@@ -63,11 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where a costly intermediate result feeds several branches: it is
     computed once, later stages read it back, and a lost executor does not
-    send them back to the start of the lineage.  Without a configured folder
-    the frame is returned unchanged and recomputed where it is reused.
+    send them back to the start of the lineage.
     """
-    try:
-        checkpoint_dir(df.sparkSession)
-    except ValueError:
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

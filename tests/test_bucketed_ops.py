@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from callscope.operators.ordered import next_rows, prefix_max_before, previous_value, running_sum
+from callscope.operators.ordered import (next_rows, plan_buckets, prefix_max_before, previous_value,
+                                         running_sum)
 
 
 def _frame(seed: int, n: int = 400):
@@ -74,3 +76,16 @@ def test_bucket_plan_ignores_outlying_times(spark):
     # Buckets follow the order of the column.
     ordered = df.select("t", plan.expr().alias("b")).orderBy("t").collect()
     assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_buckets_stay_near_their_target_with_outlying_values(spark):
+    rows = 1_000_000
+    value = (F.when(F.col("id") % 5_000 == 0, 0).when(F.col("id") % 7_001 == 0, F.lit(1 << 50))
+             .otherwise(F.lit(1_700_000_000_000) + F.col("id") * 3))
+    df = spark.range(rows).select((value + F.col("id") % 97).alias("t"))
+    buckets = plan_buckets(df, "t", rows_per_bucket=2_000)
+    largest = df.groupBy(buckets.expr().alias("b")).count().agg(F.max("count")).first()[0]
+    assert largest <= 4_000
+    order = (df.groupBy(buckets.expr().alias("b")).agg(F.min("t").alias("low"), F.max("t").alias("high"))
+             .orderBy("b").collect())
+    assert all(a.high < b.low for a, b in zip(order, order[1:]))
