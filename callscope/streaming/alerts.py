@@ -28,7 +28,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-ALERT_SCHEMA = "call_in string, alert_ts timestamp"
+# Microseconds since the epoch: a pandas timestamp would be read in the session's time zone.
+ALERT_SCHEMA = "call_in string, alert_us bigint"
 
 
 def use_rocksdb_state(spark) -> None:
@@ -37,38 +38,42 @@ def use_rocksdb_state(spark) -> None:
 
 
 class FailureAlertProcessor(StatefulProcessor):
-    """Pending-deadline state machine of one callee."""
+    """Pending-deadline state machine of one callee; times are microseconds, timers the next millisecond."""
 
-    def __init__(self, timeout_ms: int = 8000, event_clock: bool = False):
-        self.timeout_ms = timeout_ms
+    def __init__(self, timeout_us: int = 8_000_000, event_clock: bool = False):
+        self.timeout_us = timeout_us
         self.event_clock = event_clock
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.deadline = handle.getValueState("deadline", StructType([StructField("ms", LongType())]))
+        self.deadline = handle.getValueState("deadline", StructType([StructField("us", LongType())]))
 
-    def _alert(self, key, ms: int) -> pd.DataFrame:
-        return pd.DataFrame({"call_in": [key[0]], "alert_ts": [pd.Timestamp(ms, unit="ms")]})
+    def _alert(self, key, us: int) -> pd.DataFrame:
+        return pd.DataFrame({"call_in": [key[0]], "alert_us": [us]})
+
+    @staticmethod
+    def _timer(us: int) -> int:
+        return -(-us // 1000)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         frames = list(rows)
         pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
         pending = self.deadline.get()[0] if self.deadline.exists() else None
         out = []
-        now = timerValues.getCurrentProcessingTimeInMs()
-        for clock_ms, is_fail in zip(pdf["clock_ms"].tolist(), pdf["is_fail"].tolist()):
-            t = int(clock_ms) if self.event_clock else now
+        now = timerValues.getCurrentProcessingTimeInMs() * 1000
+        for clock_us, is_fail in zip(pdf["clock_us"].tolist(), pdf["is_fail"].tolist()):
+            t = int(clock_us) if self.event_clock else now
             if pending is not None and t >= pending:
                 # The deadline passed before this row: it fires first.
                 out.append(self._alert(key, pending))
-                self.handle.deleteTimer(pending)
+                self.handle.deleteTimer(self._timer(pending))
                 pending = None
             if is_fail:
                 if pending is None:
-                    pending = t + self.timeout_ms
-                    self.handle.registerTimer(pending)
+                    pending = t + self.timeout_us
+                    self.handle.registerTimer(self._timer(pending))
             elif pending is not None:
-                self.handle.deleteTimer(pending)
+                self.handle.deleteTimer(self._timer(pending))
                 pending = None
         if pending is None:
             self.deadline.clear()
@@ -79,9 +84,9 @@ class FailureAlertProcessor(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if self.deadline.exists():
-            ms = self.deadline.get()[0]
+            us = self.deadline.get()[0]
             self.deadline.clear()
-            yield self._alert(key, ms)
+            yield self._alert(key, us)
 
     def close(self) -> None:
         pass
@@ -95,15 +100,15 @@ def failure_alerts_stream(calls: DataFrame, clock_col: str | None = None, timeou
     """
     rows = calls.filter(F.col("call_in").isNotNull() & F.col("call_type").isNotNull())
     if clock_col is None:
-        prepared = rows.select("call_in", "seq", F.lit(0).cast("bigint").alias("clock_ms"),
+        prepared = rows.select("call_in", "seq", F.lit(0).cast("bigint").alias("clock_us"),
                                (F.col("call_type") == "fail").alias("is_fail"))
         mode = "ProcessingTime"
     else:
         prepared = (rows.withWatermark(clock_col, watermark_delay)
                     .select("call_in", "seq", clock_col,
-                            F.unix_millis(F.col(clock_col)).alias("clock_ms"),
+                            F.unix_micros(F.col(clock_col)).alias("clock_us"),
                             (F.col("call_type") == "fail").alias("is_fail")))
         mode = "EventTime"
-    processor = FailureAlertProcessor(timeout_s * 1000, event_clock=clock_col is not None)
-    return prepared.groupBy("call_in").transformWithStateInPandas(
-        processor, ALERT_SCHEMA, "append", mode)
+    processor = FailureAlertProcessor(timeout_s * 1_000_000, event_clock=clock_col is not None)
+    alerts = prepared.groupBy("call_in").transformWithStateInPandas(processor, ALERT_SCHEMA, "append", mode)
+    return alerts.select("call_in", F.timestamp_micros("alert_us").alias("alert_ts"))

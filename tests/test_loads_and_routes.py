@@ -105,14 +105,14 @@ def test_jdbc_commit_statements_are_idempotent():
     con = duckdb.connect()
     cols = "sid VARCHAR, call_in VARCHAR, call_out VARCHAR, call_type VARCHAR, call_time BIGINT, duration BIGINT"
     con.execute(f"CREATE TABLE calls ({cols})")
-    con.execute(f"CREATE TABLE calls_staging ({cols}, batch_id BIGINT)")
-    con.execute("CREATE TABLE calls_batches (batch_id BIGINT)")
-    staged = [("s1", "189", "186", "busy", 1000, 0, 5), ("s2", "188", "185", "success", 2000, 7, 5)]
-    for attempt in range(2):
-        # A retried batch stages its rows again and commits again.
-        con.executemany("INSERT INTO calls_staging VALUES (?, ?, ?, ?, ?, ?, ?)", staged)
-        for stmt in commit_statements("calls", "calls_staging", "calls_batches", 5):
+    con.execute(f"CREATE TABLE calls_staging ({cols}, stream_id VARCHAR, batch_id BIGINT)")
+    con.execute("CREATE TABLE calls_batches (stream_id VARCHAR, batch_id BIGINT)")
+    rows = [("s1", "189", "186", "busy", 1000, 0), ("s2", "188", "185", "success", 2000, 7)]
+    for stream, row in (("it's a", rows[0]), ("it's a", rows[0]), ("b", rows[1])):
+        # A retried batch stages its rows again and commits again; another stream has a batch of the same number.
+        con.execute("INSERT INTO calls_staging VALUES (?, ?, ?, ?, ?, ?, ?, ?)", [*row, stream, 5])
+        for stmt in commit_statements("calls", "calls_staging", "calls_batches", stream, 5):
             con.execute(stmt)
-    assert sorted(con.execute("SELECT * FROM calls").fetchall()) == sorted(r[:6] for r in staged)
-    assert con.execute("SELECT count(*) FROM calls_batches").fetchone()[0] == 1
+    assert sorted(con.execute("SELECT * FROM calls").fetchall()) == sorted(rows)
+    assert con.execute("SELECT count(*) FROM calls_batches").fetchone()[0] == 2
     assert con.execute("SELECT count(*) FROM calls_staging").fetchone()[0] == 0

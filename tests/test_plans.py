@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from callscope.jobs import JOBS
 from callscope.operators.ordered import ROWS_PER_BUCKET_CONF
@@ -86,3 +87,19 @@ def test_table_function_is_inlined(spark):
     lines = plan_lines(JOBS["udtf_word_count"](spark, data_folder("sf0.001")))
     assert any("Generate explode" in l for l in lines)
     assert not [l for l in lines if "Join" in l]
+
+
+def test_rows_of_a_hot_key_are_joined_in_several_tasks(spark):
+    from callscope.operators.enrich import join_by_key
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("k"))
+        values = spark.range(100).select(F.col("id").alias("v_key"), (F.col("id") * 2).alias("v"))
+        joined = join_by_key(rows, values, "k", "v_key", "left")
+        tasks = joined.where("k = 7").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) >= 4 and sum(r["count"] for r in tasks) == 10_001
+        assert joined.where("k = 7 and v = 14").count() == 10_001 and joined.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -136,7 +136,7 @@ def test_resumable_word_count(spark):
 
 
 def test_alert_stream_with_clock_column(spark):
-    t0 = dt.datetime(2026, 3, 2)
+    t0 = dt.datetime(2026, 3, 2, microsecond=24)
     events = [("fail", 0), ("fail", 3), ("fail", 8), ("fail", 20), ("busy", 25), ("busy", 100)]
     rows = [(i + 1, "s", "X", "B", typ, 0, 0, t0 + dt.timedelta(seconds=sec))
             for i, (typ, sec) in enumerate(events)]
@@ -149,6 +149,7 @@ def test_alert_stream_with_clock_column(spark):
                   "alerts_stream")
     secs = sorted(int((r["alert_ts"] - t0).total_seconds()) for r in got.collect())
     assert secs == [8, 16]
+    assert sorted(r["alert_ts"] for r in got.collect()) == [t0 + dt.timedelta(seconds=8), t0 + dt.timedelta(seconds=16)]
     assert sorted(r["alert_ts"] for r in batch_alerts.failure_alerts(df).collect())[:2] == \
         [t0 + dt.timedelta(seconds=8), t0 + dt.timedelta(seconds=16)]
 
