@@ -26,7 +26,7 @@ PIECE_CHARS = 1 << 16
 #: A token this close to a join may come from a cut special token or contraction, so it proves nothing.
 GUARD = 24
 #: A worker forgets its memo of units when it holds so many.
-MEMO_UNITS = 1_000_000
+MEMO_UNITS = 600_000
 #: Marks that end a run of Latin letters or digits before them, and are no part of a special token.
 MARKS = r".,;:!?%$#&*"
 #: White space and the next word, cut before marks that follow a Latin letter or digit; no pre-token runs on past it.
