@@ -2,9 +2,12 @@
 
     python -m callscope.jobs <job> --input <folder of tables> --output <path> [--format parquet]
     python -m callscope.jobs batch_word_count --text-input <text files> --output <path>
+    python -m callscope.jobs parse_call_lines --input <folder> --output <table> --quarantine <table> [--strict]
 
 Each job reads the tables it needs from the input folder and writes its result.
-Word-count jobs can read plain text files instead (``--text-input``).
+Word-count jobs can read plain text files instead (``--text-input``).  With
+``--quarantine`` an ingest job loads into its output table instead: rows already
+there are skipped, and what it cannot accept goes to the quarantine table.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.operators import words
+from callscope.operators import dedup, words
 from callscope.operators.sketches import frequent_words
 from callscope.plans import calls, lines, text, topics
 from callscope.session import build_session
+from callscope.sources.call_lines import BadLineError, parse_call_lines
+from callscope.sources.tables import read_table
 from callscope.sources.text_files import read_text_lines
+from callscope.sources.topics import topic_calls
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,6 +69,49 @@ TEXT_FILE_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def _load_call_lines(spark: SparkSession, folder: str, table: str, quarantine: str) -> None:
+    calls, bad = parse_call_lines(read_table(spark, folder, "call_lines"))
+    dedup.append_new(spark, calls, table, ["seq"])
+    dedup.append_new(spark, bad, quarantine, ["seq"])
+
+
+def _load_topic_calls(spark: SparkSession, folder: str, table: str, quarantine: str) -> None:
+    calls, bad = topic_calls(read_table(spark, folder, "topic_messages"), topics.STATION_FEED)
+    dedup.append_new(spark, calls, table, ["partition_id", "msg_offset"])
+    dedup.append_new(spark, bad, quarantine, ["partition_id", "msg_offset"])
+
+
+# Ingest jobs as loads that can be run again: (spark, input folder, table, quarantine table).
+LOADS: dict[str, Callable[[SparkSession, str, str, str], object]] = {
+    "parse_call_lines": _load_call_lines,
+    "topic_call_ingest": _load_topic_calls,
+    "call_ingest_dedup": lambda spark, folder, table, bad: dedup.load_calls_by_date(
+        spark, read_table(spark, folder, "call_lines"), table, bad),
+    "login_ingest_dedup": lambda spark, folder, table, bad: dedup.load_logins(
+        spark, read_table(spark, folder, "login_events"), table, bad),
+    "call_archive_merge": lambda spark, folder, table, bad: dedup.merge_into_archive(
+        spark, read_table(spark, folder, "call_records"), table, bad),
+}
+
+# Loads of call lines, which strict mode refuses when a line does not parse.
+STRICT_CHECKS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "parse_call_lines": lambda spark, folder: parse_call_lines(read_table(spark, folder, "call_lines"))[1],
+    "call_ingest_dedup": lambda spark, folder: parse_call_lines(read_table(spark, folder, "call_lines"))[1],
+    "topic_call_ingest": lambda spark, folder: topic_calls(
+        read_table(spark, folder, "topic_messages"), topics.STATION_FEED)[1],
+}
+
+
+def run_load(spark: SparkSession, name: str, input_folder: str, table: str, quarantine: str,
+             strict: bool = False) -> None:
+    """Load new rows into ``table`` and refused ones into ``quarantine``; strict mode loads nothing if any is refused."""
+    if strict:
+        first = STRICT_CHECKS[name](spark, input_folder).first()
+        if first:
+            raise BadLineError(f"line does not parse: {first.asDict()}")
+    LOADS[name](spark, input_folder, table, quarantine)
+
+
 def run_text_job(spark: SparkSession, name: str, text_path: str, output: str,
                  fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Run a word-count job over text files and write its result."""
@@ -85,9 +134,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists",
                         help="what to do when the output exists (Spark save mode)")
+    parser.add_argument("--quarantine", help="table of refused rows; loads into --output (ingest jobs only)")
+    parser.add_argument("--strict", action="store_true", help="with --quarantine: fail on a line that does not parse")
     args = parser.parse_args(argv)
+    if args.quarantine and (args.job not in LOADS or not args.input):
+        parser.error(f"{args.job} with these arguments has no quarantine")
+    if args.strict and not (args.quarantine and args.job in STRICT_CHECKS):
+        parser.error("--strict needs --quarantine and a job that parses call lines")
     spark = build_session(f"callscope-{args.job}")
-    if args.text_input:
+    if args.quarantine:
+        run_load(spark, args.job, args.input, args.output, args.quarantine, args.strict)
+        for path in (args.output, args.quarantine):
+            print(f"{path}: {spark.read.parquet(path).count()} rows")
+    elif args.text_input:
         if args.job not in TEXT_FILE_JOBS:
             parser.error(f"{args.job} does not read text files")
         run_text_job(spark, args.job, args.text_input, args.output, args.format, args.mode)

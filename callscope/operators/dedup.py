@@ -35,6 +35,15 @@ def distinct_calls_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, bad
 
 
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
+               partition_by: list[str] | None = None) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet (null equals null)."""
+    if _exists(spark, path):
+        seen = spark.read.parquet(path).select(*keys)
+        rows = rows.join(seen, [rows[k].eqNullSafe(seen[k]) for k in keys], "left_anti")
+    rows.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+
+
 def load_calls_by_date(spark: SparkSession, lines: DataFrame, table_path: str,
                        quarantine_path: str) -> DataFrame:
     """Load new distinct calls into a table partitioned by ``call_date``; safe to re-run.
@@ -45,15 +54,8 @@ def load_calls_by_date(spark: SparkSession, lines: DataFrame, table_path: str,
     whose files become visible only when the job commits.
     """
     calls, bad = distinct_calls_from_lines(lines)
-    if _exists(spark, table_path):
-        loaded = spark.read.parquet(table_path).select(*CALL_FIELDS)
-        calls = calls.join(loaded, on=[calls[c].eqNullSafe(loaded[c]) for c in CALL_FIELDS],
-                           how="left_anti")
-    calls.write.mode("append").partitionBy("call_date").parquet(table_path)
-    if _exists(spark, quarantine_path):
-        seen = spark.read.parquet(quarantine_path).select("seq")
-        bad = bad.join(seen, on="seq", how="left_anti")
-    bad.write.mode("append").parquet(quarantine_path)
+    append_new(spark, calls, table_path, CALL_FIELDS, partition_by=["call_date"])
+    append_new(spark, bad, quarantine_path, ["seq"])
     return spark.read.parquet(table_path)
 
 
@@ -88,7 +90,8 @@ def merge_into_archive(spark: SparkSession, batch: DataFrame, archive_root: str,
 
     The archive is a Parquet table partitioned by version (``v=<n>`` folders);
     readers take the largest ``v`` (see ``read_archive``).  Older versions stay
-    for the caller's retention policy.  Returns the new version number.
+    for the caller's retention policy.  Merging a batch again changes neither
+    archive nor quarantine.  Returns the new version number.
     """
     latest = _latest_version(spark, archive_root)
     current = None
@@ -97,7 +100,7 @@ def merge_into_archive(spark: SparkSession, batch: DataFrame, archive_root: str,
     merged, quarantine = merge_calls(current, batch)
     nxt = 0 if latest is None else latest + 1
     merged.write.mode("errorifexists").parquet(os.path.join(archive_root, f"v={nxt}"))
-    quarantine.write.mode("append").parquet(quarantine_path)
+    append_new(spark, quarantine, quarantine_path, ["seq"])
     return nxt
 
 
@@ -126,12 +129,8 @@ def load_logins(spark: SparkSession, logins: DataFrame, table_path: str,
                 quarantine_path: str) -> None:
     """Append logins not yet loaded (by id); a re-run adds no rows."""
     good, bad = dedup_logins(logins)
-    if _exists(spark, table_path):
-        good = good.join(spark.read.parquet(table_path).select("id"), "id", "left_anti")
-    good.write.mode("append").parquet(table_path)
-    if _exists(spark, quarantine_path):
-        bad = bad.join(spark.read.parquet(quarantine_path).select("id"), "id", "left_anti")
-    bad.write.mode("append").parquet(quarantine_path)
+    append_new(spark, good, table_path, ["id"])
+    append_new(spark, bad, quarantine_path, ["id"])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
