@@ -2,18 +2,24 @@
 
 The store is reached through a small client with ``hset``, ``hmget`` and
 ``pipeline`` methods, the subset of the Redis client used here.  Writes run
-in ``foreachPartition``: one client and one pipelined round trip per
-partition, never per row and never through the Spark driver.
+in ``foreachPartition``: one client per partition, closed at its end, and one
+pipelined round trip per ``BATCH_ROWS`` rows, never through the Spark driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
+from itertools import islice
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Row
 
 
+#: Rows held in a task and sent to the store together.
+BATCH_ROWS = 10_000
+
+
 class HashClient(Protocol):
     def hset(self, name: str, key: str, value: str) -> Any: ...
 
@@ -21,6 +27,8 @@ class HashClient(Protocol):
 
     def pipeline(self) -> Any: ...
 
+    def close(self) -> None: ...
+
 
 ClientFactory = Callable[[], HashClient]
 
@@ -34,6 +42,12 @@ def redis_factory(host: str = "localhost", port: int = 6379, db: int = 0,
     return make
 
 
+def _batches(rows: Iterable[Row]) -> Iterator[list[Row]]:
+    rows = iter(rows)
+    while batch := list(islice(rows, BATCH_ROWS)):
+        yield batch
+
+
 def upsert_hash(df: DataFrame, hash_name: str, field_col: str, value_col: str,
                 factory: ClientFactory) -> None:
     """Overwrite ``field -> value`` in one hash for every row (last value per field wins).
@@ -43,11 +57,12 @@ def upsert_hash(df: DataFrame, hash_name: str, field_col: str, value_col: str,
     batch rewrites the same values.
     """
     def write(rows: Iterable[Row]) -> None:
-        client = factory()
-        pipe = client.pipeline()
-        for r in rows:
-            pipe.hset(hash_name, r[field_col], str(r[value_col]))
-        pipe.execute()
+        with closing(factory()) as client:
+            for batch in _batches(rows):
+                pipe = client.pipeline()
+                for r in batch:
+                    pipe.hset(hash_name, r[field_col], str(r[value_col]))
+                pipe.execute()
 
     df.select(field_col, value_col).foreachPartition(write)
 
@@ -68,17 +83,15 @@ def upsert_latest(df: DataFrame, hash_name: str, key_col: str, value_col: str,
                            [key_col], "__o").repartition(key_col)
 
     def write(rows: Iterable[Row]) -> None:
-        batch = list(rows)
-        if not batch:
-            return
-        client = factory()
-        current = client.hmget(order_hash, [r[key_col] for r in batch])
-        pipe = client.pipeline()
-        for r, cur in zip(batch, current):
-            if cur is None or r["__o"] > cur:
-                pipe.hset(hash_name, r[key_col], r[value_col])
-                pipe.hset(order_hash, r[key_col], r["__o"])
-        pipe.execute()
+        with closing(factory()) as client:
+            for batch in _batches(rows):
+                current = client.hmget(order_hash, [r[key_col] for r in batch])
+                pipe = client.pipeline()
+                for r, cur in zip(batch, current):
+                    if cur is None or r["__o"] > cur:
+                        pipe.hset(hash_name, r[key_col], r[value_col])
+                        pipe.hset(order_hash, r[key_col], r["__o"])
+                pipe.execute()
 
     latest.foreachPartition(write)
 

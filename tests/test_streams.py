@@ -18,7 +18,7 @@ from callscope.operators.ordered import running_count, running_sum
 from callscope.operators.sequences import gap_from_first, gap_from_previous
 from callscope.operators.words import changelog_rows, word_counts
 from callscope.sinks.files import call_lines_by_bucket, start_rolling_files
-from callscope.sinks.kv import upsert_hash, upsert_latest
+from callscope.sinks.kv import BATCH_ROWS, _batches, upsert_hash, upsert_latest
 from callscope.sources.tables import read_table
 from callscope.streaming import keyed, wordcount
 from callscope.streaming.alerts import failure_alerts_stream, use_rocksdb_state
@@ -192,6 +192,9 @@ class FileHash:
     def pipeline(self):
         return _Pipe(self)
 
+    def close(self):
+        open(self.path + ".closed", "w").close()
+
 
 class _Pipe:
     def __init__(self, client):
@@ -214,6 +217,7 @@ def test_hash_upserts(spark):
     counts = spark.createDataFrame([("a", 3), ("b", 1)], "word string, n bigint").coalesce(1)
     upsert_hash(counts, "t_wc", "word", "n", lambda: FileHash(path))
     assert FileHash(path)._load()["t_wc"] == {"a": "3", "b": "1"}
+    assert os.path.exists(path + ".closed")
     ts = dt.datetime(2026, 3, 2)
     pairs = spark.createDataFrame(
         [("k", "new", ts + dt.timedelta(seconds=5), 0, 7), ("k", "old", ts, 1, 9)],
@@ -226,6 +230,12 @@ def test_hash_upserts(spark):
     assert FileHash(path)._load()["latest"] == {"k": "new"}
 
 
+def test_store_batches_are_bounded():
+    rows = range(2 * BATCH_ROWS + 1)
+    batches = list(_batches(rows))
+    assert [len(b) for b in batches] == [BATCH_ROWS, BATCH_ROWS, 1] and sum(batches, []) == list(rows)
+
+
 def test_rolling_files_sink(spark, staged_calls):
     base = tempfile.mkdtemp(prefix="roll-")
     s = stream_of(spark, staged_calls, schemas.CALL_RECORDS, files_per_trigger=2)
