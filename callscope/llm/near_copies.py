@@ -10,6 +10,7 @@ link is confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -171,14 +172,21 @@ def confirm_links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``id, component`` for every document in ``links`` (``a, b``): the smallest id reachable.
+    """``id, component`` for every linked document but the smallest of each component: the smallest id reachable.
 
-    Alternates two steps until nothing changes: each node links its larger
-    neighbours to its smallest one, then its smaller neighbours and itself.
+    Alternates two steps until each document has one link, to one that has none
+    itself: each node links its larger neighbours to its smallest one, then its
+    smaller neighbours and itself.
     """
     edges = staged(links.where("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to"))
                    .distinct(), "links")
     while True:
+        ends = (edges.select("id", F.lit(1).alias("up"), F.lit(0).alias("down"))
+                .unionByName(edges.select(F.col("to").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+        open_ends = (ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                     .where("up > 0 and up + down > 1"))
+        if open_ends.isEmpty():
+            return edges.withColumnRenamed("to", "component")
         both = edges.unionByName(edges.select(F.col("to").alias("id"), F.col("id").alias("to")))
         least = both.groupBy("id").agg(F.min("to").alias("least")).withColumn("least", F.least("id", "least"))
         large = (both.join(least, "id").where("to > id")
@@ -186,10 +194,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("id").agg(F.min("to").alias("least"))
         small = (large.join(least, "id").where("to != least").select(F.col("to").alias("id"), F.col("least").alias("to"))
                  .unionByName(least.withColumnRenamed("least", "to")).distinct())
-        after = staged(small, "links")
-        if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
-            return edges.withColumnRenamed("to", "component")
-        edges = after
+        edges = staged(small, "links")
+
+
+def merge_components(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after further ``links`` (``a``, ``b``); only links between known components take more steps."""
+    if components is None:
+        return connected_components(links)
+    for end in ("a", "b"):
+        known = components.select(F.col("id").alias(end), "component")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected_components(links)
+    if joined.isEmpty():
+        return components
+    moved = joined.select(F.col("id").alias("component"), F.col("component").alias("now"))
+    return staged(components.join(moved, "component", "left").select("id", F.coalesce("now", "component").alias("component"))
+                  .unionByName(joined), "components")
 
 
 def _branch(rows: DataFrame, depth: int) -> DataFrame:
@@ -241,20 +261,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     nodes = staged(signatures.select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(ROOTS - 1)), lambda i: F.substring(F.col("signature"), i * 20 + 1, F.lit(4)))))
         .select("id", F.xxhash64("pos", "col").alias("node")), "nodes")
-    components = None
-
-    def add(found: DataFrame) -> None:
-        nonlocal components
-        found = staged(found, "found-links")
-        if found.isEmpty():
-            return
-        if components is not None:
-            found = found.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b")))
-        components = connected_components(found)
+    components, fresh = None, []
 
     def labelled(rows: DataFrame) -> DataFrame:
-        if components is None:
-            return rows.withColumn("component", F.col("id"))
+        """Add each row's component by all links found so far."""
+        nonlocal components
+        if fresh:
+            components = merge_components(components, reduce(DataFrame.unionByName, fresh))
+            fresh.clear()
         return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
     for depth in range(DEPTH + 1):
@@ -264,7 +278,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                  .distinct().join(signatures.withColumnRenamed("id", "a"), "a")
                  .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("other_signature")), "b"))
         likely = staged(first.mapInArrow(lambda batches: _agreeing(batches, least), "a long, b long"), "pairs")
-        add(confirm_links(texts, likely, size, percent))
+        fresh.append(confirm_links(texts, likely, size, percent))
 
         # What is left are nodes of several components.
         parts = staged(labelled(nodes.join(pivots.select("node", "n"), "node")), "node-members")
@@ -273,7 +287,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                  .where("parts > 1").select("node", "home"))
         rows = staged(parts.join(mixed, "node").join(signatures, "id"), "open-members")
         here = rows if depth == DEPTH else rows.where(F.col("n") <= LEAF)
-        add(_compare_blocks(texts, here, size, percent))
+        fresh.append(_compare_blocks(texts, here, size, percent))
         nodes = staged(_branch(rows.where(F.col("n") > LEAF), depth), "nodes")
         if depth == DEPTH or nodes.isEmpty():
             break
