@@ -84,13 +84,13 @@ class QualityModel:
 
         @F.arrow_udf(DoubleType())
         def quality_score(column: pa.Array) -> pa.Array:
-            return pa.array(model.score_rows(_matrix(column)))
+            return pa.array(model.score_rows(_matrix(column, len(model.center))))
 
         return quality_score(statistics)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(STATISTICS))
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
@@ -100,6 +100,41 @@ def statistics_of(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(STATISTICS), rows.ravel())
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), r"[\s\p{Punct}]+")
+
+
+def marked_words(docs: DataFrame, labels: DataFrame, least: int = 8, part: float = 0.05, share: float = 0.99,
+                 most: int = 1_000) -> list[str]:
+    """Words that mark the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) calls toxic.
+
+    Such a word has many different successors in toxic texts, so that copies of
+    one text do not make its words marks: at least ``least``, and ``part`` of
+    the number of toxic texts.  They are at least ``share`` of these successors
+    and the other labelled texts with the word together.  The ``most`` frequent
+    ones are the vocabulary.  Null texts have no words; without toxic texts
+    there are no marks.
+    """
+    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.join(known, "doc_id").select("toxic", _words(F.col("text")).alias("words"))
+    follows = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
+    marks = (texts.where("toxic = 1 and size(words) > 0").select(F.inline(follows).alias("word", "next")).distinct()
+             .where("word != ''").groupBy("word").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= max(least, part * known.where("toxic = 1").count())))
+    others = (texts.where("toxic = 0").select(F.explode(F.array_distinct("words")).alias("word"))
+              .groupBy("word").agg(F.count("*").alias("others")))
+    found = (marks.join(others, "word", "left").where(F.col("n") >= share * (F.col("n") + F.coalesce("others", F.lit(0))))
+             .orderBy(F.desc("n"), "word").limit(most))
+    return [row["word"] for row in found.collect()]
+
+
+def with_marks(text: Column, marks: list[str]) -> Column:
+    """The statistics of a text column and, as one more, whether the text holds one of ``marks``."""
+    listed = F.array(*map(F.lit, marks)).cast("array<string>")
+    held = F.coalesce(F.arrays_overlap(_words(text), listed), F.lit(False))
+    return F.concat(statistics_of(text), F.array(held.cast("double")))
+
+
 def isotonic(levels: np.ndarray, hits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pool neighbours (in rising order of level) until hits / sizes never falls; returns centres and rates."""
     pools: list[list[float]] = []
@@ -113,9 +148,12 @@ def isotonic(levels: np.ndarray, hits: np.ndarray, sizes: np.ndarray) -> tuple[n
 
 
 def fit_quality(rows: DataFrame, labels: DataFrame, features: int = 256, penalty: float = 1e-3,
-                most_rows: int = 1_000_000, tasks: int = 32, seed: int = 7) -> QualityModel:
+                prior: float = 0.3, most_rows: int = 1_000_000, tasks: int = 32, seed: int = 7,
+                width: int = len(STATISTICS)) -> QualityModel:
     """Fit on ``rows`` (``doc_id``, ``statistics``) that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
+    ``width`` is the length of each row's statistics.  The ridge penalty is
+    ``prior``, which steadies a fit on few rows, and a share of their number.
     A quarter of the labelled rows, chosen by a hash of doc_id, is kept for the
     isotonic calibration.  At most about ``most_rows`` labelled rows are used,
     a uniform sample where there are more.  Only sums of fixed size reach the
@@ -130,7 +168,7 @@ def fit_quality(rows: DataFrame, labels: DataFrame, features: int = 256, penalty
         known = known.where(F.abs(F.xxhash64("doc_id", F.lit("sample")) % 1_000_000) < 1_000_000 * most_rows // total)
     marked = staged(rows.join(known, "doc_id").select(
         "statistics", "label", (F.xxhash64("doc_id", F.lit("calibrate")) % 4 == 0).alias("calibrate")), "quality-rows")
-    n = len(STATISTICS)
+    n = width
     means = marked.agg(F.avg("label"), *(F.avg(F.get("statistics", F.lit(i))) for i in range(n)),
                        *(F.stddev_pop(F.get("statistics", F.lit(i))) for i in range(n))).first()
     if means[0] is None or means[0] in (0.0, 1.0):
@@ -142,7 +180,7 @@ def fit_quality(rows: DataFrame, labels: DataFrame, features: int = 256, penalty
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((features + 1, features + 2))
         for batch in batches:
-            statistics, label = _matrix(batch["statistics"]), batch["label"].to_numpy()
+            statistics, label = _matrix(batch["statistics"], n), batch["label"].to_numpy()
             for i in range(0, len(label), 2048):
                 waves = model.waves(statistics[i:i + 2048])
                 total += waves.T @ np.column_stack((waves, label[i:i + 2048]))
@@ -150,13 +188,13 @@ def fit_quality(rows: DataFrame, labels: DataFrame, features: int = 256, penalty
 
     fitted = marked.where("not calibrate").repartition(tasks).mapInArrow(sums, "sums binary")
     gram = sum(np.frombuffer(r["sums"]).reshape(features + 1, features + 2) for r in fitted.toLocalIterator())
-    model.weights = np.linalg.solve(gram[:, :-1] + penalty * max(1.0, gram[-1, -2]) * np.eye(features + 1) / 100,
-                                    gram[:, -1])
+    ridge = prior + penalty * gram[-1, -2] / 100
+    model.weights = np.linalg.solve(gram[:, :-1] + ridge * np.eye(features + 1), gram[:, -1])
 
     def ridge_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({
-                "level": pa.array(model.ridge(_matrix(batch["statistics"]))), "label": batch["label"]})
+                "level": pa.array(model.ridge(_matrix(batch["statistics"], n))), "label": batch["label"]})
 
     step = 1 / 256
     bins = (marked.where("calibrate").mapInArrow(ridge_of, "level double, label double")

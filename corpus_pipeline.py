@@ -22,10 +22,15 @@ PASSAGE_BYTES = 200
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    rows = docs.select("doc_id", quality.statistics_of(F.col("text")).alias("statistics"))
-    model = quality.fit_quality(rows, read_table(spark, folder, "labels"))
-    return docs.where(model.score(quality.statistics_of(F.col("text"))) >= LEAST_QUALITY)
+    """Drop documents that the quality classifier rejects; it learns to reject poor and toxic texts."""
+    labels = read_table(spark, folder, "labels")
+    statistics = quality.with_marks(F.col("text"), quality.marked_words(docs, labels))
+    wanted = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")).alias("quality"))
+    # The model takes the greatest label of a repeated doc_id; here a single rejection decides.
+    wanted = wanted.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    model = quality.fit_quality(docs.select("doc_id", statistics.alias("statistics")), wanted,
+                                width=len(quality.STATISTICS) + 1)
+    return docs.where(model.score(statistics) >= LEAST_QUALITY)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

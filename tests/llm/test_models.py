@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from callscope.llm import chat, quality, url_filter, vectors
 
@@ -76,3 +77,18 @@ def test_vector_search_recall_ties_and_odd_vectors(spark, monkeypatch):
         scores[q] = -np.inf
         hits += len(set(near) & set(np.lexsort((np.arange(600), -scores))[:20].tolist()))
     assert len(got) == 600 and hits >= 0.9 * 600
+
+
+def test_marks_of_toxic_texts(spark):
+    # Made-up texts: "vile" stands among many words in toxic texts only, "copied" in copies of one toxic text.
+    rows = [(i, f"w{i} vile, w{i + 1} common v{i}", 1) for i in range(20)]
+    rows += [(100 + i, "copied text once more", 1) for i in range(20)]
+    rows += [(200 + i, f"w{i} common v{i} fine", 0) for i in range(20)] + [(300, None, 1), (301, "", 0), (None, "vile", 0)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    assert quality.marked_words(docs, labels) == ["vile"]
+    assert quality.marked_words(docs, labels.where("toxic = 0")) == []
+    texts = spark.createDataFrame([("So VILE!",), ("so fine",), ("",), (None,)], "text string")
+    for marks, held in ((["vile"], [1, 0, 0, 0]), ([], [0] * 4)):
+        statistics = texts.select(quality.with_marks(F.col("text"), marks).alias("s")).collect()
+        assert [r.s[-1] for r in statistics] == held and {len(r.s) for r in statistics} == {len(quality.STATISTICS) + 1}
