@@ -1,7 +1,14 @@
-"""Find benchmark passages in a corpus, copied or edited: rare n-gram seeds, then Smith-Waterman alignment."""
+"""Find benchmark passages in a corpus, copied or edited: rare word pairs as seeds, then Smith-Waterman alignment.
+
+Every mismatch or gap of an alignment costs 1 and parts at most one pair of
+neighbouring words.  A passage that scores enough so keeps a known number of an
+item's pairs, and cannot lack all of a set that is larger than what it may lose.
+The rarest pairs make up that set.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,9 +19,9 @@ from pyspark.sql import functions as F
 from callscope.llm import hashing
 
 #: Words of a seed.
-GRAM = 3
-#: Of so many neighbouring n-grams of an item, the rarest in the corpus becomes a seed.
-STRETCH = 4
+GRAM = 2
+#: Items of fewer words match only a document of just these words.
+LEAST_WORDS = 3
 #: Benchmark text sent to every task at once, in characters; a larger benchmark is searched for in several blocks.
 BLOCK_CHARS = 8_000_000
 
@@ -30,13 +37,16 @@ class Items:
         self.known = np.unique(self.grams)
         self.seeds = self.owners = self.places = None
 
-    def choose_seeds(self, counts: np.ndarray) -> None:
-        """Pick the rarest n-gram of every stretch; ``counts`` has the corpus count of each of ``known``."""
-        rarity = counts[np.searchsorted(self.known, self.grams)]
-        picked = [a + int(np.argmin(rarity[a:min(a + STRETCH, last)]))
-                  for first, last in zip(self.gram_bounds, self.gram_bounds[1:])
-                  for a in range(first, last, STRETCH)]
-        picked = np.array(picked, dtype=np.int64)
+    def choose_seeds(self, counts: np.ndarray, least: float) -> None:
+        """Pick the rarest pairs of every item, so many that each passage scoring ``least`` holds one of them.
+
+        ``counts`` has the corpus count of each of ``known``.
+        """
+        rarity, picked = counts[np.searchsorted(self.known, self.grams)], [np.zeros(0, dtype=np.int64)]
+        for first, last, size in zip(self.gram_bounds, self.gram_bounds[1:], np.diff(self.bounds)):
+            shared = max(1, math.ceil(least * size) - 1)
+            picked.append(first + np.argsort(rarity[first:last], kind="stable")[:max(0, last - first - shared + 1)])
+        picked = np.concatenate(picked)
         picked = picked[np.argsort(self.grams[picked], kind="stable")]
         self.seeds = self.grams[picked]
         self.owners = np.searchsorted(self.gram_bounds, picked, side="right") - 1
@@ -74,6 +84,8 @@ def _leaks_in(words: np.ndarray, grams: np.ndarray, items: Items, least: float)
     last = (-1, -1)
     for owner, start in sorted(set(zip(owners.tolist(), starts.tolist()))):
         item = items.of(owner)
+        if len(item) < LEAST_WORDS and len(words) != len(item):
+            continue
         if owner == last[0] and start < last[1]:  # lies in the passage searched just now
             continue
         slack = len(item) // 2 + 2
@@ -154,5 +166,5 @@ def _find_block(docs: DataFrame, block: DataFrame, least: float) -> DataFrame:
     if len(counts):
         for row in docs.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
             counts[row.gram] = row.n
-    items.choose_seeds(counts)
+    items.choose_seeds(counts, least)
     return docs.mapInArrow(search, "doc_id long, item_id long, score double, first_word long, last_word long")

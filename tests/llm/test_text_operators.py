@@ -165,6 +165,26 @@ def test_leaks_are_found_copied_and_edited_and_nothing_else(spark):
     assert (exact.score, exact.first_word, exact.last_word) == (1.0, 50, 79)
 
 
+def test_edited_leaks_are_found_without_an_exact_copy(spark):
+    # Made-up words; "changed" stands for an edit.
+    item = [f"word{i}" for i in range(30)]
+    edited = ["changed" if i % 6 == 5 else w for i, w in enumerate(item)]
+    rng = random.Random(9)
+    items, rows = {0: item}, [(0, " ".join(["before", *edited, "after"]))]
+    for i in range(1, 200):
+        items[i] = [f"w{i}x{rng.randrange(60)}" for _ in range(rng.randint(3, 40))]
+        text = list(items[i])
+        for _ in range(rng.randint(0, 2 + len(text) // 4)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randint(0, 1)] = ["changed"] * rng.randint(0, 1)
+            text = text or ["changed"]
+        rows.append((i, " ".join(["before"] * rng.randint(0, 50) + text + ["after"] * rng.randint(0, 50))))
+    scores = {i: leaks.align(np.array(text.split()), np.array(items[i]))[0] / len(items[i]) for i, text in rows}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in leaks.find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()}
+    assert scores[0] >= 0.6 and got == {(i, i): s for i, s in scores.items() if s >= 0.6}
+
+
 def test_shards_keep_all_rows_and_the_limit(spark, tmp_path):
     rows = [(i, "x" * (i % 900)) for i in range(2_000)] + [(5, "y" * 500)] * 300 + [(None, None)]
     path, limit = str(tmp_path / "shards"), 50_000
