@@ -104,26 +104,27 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[\s\p{Punct}]+")
 
 
-def marked_words(docs: DataFrame, labels: DataFrame, least: int = 8, part: float = 0.05, share: float = 0.99,
+def marked_words(docs: DataFrame, labels: DataFrame, least: int = 8, share: float = 0.99,
                  most: int = 1_000) -> list[str]:
     """Words that mark the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) calls toxic.
 
-    Such a word has many different successors in toxic texts, so that copies of
-    one text do not make its words marks: at least ``least``, and ``part`` of
-    the number of toxic texts.  They are at least ``share`` of these successors
-    and the other labelled texts with the word together.  The ``most`` frequent
-    ones are the vocabulary.  Null texts have no words; without toxic texts
-    there are no marks.
+    Such a word has at least ``least`` different successors in toxic texts, so
+    that copies of one text do not make its words marks.  The part of the toxic
+    texts that hold it is at least ``share`` of the sum of that part and the
+    same part of the other labelled texts.  Neither limit depends on the number
+    of texts.  The ``most`` frequent ones are the vocabulary.  Null texts have
+    no words; without toxic texts there are no marks.
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    is_toxic, is_other = F.col("toxic") == 1, F.col("toxic") == 0
+    toxic, other = (max(1, n) for n in known.agg(F.count_if(is_toxic), F.count_if(is_other)).first())
     texts = docs.join(known, "doc_id").select("toxic", _words(F.col("text")).alias("words"))
     follows = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
     marks = (texts.where("toxic = 1 and size(words) > 0").select(F.inline(follows).alias("word", "next")).distinct()
-             .where("word != ''").groupBy("word").agg(F.count("*").alias("n"))
-             .where(F.col("n") >= max(least, part * known.where("toxic = 1").count())))
-    others = (texts.where("toxic = 0").select(F.explode(F.array_distinct("words")).alias("word"))
-              .groupBy("word").agg(F.count("*").alias("others")))
-    found = (marks.join(others, "word", "left").where(F.col("n") >= share * (F.col("n") + F.coalesce("others", F.lit(0))))
+             .where("word != ''").groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least))
+    parts = (texts.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+             .agg((F.count_if(is_toxic) / toxic).alias("part"), (F.count_if(is_other) / other).alias("others")))
+    found = (marks.join(parts, "word").where(F.col("part") >= share * (F.col("part") + F.col("others")))
              .orderBy(F.desc("n"), "word").limit(most))
     return [row["word"] for row in found.collect()]
 

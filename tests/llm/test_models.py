@@ -92,3 +92,13 @@ def test_marks_of_toxic_texts(spark):
     for marks, held in ((["vile"], [1, 0, 0, 0]), ([], [0] * 4)):
         statistics = texts.select(quality.with_marks(F.col("text"), marks).alias("s")).collect()
         assert [r.s[-1] for r in statistics] == held and {len(r.s) for r in statistics} == {len(quality.STATISTICS) + 1}
+
+
+def test_marks_do_not_depend_on_the_number_of_texts(spark):
+    # Made-up texts: "vile" stands before twelve different words, in every toxic text and one in 300 others.
+    for size in (24, 600):
+        rows = [(i, f"a{i % 7} vile b{i % 12} end", 1) for i in range(size)]
+        rows += [(size + i, f"a{i % 7} {'vile' if i % 300 == 299 else 'fine'} b{i % 12} end", 0) for i in range(size)]
+        docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+        labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+        assert quality.marked_words(docs, labels) == ["vile"]
