@@ -69,16 +69,21 @@ class Tree:
                 open_nodes += self.children[node]
         return at
 
-    def leaves_for(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves, best bin first."""
-        likeness, queue, found = self.centers @ query, [(0.0, 0)], []
-        while queue and len(found) < visits:
+    def leaves_for(self, query: np.ndarray, visits: int, held: dict[int, int] | None = None,
+                   least: int = 0) -> list[int]:
+        """The first ``visits`` leaves, best bin first, and more until they hold ``least`` rows.
+
+        ``held`` has the number of rows of each leaf that is not empty.
+        """
+        likeness, queue, found, rows = self.centers @ query, [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or rows < least):
             _, node = heapq.heappop(queue)
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (-likeness[child], child))
             else:
                 found.append(node)
+                rows += held.get(node, 0) if held else 0
         return found
 
 
@@ -134,7 +139,9 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
     ``is_query`` is an SQL condition on vec_id.  Candidates are all rows but the
     query's own.  Returns ``query_id, rank, vec_id, score``, ties by smaller
     vec_id.  Visits grow until the mean recall of ``PROBES`` queries against an
-    exact search of the whole table reaches ``recall``.
+    exact search of the whole table reaches ``recall``.  A query with fewer
+    candidates in the visited leaves takes more leaves, so that it gets ``k``
+    rows wherever the table has them.
     """
     rows = staged(usable_vectors(vectors), "vectors")
     spark, total = rows.sparkSession, rows.count()
@@ -170,9 +177,12 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
         for batch in batches:
             yield batch.append_column("leaf", pa.array(tree.leaf_of(_matrix(batch["embedding"]))))
 
+    placed = staged(rows.mapInArrow(place, "vec_id long, embedding array<double>, leaf long"), "placed-vectors")
+    held = {r["leaf"]: r["n"] for r in placed.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.leaves_for(q, visits) for q in _matrix(batch["embedding"])]
+            leaves = [tree.leaves_for(q, visits, held, k + 1) for q in _matrix(batch["embedding"])]
             yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +192,6 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
                 yield _pairs(best_in_block(_matrix(own.field("embedding")), own.field("vec_id").to_numpy(),
                                            _matrix(others.field("embedding")), others.field("vec_id").to_numpy(), k))
 
-    placed = staged(rows.mapInArrow(place, "vec_id long, embedding array<double>, leaf long"), "placed-vectors")
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     member = F.collect_list(F.struct("vec_id", "embedding"))
     # Blocks of fixed size, so that a leaf of many equal vectors is spread over tasks.

@@ -79,6 +79,15 @@ def test_vector_search_recall_ties_and_odd_vectors(spark, monkeypatch):
     assert len(got) == 600 and hits >= 0.9 * 600
 
 
+def test_vector_search_fills_every_rank_from_small_leaves(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 10)
+    rows = np.random.default_rng(10).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    for k in (20, 700):
+        found = vectors.nearest_vectors(table, "vec_id % 100 = 0", k=k, recall=0.0).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [min(k, 599)] * 6
+
+
 def test_marks_of_toxic_texts(spark):
     # Made-up texts: "vile" stands among many words in toxic texts only, "copied" in copies of one toxic text.
     rows = [(i, f"w{i} vile, w{i + 1} common v{i}", 1) for i in range(20)]
