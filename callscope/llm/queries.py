@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.llm import (leaks, near_copies, quality, repeats, shards, token_files, tokenizing, url_filter,
+from callscope.llm import (leaks, near_copies, personal_data, quality, repeats, shards, token_files, tokenizing, url_filter,
                            vectors)
 from callscope.session import scratch_path
 from callscope.sources.tables import read_table
@@ -69,3 +69,8 @@ def sized_shards(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, f"shards-{uuid.uuid4().hex}")
     shards.write_shards(read_table(spark, folder, "documents"), path, key="doc_id")
     return shards.read_shards(spark, path, "doc_id long, n_chars long")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return personal_data.span_digests(personal_data.find_personal_data(read_table(spark, folder, "documents")))
