@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.operators import dedup, words
+from callscope.operators import dedup, feeds, words
 from callscope.operators.sketches import frequent_words
 from callscope.plans import calls, lines, text, topics
 from callscope.session import build_session
@@ -43,11 +43,11 @@ JOBS: dict[str, Job] = {
                  "calls_jdbc_append", "rolling_call_files", "tumbling_call_counts",
                  "tumbling_success_duration", "sliding_success_duration", "longest_call_bounded",
                  "longest_call_ordered", "arrival_tumbling_count", "arrival_sliding_count",
-                 "station_hourly_summary", "call_archive_merge"]),
+                 "station_hourly_summary", "call_archive_merge", "station_peak_load"]),
         (lines, ["parse_call_lines", "call_table_scan", "ingest_quality_counts",
-                 "call_ingest_dedup", "window_apply_count", "union_call_streams",
+                 "call_ingest_dedup", "call_feed_load", "window_apply_count", "union_call_streams",
                  "phone_directory_dedup", "directory_conflicts", "failed_login_runs", "suspicious_login_users",
-                 "login_ingest_dedup"]),
+                 "login_break_ins", "login_ingest_dedup"]),
         (text, ["batch_word_count", "ranked_word_count", "running_word_count",
                 "comma_file_word_count", "udtf_word_count", "word_count_changelog",
                 "word_count_hash_upsert", "resumable_word_count", "tokenize_lines",
@@ -87,6 +87,8 @@ LOADS: dict[str, Callable[[SparkSession, str, str, str], object]] = {
     "topic_call_ingest": _load_topic_calls,
     "call_ingest_dedup": lambda spark, folder, table, bad: dedup.load_calls_by_date(
         spark, read_table(spark, folder, "call_lines"), table, bad),
+    "call_feed_load": lambda spark, folder, table, bad: feeds.load_call_feed(
+        spark, lines.call_feed(spark, folder), table, bad),
     "login_ingest_dedup": lambda spark, folder, table, bad: dedup.load_logins(
         spark, read_table(spark, folder, "login_events"), table, bad),
     "call_archive_merge": lambda spark, folder, table, bad: dedup.merge_into_archive(
@@ -97,6 +99,7 @@ LOADS: dict[str, Callable[[SparkSession, str, str, str], object]] = {
 STRICT_CHECKS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_call_lines": lambda spark, folder: parse_call_lines(read_table(spark, folder, "call_lines"))[1],
     "call_ingest_dedup": lambda spark, folder: parse_call_lines(read_table(spark, folder, "call_lines"))[1],
+    "call_feed_load": lambda spark, folder: feeds.rejected_records(lines.call_feed(spark, folder)),
     "topic_call_ingest": lambda spark, folder: topic_calls(
         read_table(spark, folder, "topic_messages"), topics.STATION_FEED)[1],
 }

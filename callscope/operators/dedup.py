@@ -10,8 +10,12 @@ from pyspark.errors import AnalysisException
 
 from callscope.functions.timefmt import utc_date_of_millis
 from callscope.schemas import CALL_FIELDS
+from callscope.session import materialize
 from callscope.sources.call_lines import parse_call_lines
 
+# More partitions than this are not listed in a filter.
+MAX_PARTITION_VALUES = 10_000
+
 
 def redelivered_calls(calls: DataFrame) -> DataFrame:
     """Calls seen two or more times (equal in all six fields, null equal to null)."""
@@ -37,13 +41,32 @@ def distinct_calls_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                partition_by: list[str] | None = None) -> None:
-    """Append the rows whose ``keys`` the table at ``path`` does not hold yet (null equals null)."""
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet (null equals null).
+
+    ``partition_by`` columns must follow from the keys: then only partitions
+    that ``rows`` touch are compared and written, in few large files each.
+    """
     if _exists(spark, path):
-        seen = spark.read.parquet(path).select(*keys)
+        seen = spark.read.parquet(path)
+        if partition_by:
+            rows = materialize(rows)
+            seen = _touched_partitions(seen, rows, partition_by[0])
+        seen = seen.select(*keys)
         rows = rows.join(seen, [rows[k].eqNullSafe(seen[k]) for k in keys], "left_anti")
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
 
 
+def _touched_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of ``table`` in partitions that ``rows`` have too, all of it if these are very many."""
+    values = [r[0] for r in rows.select(column).distinct().limit(MAX_PARTITION_VALUES + 1).collect()]
+    if len(values) > MAX_PARTITION_VALUES:
+        return table
+    wanted = F.col(column).isin([v for v in values if v is not None])
+    return table.filter(wanted | F.col(column).isNull() if None in values else wanted)
+
+
 def load_calls_by_date(spark: SparkSession, lines: DataFrame, table_path: str,
                        quarantine_path: str) -> DataFrame:
     """Load new distinct calls into a table partitioned by ``call_date``; safe to re-run.

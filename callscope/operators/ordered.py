@@ -32,54 +32,54 @@ MIN_ROWS_PER_BUCKET = 20_000
 # A table of per-bucket values is broadcast only below this many buckets.
 MAX_BROADCAST_BUCKETS = 200_000
 
-# Quantile ranges taken from one aggregate; larger inputs cut each of them further.
-SEGMENTS = 32
+# Ranges planned by one aggregate; larger inputs cut each of them again.
+QUANTILES = 1_000
 
-_B = "__bucket"
-
-
-@dataclass(frozen=True)
-class Segment:
-    """``n`` buckets of equal width from value ``low`` on."""
+# Up to this many ranges are told apart by comparisons that Spark compiles.
+MAX_COMPARED_BUCKETS = 64
 
-    low: int
-    width: int
-    n: int
+_B = "__bucket"
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Ranges of an integer order column; values outside fall into the first or last bucket."""
+    """Ranges of an integer order column: ``lows`` are the lowest values of all ranges but the first."""
 
     order_col: str
-    segments: tuple[Segment, ...]
+    lows: tuple[int, ...] = ()
 
     @property
     def n(self) -> int:
-        return sum(s.n for s in self.segments)
+        return len(self.lows) + 1
 
     def expr(self) -> Column:
-        """Bucket number, found by a binary search over the segments; 0 for null."""
+        """Bucket number, found by a binary search; 0 for null."""
         value = F.col(self.order_col)
-        firsts = [sum(s.n for s in self.segments[:i]) for i in range(len(self.segments))]
+        if self.n > MAX_COMPARED_BUCKETS:
+            lows = F.from_json(F.lit(str(list(self.lows))), "array<bigint>")  # becomes a constant of the plan
+            steps = F.array(*[F.lit(1 << i) for i in reversed(range(self.n.bit_length()))])
+            found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(lows, at + step - 1) <= value, at + step)
+                                .otherwise(at)).cast("bigint")
+        else:
+            found = self._compare(value, 0, len(self.lows))
+        return F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(found)
+
+    def _compare(self, value: Column, first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first).cast("bigint")
+        mid = (first + last) // 2
+        return (F.when(value < self.lows[mid], self._compare(value, first, mid))
+                .otherwise(self._compare(value, mid + 1, last)))
 
-        def search(lo: int, hi: int) -> Column:
-            if hi - lo > 1:
-                mid = (lo + hi) // 2
-                return F.when(value < self.segments[mid].low, search(lo, mid)).otherwise(search(mid, hi))
-            s = self.segments[lo]
-            if s.n == 1:
-                return F.lit(firsts[lo]).cast("bigint")
-            step = F.expr(f"(`{self.order_col}` - {s.low}L) div {s.width}L")
-            return F.least(F.greatest(step, F.lit(0).cast("bigint")), F.lit(s.n - 1).cast("bigint")) + firsts[lo]
 
-        return F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(search(0, len(self.segments)))
+def bucket_stats(order_col: str) -> list[Column]:
+    """Aggregates ``buckets_from_stats`` needs: evenly spaced quantiles and the count."""
+    return [_quantiles(order_col, QUANTILES).alias("__q"), F.count(order_col).alias("__n")]
 
 
-def bucket_stats(order_col: str) -> list[Column]:
-    """Aggregates ``plan_buckets`` needs: evenly spaced quantiles and the count."""
-    return [F.percentile_approx(order_col, [i / SEGMENTS for i in range(SEGMENTS + 1)], 10_000).alias("__q"),
-            F.count(order_col).alias("__n")]
+def _quantiles(order_col: str, parts: int) -> Column:
+    """Values that cut a column into ``parts`` of equal size, each right to a ten-thousandth of all rows."""
+    return F.percentile_approx(order_col, [i / parts for i in range(1, parts)], 10_000)
 
 
 def _wanted(count: int, rows_per_bucket: int, min_buckets: int) -> int:
@@ -88,18 +88,10 @@ def _wanted(count: int, rows_per_bucket: int, min_buckets: int) -> int:
 
 def buckets_from_stats(order_col: str, quantiles, count: int, rows_per_bucket: int,
                        min_buckets: int = 1) -> Buckets:
-    """Bucket ranges from the results of ``bucket_stats``."""
-    if not count:
-        return Buckets(order_col, (Segment(0, 1, 1),))
-    wanted = _wanted(count, rows_per_bucket, min_buckets)
-    cuts = min(wanted, SEGMENTS)
-    lows = sorted({int(quantiles[i * SEGMENTS // cuts]) for i in range(cuts)})
-    each = math.ceil(wanted / SEGMENTS) if wanted > SEGMENTS else 1
-    segments = []
-    for low, end in zip(lows, [*lows[1:], int(quantiles[-1]) + 1]):
-        width = max(1, math.ceil((end - low) / each))
-        segments.append(Segment(low, width, max(1, math.ceil((end - low) / width)) if each > 1 else 1))
-    return Buckets(order_col, tuple(segments))
+    """Bucket ranges from the results of ``bucket_stats``, ``QUANTILES`` at most."""
+    wanted = min(_wanted(count, rows_per_bucket, min_buckets), QUANTILES)
+    lows = {int(quantiles[i * QUANTILES // wanted - 1]) for i in range(1, wanted)}
+    return Buckets(order_col, tuple(sorted(lows)))
 
 
 def rows_per_bucket_setting(df: DataFrame) -> int:
@@ -110,11 +102,11 @@ def plan_buckets(df: DataFrame, order_col: str,
                  rows_per_bucket: int | None = None, min_buckets: int = 1) -> Buckets:
     """Choose bucket ranges over ``order_col`` with one small aggregate job.
 
-    Up to ``SEGMENTS`` buckets are quantile ranges.  Beyond that each range is cut
-    into equal widths, and the first and last one, where a few outlying values
-    (a time of 0, a far-future row) could squeeze the others into one bucket,
-    are planned again on their own rows.  ``rows_per_bucket`` defaults to the
-    session setting ``callscope.ordered.rowsPerBucket`` or, when unset,
+    All ranges end at quantiles, so none grows above twice its target however
+    unevenly the values are spread, unless one value alone does.  An input of
+    more than ``QUANTILES`` buckets takes a second job, which cuts each range by
+    its own quantiles.  ``rows_per_bucket`` defaults to the session setting
+    ``callscope.ordered.rowsPerBucket`` or, when unset,
     ``DEFAULT_ROWS_PER_BUCKET``.  ``min_buckets`` asks for at least that many
     buckets (for parallelism) as long as each keeps ``MIN_ROWS_PER_BUCKET`` rows.
     """
@@ -123,12 +115,12 @@ def plan_buckets(df: DataFrame, order_col: str,
     row = df.agg(*bucket_stats(order_col)).first()
     count = int(row["__n"])
     buckets = buckets_from_stats(order_col, row["__q"], count, rows_per_bucket, min_buckets)
-    if _wanted(count, rows_per_bucket, min_buckets) <= SEGMENTS or len(buckets.segments) < 3:
+    parts = math.ceil(_wanted(count, rows_per_bucket, min_buckets) / QUANTILES)
+    if parts == 1:
         return buckets
-    first, last = buckets.segments[1].low, buckets.segments[-1].low
-    lower = plan_buckets(df.filter(F.col(order_col) < first), order_col, rows_per_bucket)
-    upper = plan_buckets(df.filter(F.col(order_col) >= last), order_col, rows_per_bucket)
-    return Buckets(order_col, lower.segments + buckets.segments[1:-1] + upper.segments)
+    inner = (df.filter(F.col(order_col).isNotNull()).groupBy(buckets.expr().alias(_B))
+             .agg(_quantiles(order_col, parts).alias("__q")).collect())
+    return Buckets(order_col, tuple(sorted({*buckets.lows, *(int(low) for r in inner for low in r["__q"])})))
 
 
 def _bucketed(df: DataFrame, buckets: Buckets) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.enrich import join_by_key
-from callscope.operators.ordered import next_rows, previous_value
+from callscope.operators.ordered import next_rows, plan_buckets, previous_value, running_sum
 
 
 def gap_from_first(calls: DataFrame, key: str = "call_out", time_col: str = "call_time",
@@ -102,6 +102,49 @@ def suspicious_login_users(logins: DataFrame, **kwargs) -> DataFrame:
                  F.min("first_time").alias("first_match_time")))
 
 
+def closed_runs(events: DataFrame, key: str, order_cols: list[str], repeated: Column, closing: Column,
+                least: int, within: int, rows_per_bucket: int | None = None) -> DataFrame:
+    """Find runs of at least ``least`` consecutive ``repeated`` events of a key that a ``closing`` event ends.
+
+    Events of a key follow ``order_cols``: an integer time, then an id.  The
+    last ``least`` events of the run must begin less than ``within`` before the
+    closing one.  Any other event in between ends the run without a match.
+    Returns ``key, closed_by, closed_at, n_events, first_at``.  A run may have
+    any length: its events are numbered by what came before them and added up,
+    never gathered.
+    """
+    time, event_id = order_cols
+    rows = events.filter(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        key, time, event_id, F.coalesce(repeated, F.lit(False)).alias("repeated"),
+        F.coalesce(closing, F.lit(False)).alias("closing"))
+    buckets = plan_buckets(rows, time, rows_per_bucket)
+    others = (~F.col("repeated")).cast("bigint")
+    numbered = running_sum(rows, [key], order_cols, others, "run", buckets)
+    ahead = next_rows(numbered, [key], order_cols, [time, event_id, "repeated", "closing"], least, "n", buckets)
+    ends_run = F.col(f"n{least}_closing") & (F.col(f"n{least}_{time}") - F.col(time) < within)
+    for i in range(1, least):
+        ends_run = ends_run & F.col(f"n{i}_repeated")
+    end = F.struct(F.col(f"n{least}_{event_id}").alias("id"), F.col(f"n{least}_{time}").alias("at"))
+    return (ahead.filter("repeated").groupBy(key, "run")
+            .agg(F.count(F.lit(1)).alias("n_events"), F.min(time).alias("first_at"),
+                 F.max(F.when(ends_run, end)).alias("end"))
+            .filter("end is not null")
+            .select(key, F.col("end.id").alias("closed_by"), F.col("end.at").alias("closed_at"), "n_events", "first_at"))
+
+
+def login_break_ins(logins: DataFrame, least: int = 3, within_s: int = 10,
+                    rows_per_bucket: int | None = None) -> DataFrame:
+    """Successful logins right after at least ``least`` failed ones, the last of these within ``within_s`` seconds.
+
+    Rows with one id are copies of one event.  Types are compared exactly, so
+    a variant such as ``FAIL`` ends a run like any other event.
+    """
+    runs = closed_runs(logins.dropDuplicates(["id"]), "user_name", ["event_time", "id"],
+                       F.col("event_type") == "fail", F.col("event_type") == "success", least, within_s, rows_per_bucket)
+    return runs.select(F.col("closed_by").alias("success_id"), "user_name", F.col("closed_at").alias("success_time"),
+                       F.col("n_events").alias("n_failures"), F.col("first_at").alias("first_failure_time"))
+
+
 def failed_call_runs(calls: DataFrame, within_ms: int = 10_000,
                      rows_per_bucket: int | None = None) -> DataFrame:
     """Three consecutive failed calls of a caller, first to third under ``within_ms``."""

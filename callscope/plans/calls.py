@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callscope.functions.timefmt import utc_millis_text
 from callscope.operators import aggregates, alerts, enrich, lateness, routing, sketches, windows
 from callscope.operators.dedup import merge_calls, redelivered_calls as _redelivered
+from callscope.operators.load import station_peak_load as _station_peak_load
 from callscope.operators.ordered import running_count, running_sum
 from callscope.operators.sequences import failed_call_runs as _failed_call_runs
 from callscope.operators.sequences import gap_from_first, gap_from_previous
@@ -18,6 +19,7 @@ from callscope.schemas import CALL_TABLE_COLUMNS
 from callscope.sinks.files import call_lines_by_bucket
 from callscope.sources.tables import read_table
 
+
 def calls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "call_records")
 
@@ -237,3 +239,8 @@ def call_archive_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after merging all call records into an empty archive."""
     archive, _ = merge_calls(None, calls(spark, folder))
     return archive
+
+
+def station_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most calls in progress at once per station, when first and for how long."""
+    return _station_peak_load(calls(spark, folder))

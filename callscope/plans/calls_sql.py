@@ -394,3 +394,17 @@ FROM (SELECT call_out, seq, sid, call_time,
       WINDOW w AS (PARTITION BY call_out ORDER BY call_time, seq))
 WHERE prev_sid IS NOT NULL AND prev_sid <> sid AND call_time - prev_time < 10000
 """
+
+STATION_PEAK_LOAD_SQL = """
+WITH c AS (SELECT DISTINCT sid, call_out, call_in, call_type, call_time, duration FROM call_records
+           WHERE call_type = 'success' AND sid IS NOT NULL AND call_time IS NOT NULL AND duration > 0),
+s AS (SELECT sid, call_time AS t, 1 AS step FROM c
+      UNION ALL SELECT sid, call_time + 1000 * duration, -1 FROM c),
+i AS (SELECT sid, t, sum(step) AS step FROM s GROUP BY sid, t),
+n AS (SELECT sid, t, sum(step) OVER (PARTITION BY sid ORDER BY t) AS n_calls,
+             lead(t) OVER (PARTITION BY sid ORDER BY t) AS next_t FROM i),
+p AS (SELECT sid, max(n_calls) AS peak_calls FROM n GROUP BY sid)
+SELECT sid, CAST(peak_calls AS BIGINT) AS peak_calls, make_timestamp(min(t) * 1000) AS peak_start,
+       CAST(sum(next_t - t) AS BIGINT) AS peak_ms
+FROM n JOIN p USING (sid) WHERE n_calls = peak_calls GROUP BY sid, peak_calls
+"""

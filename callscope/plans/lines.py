@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators import routing, windows
+from callscope.operators import feeds, routing, windows
 from callscope.operators.enrich import directory_conflicts as _directory_conflicts
 from callscope.operators.dedup import dedup_logins, distinct_calls_from_lines
 from callscope.operators.sequences import failed_login_runs as _failed_login_runs
+from callscope.operators.sequences import login_break_ins as _login_break_ins
 from callscope.operators.sequences import suspicious_login_users as _suspicious
 from callscope.schemas import CALL_FIELDS
 from callscope.sources import csv_table
@@ -51,6 +52,16 @@ def call_ingest_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return calls
 
 
+def call_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Call records from the line files and the station topic."""
+    return feeds.feed_records(lines(spark, folder), read_table(spark, folder, "topic_messages"))
+
+
+def call_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What a first load of both feeds does with every record."""
+    return feeds.first_load_outcomes(call_feed(spark, folder))
+
+
 def window_apply_count(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed calls per station and 5 s arrival window, counted by the window function."""
     calls, _ = _parse(lines(spark, folder))
@@ -87,6 +98,11 @@ def suspicious_login_users(spark: SparkSession, folder: str) -> DataFrame:
     return _suspicious(logins(spark, folder))
 
 
+def login_break_ins(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful logins that end a rapid run of failed ones."""
+    return _login_break_ins(logins(spark, folder))
+
+
 def login_ingest_dedup(spark: SparkSession, folder: str) -> DataFrame:
     good, _ = dedup_logins(logins(spark, folder))
     return good

@@ -107,3 +107,16 @@ SELECT phone_number, count(*) AS n_names, list_sort(list(name)) AS names
 FROM (SELECT DISTINCT phone_number, name FROM phone_book WHERE name IS NOT NULL)
 GROUP BY phone_number HAVING count(*) > 1
 """
+
+LOGIN_BREAK_INS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events WHERE user_name IS NOT NULL AND event_time IS NOT NULL),
+r AS (
+  SELECT *, coalesce(event_type = 'fail', false) AS failed, lag(event_time, 3) OVER w AS third_last,
+         count(*) FILTER (event_type IS DISTINCT FROM 'fail') OVER w AS others
+  FROM e WINDOW w AS (PARTITION BY user_name ORDER BY event_time, id)),
+f AS (SELECT user_name, others, count(*) AS n_failures, min(event_time) AS first_failure_time
+      FROM r WHERE failed GROUP BY user_name, others)
+SELECT r.id AS success_id, r.user_name, r.event_time AS success_time, f.n_failures, f.first_failure_time
+FROM r JOIN f ON f.user_name = r.user_name AND f.others = r.others - 1
+WHERE r.event_type = 'success' AND f.n_failures >= 3 AND r.event_time - r.third_last < 10
+"""

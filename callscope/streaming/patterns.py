@@ -3,11 +3,9 @@
 Rows of a key arrive out of order, so they are held in list state until the
 watermark has passed their event time: no earlier row can arrive after that
 (later ones are dropped as late by Spark).  When an event-time timer fires,
-the settled rows are sorted by (event time, id), appended to the last
-``k - 1`` settled rows kept from before, and scanned for ``k`` consecutive
-rows meeting the step conditions within the time bound.  Every match is
-emitted once, when its last row settles.  Choose the watermark delay larger
-than the disorder of the input.
+the settled rows are taken in the order of (event time, id), after what is
+kept of earlier ones.  Every match is emitted once, when its last row settles.
+Choose the watermark delay larger than the disorder of the input.
 """
 
 from __future__ import annotations
@@ -21,29 +19,26 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
-class ConsecutiveRunProcessor(StatefulProcessor):
-    """Match ``k`` consecutive settled rows of a key that meet the steps in turn."""
+class SettledEventsProcessor(StatefulProcessor):
+    """Holds the events of a key until their order is settled, then passes them to ``settle``."""
 
-    def __init__(self, k: int, within: int, time_unit_ms: int = 1000, key_name: str = "key"):
-        self.key_name = key_name
-        self.k = k
-        self.within = within
+    def __init__(self, flags: list[str], time_unit_ms: int, key_name: str):
+        self.columns = ["id", "t", *flags]
         self.unit = time_unit_ms
+        self.key_name = key_name
 
-    def _schema(self) -> StructType:
-        return StructType([StructField("id", LongType()), StructField("t", LongType())]
-                          + [StructField(f"p{i}", BooleanType()) for i in range(self.k)])
+    def events_schema(self) -> StructType:
+        types = [LongType()] * 2 + [BooleanType()] * (len(self.columns) - 2)
+        return StructType([StructField(name, of) for name, of in zip(self.columns, types)])
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", self._schema())
-        self.tail = handle.getListState("tail", self._schema())
+        self.buffer = handle.getListState("buffer", self.events_schema())
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        cols = ["id", "t"] + [f"p{i}" for i in range(self.k)]
         for pdf in rows:
             values = [(int(r[0]), int(r[1]), *[bool(x) for x in r[2:]])
-                      for r in pdf[cols].itertuples(index=False)]
+                      for r in pdf[self.columns].itertuples(index=False)]
             self.buffer.appendList(values)
             for t in sorted({v[1] for v in values}):
                 self.handle.registerTimer(t * self.unit)
@@ -52,32 +47,95 @@ class ConsecutiveRunProcessor(StatefulProcessor):
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()
         held = list(self.buffer.get())
-        settled = sorted((r for r in held if r[1] * self.unit < watermark), key=lambda r: (r[1], r[0]))
+        settled = sorted((tuple(r) for r in held if r[1] * self.unit < watermark), key=lambda r: (r[1], r[0]))
         if not settled:
             return
         waiting = [r for r in held if r[1] * self.unit >= watermark]
         self.buffer.clear()
         if waiting:
             self.buffer.put(waiting)
+        found = self.settle(settled)
+        if found:
+            yield pd.DataFrame([[key[0], *row] for row in found], columns=[self.key_name, *self.result_columns])
+
+    def close(self) -> None:
+        pass
+
+
+class ConsecutiveRunProcessor(SettledEventsProcessor):
+    """Match ``k`` consecutive settled rows of a key that meet the steps in turn; keeps the last ``k - 1``."""
+
+    def __init__(self, k: int, within: int, time_unit_ms: int = 1000, key_name: str = "key"):
+        super().__init__([f"p{i}" for i in range(k)], time_unit_ms, key_name)
+        self.k = k
+        self.within = within
+        self.result_columns = [f"id{i}" for i in range(k)] + [f"t{i}" for i in range(k)]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.tail = handle.getListState("tail", self.events_schema())
+
+    def settle(self, settled: list[tuple]) -> list[list]:
         tail = list(self.tail.get())
         seq = tail + settled
         out = []
         for end in range(max(len(tail), self.k - 1), len(seq)):
             # A match ends at a newly settled row; earlier ones were emitted before.
-            start = end - self.k + 1
-            run = seq[start:end + 1]
+            run = seq[end - self.k + 1:end + 1]
             if all(run[i][2 + i] for i in range(self.k)) and run[-1][1] - run[0][1] < self.within:
-                out.append([key[0]] + [r[0] for r in run] + [r[1] for r in run])
+                out.append([r[0] for r in run] + [r[1] for r in run])
         self.tail.clear()
         keep = seq[-(self.k - 1):] if self.k > 1 else []
         if keep:
             self.tail.put(keep)
-        if out:
-            names = [self.key_name] + [f"id{i}" for i in range(self.k)] + [f"t{i}" for i in range(self.k)]
-            yield pd.DataFrame(out, columns=names)
+        return out
 
-    def close(self) -> None:
-        pass
+
+class ClosedRunProcessor(SettledEventsProcessor):
+    """Match a run of repeated events and the event that closes it.
+
+    Of a run only its length, its first time and its last ``least`` times are
+    kept, however long it gets.
+    """
+
+    def __init__(self, least: int, within: int, time_unit_ms: int = 1000, key_name: str = "key"):
+        super().__init__(["repeated", "closing"], time_unit_ms, key_name)
+        self.least = least
+        self.within = within
+        self.result_columns = ["closed_by", "closed_at", "n_events", "first_at"]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        names = ["n_events", "first_at", *[f"last{i}" for i in range(self.least)]]
+        self.run = handle.getValueState("run", StructType([StructField(n, LongType()) for n in names]))
+
+    def settle(self, settled: list[tuple]) -> list[list]:
+        n_events, first, *last = self.run.get() if self.run.exists() else [0, 0, *[0] * self.least]
+        out, before = [], None
+        for event_id, at, repeated, closing in settled:
+            if event_id == before:
+                continue  # a copy: it has the same time, so it settles together with the first one
+            before = event_id
+            if repeated:
+                n_events, first, last = n_events + 1, first if n_events else at, [*last[1:], at]
+                continue
+            if closing and n_events >= self.least and at - last[0] < self.within:
+                out.append([event_id, at, n_events, first])
+            n_events = 0
+        if n_events:
+            self.run.update((n_events, first, *last))
+        else:
+            self.run.clear()
+        return out
+
+
+def _settling_events(events: DataFrame, key: str, time_col: str, id_col: str, flags: dict[str, Column],
+                     time_unit_ms: int, max_disorder: str) -> DataFrame:
+    return (events.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+            .withColumn("__ts", F.timestamp_millis(F.col(time_col) * F.lit(time_unit_ms)))
+            .withWatermark("__ts", max_disorder)
+            .select(key, "__ts", F.col(id_col).alias("id"), F.col(time_col).alias("t"),
+                    *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()]))
 
 
 def consecutive_runs_stream(events: DataFrame, key: str, time_col: str, id_col: str,
@@ -89,17 +147,30 @@ def consecutive_runs_stream(events: DataFrame, key: str, time_col: str, id_col:
     Returns the key and ``id{i}``, ``t{i}`` for each step i from 0.
     """
     k = len(steps)
-    rows = (events.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-            .withColumn("__ts", F.timestamp_millis(F.col(time_col) * F.lit(time_unit_ms)))
-            .withWatermark("__ts", max_disorder)
-            .select(key, "__ts", F.col(id_col).alias("id"), F.col(time_col).alias("t"),
-                    *[F.coalesce(s, F.lit(False)).alias(f"p{i}") for i, s in enumerate(steps)]))
+    rows = _settling_events(events, key, time_col, id_col, {f"p{i}": s for i, s in enumerate(steps)},
+                            time_unit_ms, max_disorder)
     schema = ", ".join([f"`{key}` string"] + [f"id{i} bigint" for i in range(k)]
                        + [f"t{i} bigint" for i in range(k)])
     return rows.groupBy(key).transformWithStateInPandas(
         ConsecutiveRunProcessor(k, within, time_unit_ms, key), schema, "append", "EventTime")
 
 
+def login_break_ins_stream(logins: DataFrame, least: int = 3, within_s: int = 10,
+                           max_disorder: str = "5 minutes") -> DataFrame:
+    """Successful logins that end a rapid run of failed ones, on a stream (append mode).
+
+    Gives the rows of ``sequences.login_break_ins``, each when the watermark
+    has passed the successful login.
+    """
+    flags = {"repeated": F.col("event_type") == "fail", "closing": F.col("event_type") == "success"}
+    found = (_settling_events(logins, "user_name", "event_time", "id", flags, 1000, max_disorder).groupBy("user_name")
+             .transformWithStateInPandas(ClosedRunProcessor(least, within_s, 1000, "user_name"),
+                                         "user_name string, closed_by bigint, closed_at bigint, n_events bigint, "
+                                         "first_at bigint", "append", "EventTime"))
+    return found.select(F.col("closed_by").alias("success_id"), "user_name", F.col("closed_at").alias("success_time"),
+                        F.col("n_events").alias("n_failures"), F.col("first_at").alias("first_failure_time"))
+
+
 def failed_login_runs_stream(logins: DataFrame, within_s: int = 10,
                              steps: list[Column] | None = None,
                              max_disorder: str = "5 minutes") -> DataFrame:

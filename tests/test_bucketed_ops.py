@@ -89,3 +89,17 @@ def test_buckets_stay_near_their_target_with_outlying_values(spark):
     order = (df.groupBy(buckets.expr().alias("b")).agg(F.min("t").alias("low"), F.max("t").alias("high"))
              .orderBy("b").collect())
     assert all(a.high < b.low for a, b in zip(order, order[1:]))
+
+
+def test_no_range_is_too_full_with_gaps_anywhere(spark):
+    # Two long gaps in the middle, and half of all rows within a few values.
+    value = (F.when(F.col("id") % 2 == 0, F.lit(5_000_000_000) + F.col("id") % 1_009)
+             .when(F.col("id") < 700_000, F.col("id")).otherwise(F.lit(1 << 55) + F.col("id") * 11))
+    df = spark.range(1_500_000).select(value.alias("t"))
+    for rows_per_bucket in (1_000, 40_000):
+        buckets = plan_buckets(df, "t", rows_per_bucket=rows_per_bucket)
+        sizes = df.groupBy(buckets.expr().alias("b")).agg(F.count("t").alias("n"), F.min("t").alias("low"),
+                                                          F.max("t").alias("high")).orderBy("b").collect()
+        assert max(r.n for r in sizes) <= 2 * rows_per_bucket
+        assert len(sizes) >= 0.7 * 1_500_000 / rows_per_bucket
+        assert all(a.high < b.low for a, b in zip(sizes, sizes[1:]))
