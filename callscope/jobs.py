@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import dedup, feeds, words
+from callscope.operators.compaction import compact_call_files
 from callscope.operators.sketches import frequent_words
 from callscope.plans import calls, lines, text, topics
 from callscope.session import build_session
@@ -89,6 +90,7 @@ LOADS: dict[str, Callable[[SparkSession, str, str, str], object]] = {
         spark, read_table(spark, folder, "call_lines"), table, bad),
     "call_feed_load": lambda spark, folder, table, bad: feeds.load_call_feed(
         spark, lines.call_feed(spark, folder), table, bad),
+    "call_file_compaction": compact_call_files,  # the input folder holds the hourly text files
     "login_ingest_dedup": lambda spark, folder, table, bad: dedup.load_logins(
         spark, read_table(spark, folder, "login_events"), table, bad),
     "call_archive_merge": lambda spark, folder, table, bad: dedup.merge_into_archive(
@@ -129,7 +131,7 @@ def run_job(spark: SparkSession, name: str, input_folder: str, output: str,
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted({*JOBS, *LOADS}))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder holding <table>.parquet files")
     source.add_argument("--text-input", help="text files of lines (word-count jobs only)")
@@ -142,13 +144,16 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.quarantine and (args.job not in LOADS or not args.input):
         parser.error(f"{args.job} with these arguments has no quarantine")
+    if args.job not in JOBS and not args.quarantine:
+        parser.error(f"{args.job} needs --quarantine")
     if args.strict and not (args.quarantine and args.job in STRICT_CHECKS):
         parser.error("--strict needs --quarantine and a job that parses call lines")
     spark = build_session(f"callscope-{args.job}")
     if args.quarantine:
         run_load(spark, args.job, args.input, args.output, args.quarantine, args.strict)
         for path in (args.output, args.quarantine):
-            print(f"{path}: {spark.read.parquet(path).count()} rows")
+            rows = spark.read.parquet(path).count() if dedup.table_exists(spark, path) else 0
+            print(f"{path}: {rows} rows")
     elif args.text_input:
         if args.job not in TEXT_FILE_JOBS:
             parser.error(f"{args.job} does not read text files")

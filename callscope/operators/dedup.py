@@ -46,7 +46,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     ``partition_by`` columns must follow from the keys: then only partitions
     that ``rows`` touch are compared and written, in few large files each.
     """
-    if _exists(spark, path):
+    if table_exists(spark, path):
         seen = spark.read.parquet(path)
         if partition_by:
             rows = materialize(rows)
@@ -156,7 +156,8 @@ def load_logins(spark: SparkSession, logins: DataFrame, table_path: str,
     append_new(spark, bad, quarantine_path, ["id"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written to the table at ``path``."""
     try:
         spark.read.parquet(path).schema
     except AnalysisException:
@@ -165,7 +166,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _latest_version(spark: SparkSession, root: str) -> int | None:
-    if not _exists(spark, root):
+    if not table_exists(spark, root):
         return None
     row = spark.read.parquet(root).agg(F.max("v").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.functions.timefmt import utc_text
 from callscope.schemas import CALL_FIELDS
+from callscope.sinks.folders import publish_folders
 
 # Folder name of a bucket: the hour of the clock column, in UTC.
 BUCKET_FORMAT = "yyyy-MM-dd--HH"
@@ -20,16 +24,28 @@ def call_lines_by_bucket(calls: DataFrame, clock_col: str = "arrival_ts") -> Dat
     return calls.select(utc_text(clock_col, BUCKET_FORMAT).alias("bucket"), line.alias("line"))
 
 
+def write_hour_files(calls: DataFrame, path: str, batch: str, clock_col: str = "arrival_ts") -> None:
+    """Write calls as UTF-8 lines into ``path/<hour>/<batch>/``, all files of an hour at once.
+
+    Files are written out of sight and moved when they are complete.  Writing a
+    batch again changes nothing.  Calls without arrival time go to ``unknown``.
+    """
+    staging = os.path.join(path, f"_{batch}-{uuid.uuid4().hex}")
+    rows = call_lines_by_bucket(calls, clock_col).select(F.coalesce("bucket", F.lit("unknown")).alias("bucket"), "line")
+    rows.write.partitionBy("bucket").option("lineSep", "\n").text(staging)
+    publish_folders(calls.sparkSession, staging, path, batch)
+
+
 def start_rolling_files(calls: DataFrame, path: str, checkpoint: str,
                         roll_interval: str = "2 seconds",
                         clock_col: str = "arrival_ts") -> StreamingQuery:
-    """Write UTF-8 lines under ``path/bucket=<hour>/``, closing files every ``roll_interval``.
+    """Write UTF-8 lines under ``path/<hour>/``, closing files every ``roll_interval``.
 
-    Every micro-batch writes and closes its own files, and the file sink's
-    commit log lists only finished files, so readers that go through Spark
-    never see a partial file or line.
+    Every micro-batch writes and closes its own files, so no reader ever sees a
+    partial file or line, and a batch repeated after a failure is written once.
     """
-    rows = call_lines_by_bucket(calls, clock_col).withColumnRenamed("line", "value")
-    return (rows.writeStream.format("text").partitionBy("bucket")
-            .option("path", path).option("checkpointLocation", checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_hour_files(batch, path, f"batch-{batch_id:08d}", clock_col)
+
+    return (calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(processingTime=roll_interval).start())

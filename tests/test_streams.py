@@ -245,7 +245,9 @@ def test_rolling_files_sink(spark, staged_calls):
                                       or len(q.recentProgress) < 3):
         time.sleep(1)
     q.stop()
-    got = spark.read.text(os.path.join(base, "out")).select("bucket", F.col("value").alias("line"))
+    hour = F.regexp_extract("_metadata.file_path", "/([^/]+)/[^/]+/[^/]+$", 1)
+    files = spark.read.option("recursiveFileLookup", "true").text(os.path.join(base, "out"))
+    got = files.select(hour.alias("bucket"), F.col("value").alias("line"))
     want = call_lines_by_bucket(read_table(spark, data_folder("sf0.001"), "call_records"))
     assert rows_of(got) == rows_of(want)
 
