@@ -38,7 +38,7 @@ def write_hour_files(calls: DataFrame, path: str, batch: str, clock_col: str = "
 
 def start_rolling_files(calls: DataFrame, path: str, checkpoint: str,
                         roll_interval: str = "2 seconds",
-                        clock_col: str = "arrival_ts") -> StreamingQuery:
+                        clock_col: str = "arrival_ts", available_now: bool = False) -> StreamingQuery:
     """Write UTF-8 lines under ``path/<hour>/``, closing files every ``roll_interval``.
 
     Every micro-batch writes and closes its own files, so no reader ever sees a
@@ -47,5 +47,6 @@ def start_rolling_files(calls: DataFrame, path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         write_hour_files(batch, path, f"batch-{batch_id:08d}", clock_col)
 
+    trigger = {"availableNow": True} if available_now else {"processingTime": roll_interval}
     return (calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=roll_interval).start())
+            .trigger(**trigger).start())

@@ -13,11 +13,12 @@ the lateness period, emitting a *correction* with the new total for each
 one, and is dropped when the lateness has passed.  Rows refused by every
 window they belong to can be written to a separate late-row output.
 
-State and outputs are Parquet tables partitioned by ``batch_id`` under the
-given folders, written with overwrite per batch, so a batch retried after a
-failure replaces its own results and nothing is counted twice.  The state
-table can be read directly for inspection.  Keep the folders on shared
-storage next to the stream's checkpoint.
+Outputs are Parquet tables partitioned by ``batch_id``, written with overwrite
+per batch, so a batch retried after a failure replaces its own results and
+nothing is counted twice.  Of the state the last ``KEPT_STATES`` versions are
+kept: each replaces the oldest one, never the one that a retried batch starts
+from.  The state table can be read directly for inspection.  Keep the folders
+on shared storage next to the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -27,11 +28,15 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators.ordered import (bucket_stats, buckets_from_stats, prefix_max_before,
                                          rows_per_bucket_setting, running_count)
 from callscope.operators.windows import assign_windows
 
+# Versions of the state that are kept, at least 2.
+KEPT_STATES = 3
+
 _STATE_SCHEMA = ("kind string, sid string, w_start bigint, w_end bigint, n bigint, "
                  "n_late bigint, fired boolean")
 
@@ -39,7 +44,7 @@ _OUT_COLS = ["sid", "w_start", "w_end", "n", "n_late", "kind", "seq"]
 
 
 class _StateTable:
-    """Per-batch state versions under ``path/batch_id=<n>``, newest before a batch on demand."""
+    """The state after each of the last batches, in ``KEPT_STATES`` folders that take turns."""
 
     def __init__(self, path: str):
         self.path = path
@@ -51,19 +56,17 @@ class _StateTable:
         if batch_id == 0:
             return None
         if self.last is not None and self.last[0] == batch_id - 1:
-            return spark.read.parquet(self.last[1])
+            return spark.read.parquet(self.last[1]).drop("batch_id")
         try:
-            ids = spark.read.parquet(self.path).select("batch_id")
+            versions = spark.read.parquet(self.path).drop("turn")
         except AnalysisException:
             return None
-        row = ids.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()
-        if row is None or row["b"] is None:
-            return None
-        return spark.read.parquet(self.path).filter(F.col("batch_id") == row["b"]).drop("batch_id")
+        newest = versions.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()["b"]
+        return None if newest is None else versions.filter(F.col("batch_id") == newest).drop("batch_id")
 
     def write(self, state: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(self.path, f"batch_id={batch_id}")
-        state.write.mode("overwrite").parquet(folder)
+        folder = os.path.join(self.path, f"turn={batch_id % KEPT_STATES}")
+        state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(folder)
         self.last = (batch_id, folder)
 
 
@@ -226,6 +229,21 @@ class ExactWindowCounts:
                         F.timestamp_millis("w_end").alias("window_end"), "seq", "n")
 
 
+def start_window_counts(calls: DataFrame, state_path: str, output_path: str, checkpoint: str,
+                        trigger_interval: str = "5 seconds", available_now: bool = False,
+                        **settings) -> StreamingQuery:
+    """Count calls per station and window from a stream; restart with the same folders to continue.
+
+    Consumed input is committed every ``trigger_interval``.  ``settings`` are
+    those of ``ExactWindowCounts``, whose ``results`` read the output.  Files of
+    one batch may arrive in any order, but batches must follow ``seq``.
+    """
+    counter = ExactWindowCounts(state_path, output_path, **settings)
+    writer = calls.writeStream.foreachBatch(counter).option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": trigger_interval}
+    return writer.trigger(**trigger).start()
+
+
 class ExactWindowMeasures:
     """``foreachBatch`` function for value windows with the per-row watermark rule.
 
