@@ -1,9 +1,10 @@
 """Lookups of subscriber names for call numbers.
 
 The directory is first reduced to one row per number, so a number listed twice
-never multiplies calls.  Calls of a busy number (hotlines, outbound desks) are
-joined in several slices.  On a stream of calls the same code is a
-stream-static join against the directory.
+never multiplies calls, and written down.  Then Spark broadcasts it if it is
+small; else it shuffles both sides and splits the calls of a busy number
+(hotlines, outbound desks) over several tasks, and of these only.  On a stream
+of calls the same code is a stream-static join against the directory.
 """
 
 from __future__ import annotations
@@ -12,35 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.aggregates import is_success
+from callscope.session import written
 from callscope.sources.directory import dedup_directory
 
-# Tasks that the rows of one hot number are spread over.
-SLICES = 32
 
-
-def _names(directory: DataFrame, prefix: str) -> DataFrame:
-    reduced = dedup_directory(directory)
+def _names(reduced: DataFrame, prefix: str) -> DataFrame:
     return reduced.select(F.col("phone_number").alias(f"{prefix}_number"),
                           F.col("name").alias(f"{prefix}_name"),
                           F.lit(True).alias(f"{prefix}_listed"))
 
 
-def join_by_key(rows: DataFrame, values: DataFrame, row_key: str, value_key: str, how: str) -> DataFrame:
-    """Join ``rows`` to ``values``, which has one row for each ``value_key``; hot keys spread over many tasks.
-
-    ``values`` is first joined to the distinct pairs of key and slice that
-    ``rows`` has, so each slice of a hot key finds its own copy.  A stream of
-    rows is joined directly.
-    """
-    if rows.isStreaming:
-        return rows.join(values, F.col(row_key) == F.col(value_key), how)
-    sliced = rows.withColumn("__slice", F.pmod(F.xxhash64(*rows.columns), F.lit(SLICES)))
-    pairs = (sliced.select(F.col(row_key).alias(value_key), F.col("__slice").alias("__own")).distinct()
-             .join(values, value_key))
-    return (sliced.join(pairs, (F.col(row_key) == F.col(value_key)) & (F.col("__slice") == F.col("__own")), how)
-            .drop("__slice", "__own"))
-
-
 def lookup_names(calls: DataFrame, directory: DataFrame,
                  only_success: bool = True) -> DataFrame:
     """Replace caller and callee numbers with directory names.
@@ -50,10 +32,9 @@ def lookup_names(calls: DataFrame, directory: DataFrame,
     """
     rows = calls.filter(is_success()) if only_success else calls
     cols = rows.columns
-    out_names = _names(directory, "o")
-    in_names = _names(directory, "i")
-    joined = join_by_key(join_by_key(rows, out_names, "call_out", "o_number", "left"),
-                         in_names, "call_in", "i_number", "left")
+    reduced = written(dedup_directory(directory), "directory")
+    joined = (rows.join(_names(reduced, "o"), F.col("call_out") == F.col("o_number"), "left")
+              .join(_names(reduced, "i"), F.col("call_in") == F.col("i_number"), "left"))
     replaced = {
         "call_out": F.when(F.col("o_listed"), F.col("o_name")).otherwise(F.col("call_out")),
         "call_in": F.when(F.col("i_listed"), F.col("i_name")).otherwise(F.col("call_in")),
@@ -80,8 +61,8 @@ def directory_misses(calls: DataFrame, directory: DataFrame) -> DataFrame:
 
 def attach_directory(rows: DataFrame, directory: DataFrame, number_col: str) -> DataFrame:
     """Add ``listed`` and ``name`` for the number in ``number_col``."""
-    names = _names(directory, "d")
-    joined = join_by_key(rows, names, number_col, "d_number", "left")
+    names = _names(written(dedup_directory(directory), "directory"), "d")
+    joined = rows.join(names, F.col(number_col) == F.col("d_number"), "left")
     return joined.withColumn("listed", F.coalesce(F.col("d_listed"), F.lit(False))) \
         .withColumn("name", F.col("d_name")).drop("d_number", "d_name", "d_listed")
 

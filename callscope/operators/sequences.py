@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.operators.enrich import join_by_key
 from callscope.operators.ordered import next_rows, plan_buckets, previous_value, running_sum
+from callscope.session import written
 
 
 def gap_from_first(calls: DataFrame, key: str = "call_out", time_col: str = "call_time",
@@ -21,15 +21,15 @@ def gap_from_first(calls: DataFrame, key: str = "call_out", time_col: str = "cal
 
     The anchor is the time of the caller's first row (in arrival order) whose
     time is not 0; that row and earlier ones give nothing; zero gaps are kept.
-    The anchor is a plain aggregate (combined per partition) joined back by
-    key, a hot caller's rows in several slices.
+    The anchor is a plain aggregate (combined per partition), written down and
+    joined back by key, so that Spark splits a hot caller's rows.
     """
     rows = calls.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
     anchors = (rows.filter(F.col(time_col) != 0).groupBy(key)
                .agg(F.min_by(F.struct(F.col(order_col).alias("a_seq"),
                                       F.col(time_col).alias("a_time")),
                              F.col(order_col)).alias("a")))
-    joined = join_by_key(rows, anchors.withColumnRenamed(key, "a_key"), key, "a_key", "inner")
+    joined = rows.join(written(anchors.select(F.col(key).alias("a_key"), "a"), "anchors"), F.col(key) == F.col("a_key"))
     return (joined.filter(F.col(order_col) > F.col("a.a_seq"))
             .select(order_col, key, F.abs(F.col(time_col) - F.col("a.a_time")).alias("gap")))
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.jobs import JOBS
+from callscope.operators.enrich import lookup_names
 from callscope.operators.ordered import ROWS_PER_BUCKET_CONF
+from callscope.operators.sequences import gap_from_first
 
 from testkit import data_folder
 
@@ -89,17 +91,22 @@ def test_table_function_is_inlined(spark):
     assert not [l for l in lines if "Join" in l]
 
 
-def test_rows_of_a_hot_key_are_joined_in_several_tasks(spark):
-    from callscope.operators.enrich import join_by_key
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_hot_keys_of_lookups_are_split(spark):
+    """One caller makes most calls; the join spreads that caller's calls over several tasks and reads them once."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB"}
+    # Several files, so that the hot key's rows come from several tasks.
+    calls = spark.range(0, 400_000, 1, 8).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("call_out"),
+        F.col("id").cast("string").alias("call_in"), F.lit("success").alias("call_type"), F.col("id").alias("call_time"))
+    names = spark.range(0, 400_000, 7).select(F.col("id").cast("string").alias("phone_number"), F.lit("name").alias("name"))
     try:
-        rows = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("k"))
-        values = spark.range(100).select(F.col("id").alias("v_key"), (F.col("id") * 2).alias("v"))
-        joined = join_by_key(rows, values, "k", "v_key", "left")
-        tasks = joined.where("k = 7").groupBy(F.spark_partition_id()).count().collect()
-        assert len(tasks) >= 4 and sum(r["count"] for r in tasks) == 10_001
-        assert joined.where("k = 7 and v = 14").count() == 10_001 and joined.count() == 20_000
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        for df in (gap_from_first(calls), lookup_names(calls, names)):
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")
+        for key in small:
+            spark.conf.unset(key)
