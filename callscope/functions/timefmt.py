@@ -11,7 +11,11 @@ MS_PER_SECOND = 1000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
-_TEXT_FIELDS = ["yyyy", "MM", "dd", "HH", "mm", "ss"]
+# What Spark makes of an instant without a fraction of a second; years may have more digits.
+_FULL = "yyyy-MM-dd HH:mm:ss"
+
+# Parts of a format, the longest first, that are cut from this text in one piece.
+_PARTS = re.compile("(yyyy-MM-dd HH:mm:ss|yyyy-MM-dd|HH:mm:ss|yyyy|MM|dd|HH|mm|ss)")
 
 
 def _col(c: Column | str) -> Column:
@@ -40,9 +44,15 @@ def utc_text(ts: Column | str, fmt: str) -> Column:
     seconds = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
         secs=((micros - F.pmod(micros, F.lit(1_000_000))) / 1_000_000).cast("decimal(18,6)"))
     text = seconds.cast("string")
-    pieces = [F.regexp_extract(text, r"^(\S+)-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d)", _TEXT_FIELDS.index(p) + 1)
-              if p in _TEXT_FIELDS else F.lit(p) for p in re.split("(yyyy|MM|dd|HH|mm|ss)", fmt) if p]
-    return F.concat(*pieces)
+
+    def cut(part: str) -> Column:
+        behind = len(_FULL) - _FULL.index(part) - len(part)
+        if part.startswith("yyyy"):
+            return F.left(text, F.length(text) - behind) if behind else text
+        return F.substring(text, -behind - len(part), len(part))
+
+    return F.concat(*[cut(piece) if piece in _FULL and piece[0].isalpha() else F.lit(piece)
+                      for piece in _PARTS.split(fmt) if piece])
 
 
 def utc_millis_text(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:

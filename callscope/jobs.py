@@ -23,6 +23,7 @@ from callscope.operators.sketches import frequent_words
 from callscope.plans import calls, lines, text, topics
 from callscope.session import build_session
 from callscope.sources.call_lines import BadLineError, parse_call_lines
+from callscope.sources.csv_table import csv_records
 from callscope.sources.tables import read_table
 from callscope.sources.text_files import read_text_lines
 from callscope.sources.topics import topic_calls
@@ -82,9 +83,19 @@ def _load_topic_calls(spark: SparkSession, folder: str, table: str, quarantine:
     dedup.append_new(spark, bad, quarantine, ["partition_id", "msg_offset"])
 
 
+def _load_call_table(spark: SparkSession, folder: str, table: str, quarantine: str) -> None:
+    dedup.append_new(spark, lines.call_table_scan(spark, folder), table, ["seq"])
+    dedup.append_new(spark, _bad_csv_lines(spark, folder), quarantine, ["seq"])
+
+
+def _bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_records(read_table(spark, folder, "call_lines")).filter("not parses").select("seq", "line")
+
+
 # Ingest jobs as loads that can be run again: (spark, input folder, table, quarantine table).
 LOADS: dict[str, Callable[[SparkSession, str, str, str], object]] = {
     "parse_call_lines": _load_call_lines,
+    "call_table_scan": _load_call_table,
     "topic_call_ingest": _load_topic_calls,
     "call_ingest_dedup": lambda spark, folder, table, bad: dedup.load_calls_by_date(
         spark, read_table(spark, folder, "call_lines"), table, bad),
@@ -101,6 +112,7 @@ LOADS: dict[str, Callable[[SparkSession, str, str, str], object]] = {
 STRICT_CHECKS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_call_lines": lambda spark, folder: parse_call_lines(read_table(spark, folder, "call_lines"))[1],
     "call_ingest_dedup": lambda spark, folder: parse_call_lines(read_table(spark, folder, "call_lines"))[1],
+    "call_table_scan": _bad_csv_lines,
     "call_feed_load": lambda spark, folder: feeds.rejected_records(lines.call_feed(spark, folder)),
     "topic_call_ingest": lambda spark, folder: topic_calls(
         read_table(spark, folder, "topic_messages"), topics.STATION_FEED)[1],
@@ -111,7 +123,8 @@ def run_load(spark: SparkSession, name: str, input_folder: str, table: str, quar
              strict: bool = False) -> None:
     """Load new rows into ``table`` and refused ones into ``quarantine``; strict mode loads nothing if any is refused."""
     if strict:
-        first = STRICT_CHECKS[name](spark, input_folder).first()
+        bad = STRICT_CHECKS[name](spark, input_folder)
+        first = bad.orderBy(*[c for c in ("at", "partition_id", "msg_offset", "seq") if c in bad.columns]).first()
         if first:
             raise BadLineError(f"line does not parse: {first.asDict()}")
     LOADS[name](spark, input_folder, table, quarantine)

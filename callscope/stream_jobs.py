@@ -1,10 +1,11 @@
 """Catalog of stream jobs by name, and a command line to run one until it is stopped.
 
     python -m callscope.stream_jobs <job> --input <folder of tables> --output <path> --checkpoint <path>
+    python -m callscope.stream_jobs resumable_word_count --text-input <folder> --output <path> --checkpoint <path>
     python -m callscope.stream_jobs <job> --kafka <servers> --topic <name> --output <path> --checkpoint <path>
 
-A job reads new files of its table, the folder ``<input>/<table>.parquet``, or
-a Kafka topic (jobs on ``topic_messages``).  Started again with the same paths
+A job reads new files of its table, the folder ``<input>/<table>.parquet``, new
+text files (jobs on ``text_lines``) or a Kafka topic (jobs on ``topic_messages``).  Started again with the same paths
 it goes on where it stopped.  With ``--once`` it ends when it has read what is
 there.
 """
@@ -23,6 +24,7 @@ from callscope.session import build_session
 from callscope.sinks.files import start_rolling_files
 from callscope.sinks.topic import publish_stream, publish_to_folder
 from callscope.sources.tables import read_stream_table
+from callscope.sources.text_files import stream_text_lines
 from callscope.sources.topics import read_kafka
 from callscope.streaming import patterns, topics, wordcount
 from callscope.streaming.alerts import failure_alerts_stream, use_rocksdb_state
@@ -79,6 +81,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(STREAMS))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder holding the job's table as a folder of Parquet files")
+    source.add_argument("--text-input", help="folder of text files (word counts)")
     source.add_argument("--kafka", help="servers of the message log")
     parser.add_argument("--topic", help="topic to read, with --kafka")
     parser.add_argument("--publish", help="topic to publish to, with --kafka (word_count_topic_publish)")
@@ -90,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
     table, start = STREAMS[args.job]
     if args.kafka and not (args.topic and table == "topic_messages"):
         parser.error("--kafka needs --topic and a job on topic_messages")
+    if args.text_input and table != "text_lines":
+        parser.error(f"{args.job} does not read text files")
     if args.publish and not (args.kafka and args.job == "word_count_topic_publish"):
         parser.error("--publish needs --kafka and word_count_topic_publish")
     if not args.output and not args.publish:
@@ -97,6 +102,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"callscope-{args.job}")
     place = Place(args.output, args.checkpoint, args.every, args.once)
     stream = (read_kafka(spark, args.kafka, args.topic, starting_offsets="earliest") if args.kafka
+              else stream_text_lines(spark, args.text_input) if args.text_input
               else read_stream_table(spark, args.input, table, table_is_folder=True))
     if args.publish:
         query = publish_stream(topics.word_count_records(stream, args.topic), args.kafka, args.publish, args.checkpoint,

@@ -25,6 +25,7 @@ def load_twice(job: str) -> tuple[str, str]:
 
 @pytest.mark.parametrize("job, source, keys", [
     ("parse_call_lines", "call_lines", ["seq"]),
+    ("call_table_scan", "call_lines", ["seq"]),
     ("topic_call_ingest", "topic_messages", ["partition_id", "msg_offset"]),
     ("login_ingest_dedup", "login_events", ["id"]),
 ])
@@ -33,6 +34,8 @@ def test_every_row_is_loaded_or_refused_once(spark, job, source, keys):
     rows = read_table(spark, data_folder("odd"), source)
     if source == "topic_messages":
         rows = rows.where("topic = 'station-feed'")
+    if job == "call_table_scan":
+        rows = rows.where("line != ''")
     if source == "login_events":
         rows = rows.dropDuplicates(keys)
     assert refused.count() > 0

@@ -14,6 +14,7 @@ from callscope.sinks.topic import last_published, publish_to_folder
 from callscope.sources.tables import read_table
 from callscope.streaming import exact
 from callscope.streaming.topics import word_count_records
+from callscope.streaming.wordcount import latest_counts
 
 from testkit import data_folder, rows_of
 
@@ -83,6 +84,17 @@ def test_word_counts_from_topic_to_topic(spark, base):
     assert rows_of(last_published(spark, os.path.join(base, "out"))) == want
 
 
+def test_word_counts_of_text_files(spark, base):
+    source = os.path.join(base, "source")
+    os.makedirs(source)
+    for i, text in enumerate(["a b a", "b c"]):
+        with open(os.path.join(source, f"{i}.txt"), "w", encoding="utf-8") as out:
+            out.write(text + "\n")
+        stream_jobs.main(["resumable_word_count", "--text-input", source, "--output", os.path.join(base, "out"),
+                          "--checkpoint", os.path.join(base, "checkpoint"), "--once"])
+    assert rows_of(latest_counts(spark, os.path.join(base, "out"))) == [("a", 2), ("b", 2), ("c", 1)]
+
+
 def test_published_values_never_fall(spark, base):
     source = os.path.join(base, "source")
     for part in slices(spark, "topic_messages", "msg_offset", 3):

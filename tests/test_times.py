@@ -27,3 +27,12 @@ def test_a_call_time_near_the_limit_has_no_date(spark):
     df = spark.createDataFrame([(9 * 10 ** 18,), (0,), (None,)], "ms long")
     got = [r.d for r in df.select(utc_date_of_millis("ms").alias("d")).collect()]
     assert got[0] is None and str(got[1]) == "1970-01-01" and got[2] is None
+
+
+def test_formats_are_cut_from_years_of_any_length(spark):
+    df = spark.createDataFrame([(0,), (253402300800000,), (-62135596800001,)], "ms long")
+    ts = F.timestamp_millis("ms")
+    got = df.select(utc_text(ts, "dd.MM.yyyy"), utc_text(ts, "yyyy-MM-dd HH:mm:ss"), utc_text(ts, "HHmm")).collect()
+    assert [tuple(r) for r in got] == [
+        ("01.01.1970", "1970-01-01 00:00:00", "0000"), ("01.01.+10000", "+10000-01-01 00:00:00", "0000"),
+        ("31.12.0000", "0000-12-31 23:59:59", "2359")]
