@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
 #: Longer texts are cut into pieces of this many characters.
@@ -30,7 +31,10 @@ MEMO_UNITS = 600_000
 #: Marks that end a run of Latin letters or digits before them, and are no part of a special token.
 MARKS = r".,;:!?%$#&*"
 #: White space and the next word, cut before marks that follow a Latin letter or digit; no pre-token runs on past it.
-UNIT = re.compile(rf"\s*[^\s{MARKS}]+(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])(?=[{MARKS}])|\s*\S+|\s+")
+#: The first branch only finds plain words sooner.
+UNIT = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n{MARKS}])|\s*[^\s{MARKS}]+(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])(?=[{MARKS}])|\s*\S+|\s+")
+#: A word that every tokenizer here takes as one, and an expression that no word fits.
+LATIN_WORD, NO_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+"), re.compile("(?!)")
 #: White space for Python but not for Unicode.
 DOUBTFUL = re.compile("[\x1c-\x1f]")
 PROBES = ("A b  c\n\n d,e \t f's  it's 12 ab!? \n", " x y 　z é <|endoftext|>  q  ", "  ")
@@ -47,14 +51,37 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class UnitMemo(dict):
-    """Ids of units as little-endian unsigned 32-bit integers, encoded when first asked for."""
+    """Ids of units as little-endian unsigned 32-bit integers, encoded when first asked for.
+
+    Most units are single words.  Those of Latin letters are spelled as the
+    tokenizer's own first steps would and go straight to its merges.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        letters = [c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº"]
+        spelled = {ord(c): self._spelled(c) for c in letters}
+        spelled[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
+        self.spelling = spelled
+        words = ["".join(letters), " Wörter", "thing", " a", "É"]
+        self.word = LATIN_WORD if all(self._merged(w) == self._encoded(w) for w in words) else NO_WORD
+
+    def _spelled(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+
+    def _encoded(self, unit: str) -> list[int]:
+        return self.tokenizer.encode(unit, add_special_tokens=False).ids
 
     def __missing__(self, unit: str) -> bytes:
-        ids = self[unit] = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        found = self._merged(unit) if self.word.fullmatch(unit) else self._encoded(unit)
+        ids = self[unit] = array("I", found).tobytes()
         return ids
 
 
@@ -157,17 +184,25 @@ def join_pieces(tokenizer: Tokenizer, text: str, pieces: list[Tokens], bounds: l
     return pieces[0].ids
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = PIECE_CHARS,
+                     decode: bool = False) -> DataFrame:
     """Encode every row of ``docs`` (``doc_id``, ``text``): returns ``doc_id, ids`` (array of int).
 
-    No special tokens are added.  Null and empty texts have no ids; repeated
-    rows and ids are encoded row by row.
+    No special tokens are added.  With ``decode`` a column ``decoded`` follows,
+    the text that the ids stand for; both come from one pass over the texts.
+    Null and empty texts have no ids; repeated rows and ids are encoded row by
+    row.
     """
-    @F.arrow_udf(ArrayType(IntegerType()))
+    more = ", decoded string" if decode else ""
+
+    @F.arrow_udf(f"struct<ids array<int>{more}>")
     def encode(column: pa.Array) -> pa.Array:
-        encoded = [text_encoder(tokenizer_path).encode(text.as_py()) for text in column]
-        bounds = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), dtype=np.int32))
+        encoded = [np.frombuffer(text_encoder(tokenizer_path).encode(text.as_py()), dtype=np.int32) for text in column]
+        bounds = np.concatenate(([0], np.cumsum([len(e) for e in encoded]))).astype(np.int32)
+        fields = {"ids": pa.ListArray.from_arrays(bounds, np.concatenate([*encoded, np.zeros(0, dtype=np.int32)]))}
+        if decode:
+            fields["decoded"] = pa.array([decoded_text(tokenizer_path, ids) for ids in encoded], pa.string())
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     encode = encode.asNondeterministic()  # else Spark repeats it in every column that uses the ids
 
@@ -183,7 +218,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = PI
         bounds = [0, *np.cumsum([len(p) for p in rows["piece"]]).tolist()]
         pieces = [Tokens(r.ids, r.starts + at, r.ends + at) for r, at in zip(rows.itertuples(), bounds)]
         ids = join_pieces(load_tokenizer(tokenizer_path), "".join(rows["piece"]), pieces, bounds)
-        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "ids": [ids.astype(np.int32)]})
+        joined = pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "ids": [ids.astype(np.int32)]})
+        return joined.assign(decoded=[decoded_text(tokenizer_path, ids)]) if decode else joined
 
     rows = docs.select("doc_id", "text")
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
@@ -194,26 +230,29 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = PI
               .repartition("row_no", "place"))
     spans = "ids array<long>, starts array<long>, ends array<long>"
     joined = (pieces.mapInPandas(encode_pieces, f"row_no long, doc_id long, place int, piece string, {spans}")
-              .groupBy("row_no").applyInPandas(join_document, "doc_id long, ids array<int>"))
-    return rows.where(~is_long).select("doc_id", encode(F.col("text")).alias("ids")).unionByName(joined)
+              .groupBy("row_no").applyInPandas(join_document, f"doc_id long, ids array<int>{more}"))
+    whole = rows.where(~is_long).select("doc_id", encode(F.col("text")).alias("encoded"))
+    return whole.select("doc_id", "encoded.*").unionByName(joined)
+
+
+def decoded_text(tokenizer_path: str, ids: np.ndarray) -> str:
+    """The text that the tokenizer makes of ids; special tokens are kept."""
+    return load_tokenizer(tokenizer_path).decode(ids.tolist(), skip_special_tokens=False)
 
 
 def decode_ids(ids: Column, tokenizer_path: str) -> Column:
-    """The text that the tokenizer makes of a column of ids; special tokens are kept."""
+    """The texts that the tokenizer makes of a column of ids."""
     @F.arrow_udf(StringType())
     def decode(column: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(tokenizer_path)
-        return pa.array([tokenizer.decode(row.values.to_pylist(), skip_special_tokens=False) for row in column],
-                        pa.string())
+        return pa.array([decoded_text(tokenizer_path, row.values.to_numpy()) for row in column], pa.string())
 
     return decode(ids)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token count, hash of the ids (decimal, joined by a space) and hash of the decoded text of each document."""
-    encoded = encode_documents(docs, tokenizer_path)
+    encoded = encode_documents(docs, tokenizer_path, decode=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
                           .alias("ids_sha256"),
-                          F.sha2(decode_ids(F.col("ids"), tokenizer_path).cast("binary"), 256)
-                          .alias("decoded_sha256"))
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -57,9 +57,20 @@ def test_decoding_equals_the_library(spark):
         ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_long_texts_are_decoded_with_their_ids(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    texts = random_texts(9, 6, ALPHABET, 3_000)
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = tokenizing.encode_documents(docs, path, piece_chars=500, decode=True)
+    assert {r.doc_id: r.decoded for r in got.collect()} == dict(enumerate(texts))
+    again = got.select("doc_id", tokenizing.decode_ids(got.ids, path).alias("text"))
+    assert {r.doc_id: r.text for r in again.collect()} == dict(enumerate(texts))
+
+
 def test_token_store_round_trip(spark, tmp_path):
     library = library_tokenizer("byte_bpe_50k.json")
     rows = list(enumerate(ODD_TEXTS + random_texts(4, 60, ALPHABET, 200)))
