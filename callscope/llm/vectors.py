@@ -3,6 +3,9 @@
 A query walks the tree best bin first: a priority queue holds the branches not
 yet taken, and leaves are visited in the order that it yields them.  The number
 of visits is calibrated until the recall against an exact search is reached.
+Visits go in rounds, each over more leaves than all before it.  A round returns
+only rows that can still be among the nearest, so that the rows returned for a
+query hardly depend on the size of the table.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ CHILDREN, LEAF_ROWS, LEAST_SAMPLE = 8, 1_000, 64
 PROBES = 200
 #: Vectors and queries compared at once in a task.
 BLOCK = 2_048
+#: Leaves of the first round; with every further round four times as many have been visited.
+FIRST_LEAVES, MORE_LEAVES = 4, 4
 
 
 class Tree:
@@ -91,17 +96,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """``query_id, vec_id, score`` of the k largest inner products of each query; ties go to the smaller id."""
+def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
+                  floors: np.ndarray | None = None) -> list[tuple]:
+    """``query_id, vec_id, score`` of the k largest inner products of each query; ties go to the smaller id.
+
+    Scores below a query's value in ``floors`` are left out.
+    """
     out = []
-    for query, own, rough in zip(queries, query_ids, queries @ rows.T):
+    floors = np.full(len(queries), -np.inf) if floors is None else floors
+    for query, own, floor, rough in zip(queries, query_ids, floors, queries @ rows.T):
         rough[ids == own] = -np.inf
-        near = np.flatnonzero(rough > -np.inf)
+        near = np.flatnonzero((rough > -np.inf) & (rough >= floor - 1e-9 * (1 + abs(floor)) if floor > -np.inf else True))
         if len(near) > k:
             least = np.partition(rough, len(rough) - k)[len(rough) - k]
             near = np.flatnonzero(rough >= least - 1e-9 * (1 + abs(least)))
         scores = (rows[near] * query).sum(axis=1)  # summed in one order, so equal vectors score the same
         order = np.lexsort((ids[near], -scores))[:k]
+        order = order[scores[order] >= floor]
         out += zip([int(own)] * len(order), ids[near][order].tolist(), scores[order].tolist())
     return out
 
@@ -190,16 +201,25 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
             for own, others in zip(batch["queries"], batch["members"]):
                 own, others = own.values, others.values
                 yield _pairs(best_in_block(_matrix(own.field("embedding")), own.field("vec_id").to_numpy(),
-                                           _matrix(others.field("embedding")), others.field("vec_id").to_numpy(), k))
+                                           _matrix(others.field("embedding")), others.field("vec_id").to_numpy(), k,
+                                           own.field("floor").to_numpy()))
 
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    member = F.collect_list(F.struct("vec_id", "embedding"))
     # Blocks of fixed size, so that a leaf of many equal vectors is spread over tasks.
-    blocks = (placed.join(F.broadcast(sizes), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-              .groupBy("leaf", "block").agg(member.alias("members")))
-    asked = (queries.mapInArrow(route, "vec_id long, embedding array<double>, leaves array<long>")
-             .select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-             .groupBy("leaf", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, total // 20 // BLOCK))).alias("slice"))
-             .agg(member.alias("queries")))
-    found = blocks.join(asked, "leaf").select("queries", "members").mapInArrow(compare, result)
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    blocks = staged(placed.join(F.broadcast(sizes), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+                    .groupBy("leaf", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members")),
+                    "vector-blocks")
+    routed = staged(queries.mapInArrow(route, "vec_id long, embedding array<double>, leaves array<long>"), "routes")
+    most = routed.agg(F.max(F.size("leaves"))).first()[0] or 0
+    best, begin, end = spark.createDataFrame([], result + ", rank int"), 0, FIRST_LEAVES
+    while begin < most:
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        asked = (routed.join(floors, "vec_id", "left")
+                 .select("vec_id", "embedding", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"),
+                         F.explode(F.slice("leaves", begin + 1, end - begin)).alias("leaf"))
+                 .groupBy("leaf", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, total // 20 // BLOCK))).alias("slice"))
+                 .agg(F.collect_list(F.struct("vec_id", "embedding", "floor")).alias("queries")))
+        found = blocks.join(asked, "leaf").select("queries", "members").mapInArrow(compare, result)
+        best = staged(_best(found.unionByName(best.drop("rank")), k), "nearest")
+        begin, end = end, end * MORE_LEAVES
+    return best.select("query_id", "rank", "vec_id", "score")
