@@ -89,6 +89,17 @@ class QualityModel:
         return quality_score(statistics)
 
 
+    def score_texts(self, text: Column, marked: Column) -> Column:
+        """Score texts by their statistics and ``marked`` (see ``holds_mark``), in one pass of Python."""
+        model = self
+
+        @F.arrow_udf(DoubleType())
+        def quality_score(texts: pa.Array, flags: pa.Array) -> pa.Array:
+            return pa.array(model.score_rows(np.column_stack((text_statistics(texts), flags.to_numpy()))))
+
+        return quality_score(text, marked)
+
+
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
@@ -105,20 +116,25 @@ def _words(text: Column) -> Column:
 
 
 def marked_words(docs: DataFrame, labels: DataFrame, least: int = 8, share: float = 0.99,
-                 most: int = 1_000) -> list[str]:
+                 most: int = 1_000, most_rows: int = 200_000) -> list[str]:
     """Words that mark the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) calls toxic.
 
     Such a word has at least ``least`` different successors in toxic texts, so
     that copies of one text do not make its words marks.  The part of the toxic
     texts that hold it is at least ``share`` of the sum of that part and the
     same part of the other labelled texts.  Neither limit depends on the number
-    of texts.  The ``most`` frequent ones are the vocabulary.  Null texts have
-    no words; without toxic texts there are no marks.
+    of texts.  The ``most`` frequent ones are the vocabulary.  At most about
+    ``most_rows`` labelled rows are used, a uniform sample where there are more;
+    so they can be broadcast, and no text is shuffled.  Null texts have no
+    words; without toxic texts there are no marks.
     """
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = staged(labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic-labels")
+    total = known.count()
+    if total > most_rows:
+        known = known.where(F.abs(F.xxhash64("doc_id", F.lit("marks")) % 1_000_000) < 1_000_000 * most_rows // total)
     is_toxic, is_other = F.col("toxic") == 1, F.col("toxic") == 0
     toxic, other = (max(1, n) for n in known.agg(F.count_if(is_toxic), F.count_if(is_other)).first())
-    texts = docs.join(known, "doc_id").select("toxic", _words(F.col("text")).alias("words"))
+    texts = docs.join(F.broadcast(known), "doc_id").select("toxic", _words(F.col("text")).alias("words"))
     follows = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
     marks = (texts.where("toxic = 1 and size(words) > 0").select(F.inline(follows).alias("word", "next")).distinct()
              .where("word != ''").groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least))
@@ -129,11 +145,15 @@ def marked_words(docs: DataFrame, labels: DataFrame, least: int = 8, share: floa
     return [row["word"] for row in found.collect()]
 
 
+def holds_mark(text: Column, marks: list[str]) -> Column:
+    """1.0 where the text holds one of ``marks``, else 0.0."""
+    listed = F.array(*map(F.lit, marks)).cast("array<string>")
+    return F.coalesce(F.arrays_overlap(_words(text), listed), F.lit(False)).cast("double")
+
+
 def with_marks(text: Column, marks: list[str]) -> Column:
     """The statistics of a text column and, as one more, whether the text holds one of ``marks``."""
-    listed = F.array(*map(F.lit, marks)).cast("array<string>")
-    held = F.coalesce(F.arrays_overlap(_words(text), listed), F.lit(False))
-    return F.concat(statistics_of(text), F.array(held.cast("double")))
+    return F.concat(statistics_of(text), F.array(holds_mark(text, marks)))
 
 
 def isotonic(levels: np.ndarray, hits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

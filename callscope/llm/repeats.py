@@ -30,8 +30,8 @@ from callscope.llm.staging import staged
 BLOCK_BYTES = 1 << 18
 #: Documents that share an id are told apart by a hash of their text, kept above these bits of a byte's place.
 PLACE_BITS = 40
-#: Stands for a missing doc_id and comes before all others.
-NO_ID = -(1 << 63)
+#: Documents without doc_id get ids from here on by a hash of their text, before all others.
+NO_ID, NO_ID_MASK = -(1 << 63), (1 << 62) - 1
 
 
 def window_runs(data: np.ndarray, bounds: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -126,8 +126,9 @@ def _window_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Add ``id`` and ``base``, which tell documents apart and order them."""
-    return (docs.withColumn("id", F.coalesce(F.col("doc_id"), F.lit(NO_ID)))
-            .withColumn("base", F.shiftleft(F.xxhash64("text").bitwiseAND(0x7FFF), PLACE_BITS)))
+    own_hash = F.xxhash64("text")
+    return (docs.withColumn("id", F.coalesce(F.col("doc_id"), F.lit(NO_ID) + own_hash.bitwiseAND(NO_ID_MASK)))
+            .withColumn("base", F.shiftleft(own_hash.bitwiseAND(0x7F_FFFF), PLACE_BITS)))
 
 
 def repeated_spans(docs: DataFrame, width: int, gram: int = 40) -> DataFrame:
@@ -213,7 +214,7 @@ def cut_repeats(docs: DataFrame, width: int = 100, whole_characters: bool = Fals
     cut = F.arrow_udf(lambda t, s, b: _cut(t, s, b, whole_characters), CUT)
     # Id and text travel as join columns only: the texts are then shuffled the same way here and for the
     # comparison of single windows, and Spark writes that shuffle once.
-    own = {"doc_id": F.when(F.col("id") > NO_ID, F.col("id")), "text": F.col("text")}
+    own = {"doc_id": F.when(F.col("id") > NO_ID + NO_ID_MASK, F.col("id")), "text": F.col("text")}
     columns = [own.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns]
     keyed = _keyed(docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc")))
     return (keyed.select("id", "base", "text", "doc").join(repeated_spans(docs, width), ["id", "base"], "left")

@@ -11,7 +11,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from callscope.llm.staging import staged
 
@@ -19,10 +19,28 @@ from callscope.llm.staging import staged
 BITS = 62
 
 
+def value_bytes(value: Column, of: DataType) -> Column:
+    """Bytes of a value: texts and binaries by length, nested values by their parts, 8 for anything else; null has none."""
+    if isinstance(of, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(of, ArrayType):
+        if isinstance(of.elementType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            size = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + value_bytes(item, of.elementType))
+        else:
+            size = F.size(value) * 8
+    elif isinstance(of, MapType):
+        size = (value_bytes(F.map_keys(value), ArrayType(of.keyType))
+                + value_bytes(F.map_values(value), ArrayType(of.valueType)))
+    elif isinstance(of, StructType):
+        size = sum((value_bytes(value.getField(f.name), f.dataType) for f in of), F.lit(0))
+    else:
+        return F.lit(8).cast("long")
+    return F.coalesce(F.when(value.isNotNull(), size), F.lit(0)).cast("long")
+
+
 def row_bytes(df: DataFrame) -> Column:
-    """Bytes of a row's values: texts and binaries by length, 8 for any other column."""
-    return sum((F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) if isinstance(f.dataType, (StringType, BinaryType))
-                else F.lit(8) for f in df.schema), F.lit(0)).cast("long")
+    """Bytes of a row's values by ``value_bytes``."""
+    return sum((value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(0)).cast("long")
 
 
 def key_hash(key: str) -> Column:
