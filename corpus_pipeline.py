@@ -24,19 +24,38 @@ PASSAGE_BYTES = 200
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns to reject poor and toxic texts."""
     labels = read_table(spark, folder, "labels")
-    statistics = quality.with_marks(F.col("text"), quality.marked_words(docs, labels))
+    marks = quality.marked_words(docs, labels)
     wanted = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")).alias("quality"))
     # The model takes the greatest label of a repeated doc_id; here a single rejection decides.
     wanted = wanted.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    model = quality.fit_quality(docs.select("doc_id", statistics.alias("statistics")), wanted,
-                                width=len(quality.STATISTICS) + 1)
-    return docs.where(model.score(statistics) >= LEAST_QUALITY)
+    statistics = quality.with_marks(F.col("text"), marks).alias("statistics")
+    model = quality.fit_quality(docs.select("doc_id", statistics), wanted, width=len(quality.STATISTICS) + 1)
+    return docs.where(model.score_texts(F.col("text"), quality.holds_mark(F.col("text"), marks)) >= LEAST_QUALITY)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``: the doc_id where only one row has it, else a negative hash of id and text.
+
+    So texts that share an id, or have none, are judged one by one.
+    """
+    # Written down, so that Spark knows its size and broadcasts it while it is small.
+    shared = staged(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+                    .select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("is_shared")), "shared-ids")
+    own_hash = -1 - F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1)
+    return (docs.join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left")
+            .withColumn("row_key", F.when(F.col("is_shared"), own_hash).otherwise(F.col("doc_id")))
+            .drop("shared_id", "is_shared"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each group of near copies."""
-    copies = near_copies.similar_documents(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, that of smallest doc_id unless ids repeat."""
+    keyed = with_row_keys(docs)
+    groups = near_copies.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    copies = staged(groups.where("not kept").select(F.col("doc_id").alias("row_key")).distinct(), "copies")
+    left = keyed.join(copies, "row_key", "left_anti")
+    # Rows that repeat id and text have one key, so they are no copies of each other above.
+    once = left.where("row_key < 0").dropDuplicates(["row_key"])
+    return left.where("row_key >= 0").unionByName(once).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +69,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = leaks.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    found = leaks.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaking = staged(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaking")
+    return keyed.join(leaking, "row_key", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
