@@ -45,11 +45,12 @@ JOBS: dict[str, Job] = {
                  "calls_jdbc_append", "rolling_call_files", "tumbling_call_counts",
                  "tumbling_success_duration", "sliding_success_duration", "longest_call_bounded",
                  "longest_call_ordered", "arrival_tumbling_count", "arrival_sliding_count",
-                 "station_hourly_summary", "call_archive_merge", "station_peak_load"]),
+                 "station_hourly_summary", "call_archive_merge", "station_peak_load",
+                 "callee_busy_streaks", "caller_statements"]),
         (lines, ["parse_call_lines", "call_table_scan", "ingest_quality_counts",
                  "call_ingest_dedup", "call_feed_load", "window_apply_count", "union_call_streams",
                  "phone_directory_dedup", "directory_conflicts", "failed_login_runs", "suspicious_login_users",
-                 "login_break_ins", "login_ingest_dedup"]),
+                 "login_break_ins", "login_sessions", "login_ingest_dedup"]),
         (text, ["batch_word_count", "ranked_word_count", "running_word_count",
                 "comma_file_word_count", "udtf_word_count", "word_count_changelog",
                 "word_count_hash_upsert", "resumable_word_count", "tokenize_lines",

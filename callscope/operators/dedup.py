@@ -17,6 +17,12 @@ from callscope.sources.call_lines import parse_call_lines
 MAX_PARTITION_VALUES = 10_000
 
 
+def first_deliveries(calls: DataFrame) -> DataFrame:
+    """Each distinct call once (equal in all six fields, null equal to null), with its smallest ``seq``."""
+    return (calls.groupBy(*CALL_FIELDS).agg(F.min(F.struct("seq", "arrival_ts")).alias("first"))
+            .select("first.seq", *CALL_FIELDS, "first.arrival_ts"))
+
+
 def redelivered_calls(calls: DataFrame) -> DataFrame:
     """Calls seen two or more times (equal in all six fields, null equal to null)."""
     return (calls.groupBy(*CALL_FIELDS)

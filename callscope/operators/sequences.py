@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.operators.dedup import first_deliveries
 from callscope.operators.ordered import next_rows, plan_buckets, previous_value, running_sum
 from callscope.session import written
 
@@ -201,3 +202,37 @@ def station_handover_gaps(calls: DataFrame, within_ms: int = 10_000,
     return (prev.filter(F.col("__prev").isNotNull() & (F.col("__prev.sid") != F.col("sid"))
                         & (gap < F.lit(within_ms)))
             .select("call_out", "seq", F.col("__prev.sid").alias("prev_sid"), "sid", gap.alias("gap")))
+
+
+def callee_busy_streaks(calls: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """Longest series of consecutive busy answers of each callee, in arrival order.
+
+    A call delivered again counts where it came first.  Calls are numbered by
+    the other calls before them, so a streak is a group of its own and no
+    callee's calls are gathered.
+    """
+    once = first_deliveries(calls.filter(F.col("call_in").isNotNull()))
+    busy = F.coalesce(F.col("call_type") == "busy", F.lit(False))
+    numbered = running_sum(once.select("call_in", "seq", "arrival_ts", busy.alias("busy")), ["call_in"], ["seq"],
+                           (~F.col("busy")).cast("bigint"), "run", rows_per_bucket=rows_per_bucket)
+    return (numbered.filter("busy").groupBy("call_in", "run")
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("n_busy"),
+                 F.min_by("arrival_ts", "seq").alias("first_ts"), F.max_by("arrival_ts", "seq").alias("last_ts"))
+            .drop("run"))
+
+
+def login_sessions(logins: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """Each successful login with the user's next login or logout, which ends the session.
+
+    Rows with one id are one event; all other event types are ignored.  A
+    session that nothing ends yet has nulls for its end.
+    """
+    rows = (logins.filter(F.col("event_type").isin("success", "logout") & F.col("user_name").isNotNull()
+                          & F.col("event_time").isNotNull()).dropDuplicates(["id"]))
+    ahead = next_rows(rows, ["user_name"], ["event_time", "id"], ["id", "event_time", "event_type"], 1,
+                      rows_per_bucket=rows_per_bucket)
+    ended_by = F.when(F.col("next1_event_type") == "success", "login").otherwise(F.col("next1_event_type"))
+    return (ahead.filter("event_type = 'success'")
+            .select(F.col("id").alias("login_id"), "user_name", F.col("event_time").alias("login_time"),
+                    F.col("next1_id").alias("end_id"), F.col("next1_event_time").alias("end_time"),
+                    ended_by.alias("ended_by")))

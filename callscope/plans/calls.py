@@ -10,10 +10,12 @@ from callscope.operators import aggregates, alerts, enrich, lateness, routing, s
 from callscope.operators.dedup import merge_calls, redelivered_calls as _redelivered
 from callscope.operators.load import station_peak_load as _station_peak_load
 from callscope.operators.ordered import running_count, running_sum
+from callscope.operators.sequences import callee_busy_streaks as _callee_busy_streaks
 from callscope.operators.sequences import failed_call_runs as _failed_call_runs
 from callscope.operators.sequences import gap_from_first, gap_from_previous
 from callscope.operators.sequences import repeat_call_pairs as _repeat_call_pairs
 from callscope.operators.sequences import station_handover_gaps as _station_handover_gaps
+from callscope.operators.statements import caller_statements as _caller_statements
 from callscope.operators.words import changelog_rows
 from callscope.schemas import CALL_TABLE_COLUMNS
 from callscope.sinks.files import call_lines_by_bucket
@@ -244,3 +246,13 @@ def call_archive_merge(spark: SparkSession, folder: str) -> DataFrame:
 def station_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     """The most calls in progress at once per station, when first and for how long."""
     return _station_peak_load(calls(spark, folder))
+
+
+def callee_busy_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive busy answers per callee, to find lines that stay busy."""
+    return _callee_busy_streaks(calls(spark, folder))
+
+
+def caller_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Itemised daily statement of each caller, with names and running talk time."""
+    return _caller_statements(calls(spark, folder), directory(spark, folder))

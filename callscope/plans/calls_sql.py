@@ -408,3 +408,26 @@ SELECT sid, CAST(peak_calls AS BIGINT) AS peak_calls, make_timestamp(min(t) * 10
        CAST(sum(next_t - t) AS BIGINT) AS peak_ms
 FROM n JOIN p USING (sid) WHERE n_calls = peak_calls GROUP BY sid, peak_calls
 """
+
+_FIRST_DELIVERIES = """SELECT sid, call_out, call_in, call_type, call_time, duration, min(seq) AS seq,
+       arg_min(arrival_ts, seq) AS arrival_ts FROM call_records GROUP BY ALL"""
+
+CALLEE_BUSY_STREAKS_SQL = f"""
+WITH r AS (
+  SELECT *, count(*) FILTER (call_type IS DISTINCT FROM 'busy') OVER (PARTITION BY call_in ORDER BY seq) AS run
+  FROM ({_FIRST_DELIVERIES}) WHERE call_in IS NOT NULL)
+SELECT call_in, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_busy,
+       arg_min(arrival_ts, seq) AS first_ts, arg_max(arrival_ts, seq) AS last_ts
+FROM r WHERE call_type = 'busy' GROUP BY call_in, run
+"""
+
+CALLER_STATEMENTS_SQL = f"""
+WITH i AS (
+  SELECT *, CAST(make_timestamp(call_time * 1000) AS DATE) AS call_date FROM ({_FIRST_DELIVERIES})
+  WHERE call_type = 'success' AND call_out IS NOT NULL AND call_time IS NOT NULL AND duration > 0),
+n AS (SELECT phone_number, min(name) AS callee_name FROM phone_book GROUP BY phone_number)
+SELECT seq, call_out, call_date, row_number() OVER w AS item_no, call_in, callee_name, call_time, duration,
+       CAST(sum(duration) OVER w AS BIGINT) AS total
+FROM i LEFT JOIN n ON call_in = phone_number
+WINDOW w AS (PARTITION BY call_out, call_date ORDER BY call_time, seq)
+"""

@@ -10,6 +10,7 @@ from callscope.operators.enrich import directory_conflicts as _directory_conflic
 from callscope.operators.dedup import dedup_logins, distinct_calls_from_lines
 from callscope.operators.sequences import failed_login_runs as _failed_login_runs
 from callscope.operators.sequences import login_break_ins as _login_break_ins
+from callscope.operators.sequences import login_sessions as _login_sessions
 from callscope.operators.sequences import suspicious_login_users as _suspicious
 from callscope.schemas import CALL_FIELDS
 from callscope.sources import csv_table
@@ -103,6 +104,11 @@ def login_break_ins(spark: SparkSession, folder: str) -> DataFrame:
     return _login_break_ins(logins(spark, folder))
 
 
+def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every successful login with what ended its session."""
+    return _login_sessions(logins(spark, folder))
+
+
 def login_ingest_dedup(spark: SparkSession, folder: str) -> DataFrame:
     good, _ = dedup_logins(logins(spark, folder))
     return good

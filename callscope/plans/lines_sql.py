@@ -120,3 +120,13 @@ SELECT r.id AS success_id, r.user_name, r.event_time AS success_time, f.n_failur
 FROM r JOIN f ON f.user_name = r.user_name AND f.others = r.others - 1
 WHERE r.event_type = 'success' AND f.n_failures >= 3 AND r.event_time - r.third_last < 10
 """
+
+LOGIN_SESSIONS_SQL = """
+SELECT id AS login_id, user_name, event_time AS login_time, end_id, end_time,
+       CASE end_type WHEN 'success' THEN 'login' ELSE end_type END AS ended_by
+FROM (SELECT *, lead(id) OVER w AS end_id, lead(event_time) OVER w AS end_time, lead(event_type) OVER w AS end_type
+      FROM (SELECT DISTINCT * FROM login_events WHERE event_type IN ('success', 'logout')
+            AND user_name IS NOT NULL AND event_time IS NOT NULL)
+      WINDOW w AS (PARTITION BY user_name ORDER BY event_time, id))
+WHERE event_type = 'success'
+"""

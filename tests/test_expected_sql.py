@@ -21,7 +21,8 @@ ORDERED = ["station_count_changelog", "running_success_duration", "gap_from_prev
            "failed_call_alerts", "named_failure_alerts", "failed_call_runs",
            "late_window_counts", "late_rows", "tumbling_call_counts",
            "sliding_success_duration", "longest_call_bounded", "longest_call_ordered",
-           "failed_login_runs", "login_break_ins", "station_peak_load", "running_word_count",
+           "failed_login_runs", "login_break_ins", "login_sessions", "station_peak_load",
+           "callee_busy_streaks", "caller_statements", "running_word_count",
            "word_count_changelog"]
 
 
