@@ -211,7 +211,8 @@ def cut_repeats(docs: DataFrame, width: int = 100, whole_characters: bool = Fals
     doc_id come first; documents that share an id are ordered by a hash of
     their text, and rows that repeat both id and text count as one document.
     """
-    cut = F.arrow_udf(lambda t, s, b: _cut(t, s, b, whole_characters), CUT)
+    # Called nondeterministic, else a filter on the result cuts every text a second time, in a second Python worker.
+    cut = F.arrow_udf(lambda t, s, b: _cut(t, s, b, whole_characters), CUT).asNondeterministic()
     # Id and text travel as join columns only: the texts are then shuffled the same way here and for the
     # comparison of single windows, and Spark writes that shuffle once.
     own = {"doc_id": F.when(F.col("id") > NO_ID + NO_ID_MASK, F.col("id")), "text": F.col("text")}

@@ -48,6 +48,12 @@ def test_repeated_passages_are_cut_once(spark):
     assert left[2].n_chars == len(left[2].text)
 
 
+def test_texts_are_cut_in_one_pass_of_python(spark):
+    docs = documents(spark, [(1, words(12, 60)), (2, words(12, 60))])
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_repeats_among_documents_without_id(spark):
     rows = [(None, words(100 + i, 5 + i % 50)) for i in range(1_500)]
     docs = documents(spark, rows + [(None, words(50, 60) + str(i)) for i in range(3)])
