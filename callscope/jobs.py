@@ -46,7 +46,7 @@ JOBS: dict[str, Job] = {
                  "tumbling_success_duration", "sliding_success_duration", "longest_call_bounded",
                  "longest_call_ordered", "arrival_tumbling_count", "arrival_sliding_count",
                  "station_hourly_summary", "call_archive_merge", "station_peak_load",
-                 "callee_busy_streaks", "caller_statements"]),
+                 "callee_busy_streaks", "caller_statements", "cloned_callers", "window_delay_choice"]),
         (lines, ["parse_call_lines", "call_table_scan", "ingest_quality_counts",
                  "call_ingest_dedup", "call_feed_load", "window_apply_count", "union_call_streams",
                  "phone_directory_dedup", "directory_conflicts", "failed_login_runs", "suspicious_login_users",

@@ -9,7 +9,7 @@ Counts and late rows come from the same replayed watermark, so they agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.timefmt import millis_to_ts
@@ -128,3 +128,30 @@ def late_window_emissions(calls: DataFrame, size_ms: int = 10_000, slide_ms: int
     corrected = (late_window_corrections(calls, size_ms, slide_ms, delay_ms, lateness_ms, rows_per_bucket)
                  .select("sid", "window_start", "window_end", F.lit("corrected").alias("kind"), "seq", "n"))
     return fired.unionByName(corrected)
+
+
+def window_delay_choice(calls: DataFrame, shares: tuple[int, ...] = (900, 950, 990, 999), size_ms: int = 5000,
+                        rows_per_bucket: int | None = None) -> DataFrame:
+    """The least watermark delay with which a share of the calls is in time for its tumbling window.
+
+    ``shares`` are in 1000.  Returns ``per_1000, delay_ms, n_late`` (calls still
+    late with that delay), and nothing where no call has a station and a time.
+    Each call has a least delay of its own, so one replay answers all shares.
+    """
+    timed = with_watermark_replay(calls, 0, rows_per_bucket=rows_per_bucket).filter(F.col("sid").isNotNull())
+    t = F.col("call_time")
+    window_end = t - F.pmod(t, F.lit(size_ms)) + size_ms
+    needed = F.greatest(F.lit(0), F.coalesce(F.col("wm") - window_end + 2, F.lit(0))).cast("bigint")
+    delays = materialize(timed.groupBy(needed.alias("delay_ms")).agg(F.count("*").alias("n")))
+    total = delays.agg(F.sum("n")).first()[0] or 0
+    # Summed within blocks of about a minute, which hold few delays each, and over the blocks before them.
+    delays = delays.withColumn("block", F.shiftright("delay_ms", 16))
+    earlier = delays.groupBy("block").agg(F.sum("n").alias("n_block")).select(
+        "block", (F.sum("n_block").over(Window.orderBy("block")) - F.col("n_block")).alias("n_earlier"))
+    in_time = (delays.withColumn("n_here", F.sum("n").over(Window.partitionBy("block").orderBy("delay_ms")))
+               .join(earlier, "block").withColumn("n_in_time", F.col("n_earlier") + F.col("n_here")))
+    wanted = F.array(*map(F.lit, shares)).cast("array<bigint>")
+    reached = F.filter(wanted, lambda share: (F.col("n_in_time") * 1000 >= share * total)
+                       & ((F.col("n_in_time") - F.col("n")) * 1000 < share * total))
+    return in_time.select(F.explode(reached).alias("per_1000"), "delay_ms",
+                          (F.lit(total) - F.col("n_in_time")).cast("bigint").alias("n_late"))

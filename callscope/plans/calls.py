@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.timefmt import utc_millis_text
 from callscope.operators import aggregates, alerts, enrich, lateness, routing, sketches, windows
+from callscope.operators.clones import cloned_callers as _cloned_callers
 from callscope.operators.dedup import merge_calls, redelivered_calls as _redelivered
 from callscope.operators.load import station_peak_load as _station_peak_load
 from callscope.operators.ordered import running_count, running_sum
@@ -256,3 +257,13 @@ def callee_busy_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def caller_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Itemised daily statement of each caller, with names and running talk time."""
     return _caller_statements(calls(spark, folder), directory(spark, folder))
+
+
+def cloned_callers(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans in which a caller talks at two or more stations at once, to find cloned SIM cards."""
+    return _cloned_callers(calls(spark, folder))
+
+
+def window_delay_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark delay that counts 90, 95, 99 and 99.9% of all calls in time."""
+    return lateness.window_delay_choice(calls(spark, folder))

@@ -431,3 +431,32 @@ SELECT seq, call_out, call_date, row_number() OVER w AS item_no, call_in, callee
 FROM i LEFT JOIN n ON call_in = phone_number
 WINDOW w AS (PARTITION BY call_out, call_date ORDER BY call_time, seq)
 """
+
+# Looks at every span between two changes and counts the stations that have a call in it.
+CLONED_CALLERS_SQL = """
+WITH c AS (
+  SELECT DISTINCT call_out, sid, call_time::HUGEINT AS s, call_time::HUGEINT + 1000 * duration::HUGEINT AS e
+  FROM call_records WHERE call_type = 'success' AND sid IS NOT NULL AND call_out IS NOT NULL
+    AND call_time > 0 AND duration > 0 AND call_time::HUGEINT + 1000 * duration::HUGEINT <= 9223372036854775807),
+b AS (SELECT call_out, s AS t FROM c UNION SELECT call_out, e FROM c),
+g AS (SELECT call_out, t, lead(t) OVER (PARTITION BY call_out ORDER BY t) AS u FROM b),
+m AS (SELECT g.call_out, t, u, list(DISTINCT sid) AS sids FROM g JOIN c ON c.call_out = g.call_out AND s <= t AND e > t
+      GROUP BY g.call_out, t, u HAVING count(DISTINCT sid) >= 2),
+f AS (SELECT *, t IS DISTINCT FROM lag(u) OVER (PARTITION BY call_out ORDER BY t) AS begins FROM m),
+k AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY call_out ORDER BY t) AS clash FROM f)
+SELECT call_out, min(t)::BIGINT AS clash_start, max(u)::BIGINT AS clash_end,
+       len(list_distinct(flatten(list(sids))))::BIGINT AS n_stations
+FROM k GROUP BY call_out, clash
+"""
+
+WINDOW_DELAY_CHOICE_SQL = """
+WITH t AS (SELECT sid, call_time - (call_time % 5000 + 5000) % 5000 + 5000 AS e, max(call_time) OVER (
+             ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM call_records WHERE call_time IS NOT NULL),
+d AS (SELECT greatest(0, coalesce(seen - e + 2, 0)) AS delay, count(*) AS n FROM t WHERE sid IS NOT NULL GROUP BY 1),
+r AS (SELECT delay, sum(n) OVER (ORDER BY delay) AS n_in_time, sum(n) OVER () AS total FROM d)
+SELECT per_1000::BIGINT, min(delay)::BIGINT AS delay_ms, min(total - n_in_time) FILTER (first)::BIGINT AS n_late
+FROM (SELECT *, delay = min(delay) OVER (PARTITION BY per_1000) AS first
+      FROM r, (VALUES (900), (950), (990), (999)) AS s(per_1000) WHERE n_in_time * 1000 >= per_1000 * total)
+GROUP BY per_1000
+"""

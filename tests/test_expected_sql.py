@@ -22,7 +22,8 @@ ORDERED = ["station_count_changelog", "running_success_duration", "gap_from_prev
            "late_window_counts", "late_rows", "tumbling_call_counts",
            "sliding_success_duration", "longest_call_bounded", "longest_call_ordered",
            "failed_login_runs", "login_break_ins", "login_sessions", "station_peak_load",
-           "callee_busy_streaks", "caller_statements", "running_word_count",
+           "callee_busy_streaks", "caller_statements", "cloned_callers", "window_delay_choice",
+           "running_word_count",
            "word_count_changelog"]
 
 
