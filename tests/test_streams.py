@@ -7,6 +7,8 @@ import sys
 import tempfile
 import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from callscope.sinks.files import call_lines_by_bucket, start_rolling_files
 from callscope.sinks.kv import BATCH_ROWS, _batches, upsert_hash, upsert_latest
 from callscope.sources.tables import read_table
 from callscope.streaming import keyed, wordcount
-from callscope.streaming.alerts import failure_alerts_stream, use_rocksdb_state
+from callscope.streaming.alerts import (CALLEE_GROUPS, WallClockAlertProcessor, failure_alerts_stream,
+                                        use_rocksdb_state)
 from callscope.streaming.exact import ExactWindowCounts
 from callscope.streaming.windows import tumbling_counts_stream
 
@@ -154,6 +157,84 @@ def test_alert_stream_with_clock_column(spark):
         [t0 + dt.timedelta(seconds=8), t0 + dt.timedelta(seconds=16)]
 
 
+def test_wall_clock_alerts_share_timers(spark):
+    """Thousands of callees with failures need no timer each, and every one gets its alert."""
+    callees = spark.range(3000).select(F.col("id").cast("string").alias("call_in"), "id")
+    fails = callees.select((2 * F.col("id")).alias("seq"), "call_in", F.lit("fail").alias("call_type"))
+    others = (callees.filter("id % 3 = 0")
+              .select((2 * F.col("id") + 1).alias("seq"), "call_in", F.lit("busy").alias("call_type")))
+    folder, ck = tempfile.mkdtemp(prefix="wall-clock-"), tempfile.mkdtemp(prefix="ck-")
+    rows = fails.unionByName(others)
+    rows.coalesce(1).write.mode("append").parquet(folder)
+    use_rocksdb_state(spark)
+    alerts = failure_alerts_stream(spark.readStream.schema(rows.schema).parquet(folder), timeout_s=1)
+    q = (alerts.writeStream.format("memory").queryName("wall_clock").outputMode("append")
+         .option("checkpointLocation", ck).trigger(processingTime="1 second").start())
+    end = time.time() + 120
+    while spark.table("wall_clock").count() < 2000 and time.time() < end:
+        assert q.exception() is None
+        time.sleep(1)
+    timers = [op["customMetrics"]["numRegisteredTimers"] for p in q.recentProgress for op in p["stateOperators"]]
+    q.stop()
+    assert (sorted(int(r["call_in"]) for r in spark.table("wall_clock").collect())
+            == [i for i in range(3000) if i % 3])
+    assert 0 < max(timers) <= CALLEE_GROUPS
+
+
+class GroupState:
+    """Stands in for the handle, the list state and the clock of one group of callees."""
+
+    def __init__(self):
+        self.rows, self.now_ms, self.timers = [], 0, set()
+
+    def getListState(self, name, schema):
+        return self
+
+    def get(self):
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.rows = rows
+
+    def clear(self):
+        self.rows = []
+
+    def registerTimer(self, ms):
+        self.timers.add(ms)
+
+    def getCurrentProcessingTimeInMs(self):
+        return self.now_ms
+
+
+def test_wall_clock_deadlines_match_the_row_rule():
+    rng = np.random.default_rng(5)
+    state, processor = GroupState(), WallClockAlertProcessor(8_000_000)
+    processor.init(state)
+    got, want, pending = [], [], {}
+    for batch in range(60):
+        state.now_ms += int(rng.integers(500, 6000))
+        now = state.now_ms * 1000
+        n = int(rng.integers(1, 9))
+        pdf = pd.DataFrame({"call_in": rng.choice(list("ABCDE"), n), "seq": batch * 10 + rng.permutation(n),
+                            "is_fail": rng.random(n) < 0.7})
+        for frame in processor.handleInputRows((0,), iter([pdf[:n // 2], pdf[n // 2:]]), state):
+            got += frame.itertuples(index=False, name=None)
+        if any(ms <= state.now_ms for ms in state.timers):
+            state.timers = {ms for ms in state.timers if ms > state.now_ms}
+            for frame in processor.handleExpiredTimer((0,), state, None):
+                got += frame.itertuples(index=False, name=None)
+        want += [(callee, us) for callee, us in pending.items() if us <= now]
+        pending = {callee: us for callee, us in pending.items() if us > now}
+        for row in pdf.sort_values("seq").itertuples():
+            if row.is_fail:
+                pending.setdefault(row.call_in, now + 8_000_000)
+            else:
+                pending.pop(row.call_in, None)
+        assert dict(state.rows) == pending
+        assert {-(-us // 1000) for us in pending.values()} <= state.timers
+    assert want and sorted(got) == sorted(want)
+
+
 def test_native_tumbling_stream_closes_windows(spark):
     rows = [(1, "s", "A", "B", "busy", 1000, 0, None), (2, "s", "A", "B", "busy", 4999, 0, None),
             (3, "s", "A", "B", "busy", 5000, 0, None), (4, None, "A", "B", "busy", 60000, 0, None),
