@@ -9,15 +9,15 @@ and clears the state.  Deadlines still pending at the end of input fire.
 
 After any non-failure the state is empty, so a callee's rows split into
 independent *runs*: the failures between two non-failures plus the
-non-failure that ends them.  Runs are numbered with a bucketed running count
-(no callee is sorted in one task) and summarised by an aggregate.  A run
-whose failures all fall before its first deadline has at most one alert,
-decided in SQL from the summary; these are nearly all runs.  Longer runs are
-cut into independent segments wherever two consecutive failures are at least
-the timeout apart (the pending deadline has fired by then, so the state is
-empty), distributed by ``(callee, run, segment)`` and folded in arrival order
-by a pandas function that streams over the sorted partition, so memory stays
-constant however long a segment is.
+non-failure that ends them.  A run is cut into independent *segments* wherever
+two consecutive failures are at least the timeout apart (the pending deadline
+has fired by then, so the state is empty).  Runs and segments are numbered in
+one sort per callee; only callees with more calls than a bucket holds need the
+bucketed running counts.  A segment whose failures all fall before its first
+deadline has at most one alert, decided in SQL from a summary; these are nearly
+all segments.  Longer ones are distributed by ``(callee, run, segment)`` and
+folded in arrival order by a pandas function that streams over the sorted
+partition, so memory stays constant however long a segment is.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import (previous_value, rows_per_bucket_setting, running_count,
+from callscope.operators.ordered import (plan_buckets, previous_value, rows_per_bucket_setting, running_count,
                                          running_sum)
-from callscope.session import materialize
+from callscope.session import materialize, written
 
 ALERT_TIMEOUT_S = 8
 
@@ -79,53 +79,44 @@ def failure_alerts(calls: DataFrame, clock_col: str = "arrival_ts",
                    order_col: str = "seq", partitions: int | None = None,
                    rows_per_bucket: int | None = None) -> DataFrame:
     """One row per alert: ``call_in`` and ``alert_ts`` (the deadline)."""
+    summary, folded = _judged_segments(calls, clock_col, timeout_s, key, order_col, partitions, rows_per_bucket)
+    found = summary.filter("fires").select("call_in", "alert_us").unionByName(folded)
+    return found.select("call_in", F.timestamp_micros("alert_us").alias("alert_ts"))
+
+
+def _judged_segments(calls: DataFrame, clock_col: str, timeout_s: int, key: str, order_col: str,
+                     partitions: int | None, rows_per_bucket: int | None) -> tuple[DataFrame, DataFrame]:
+    """All segments with their failures, first deadline and whether it fires; and the alerts of the long ones."""
     timeout_us = timeout_s * 1_000_000
     rows = (calls.filter(F.col(key).isNotNull() & F.col("call_type").isNotNull())
             .select(F.col(key).alias("call_in"), order_col,
                     F.unix_micros(F.col(clock_col)).alias("clock_us"),
                     (F.col("call_type") == "fail").alias("is_fail")))
-    other = (~F.col("is_fail")).cast("bigint")
-    numbered = running_sum(rows, ["call_in"], [order_col], other, "__others",
-                           rows_per_bucket=rows_per_bucket)
-    # A failure belongs to the run after the non-failures before it; a
-    # non-failure ends the run it follows.
-    # Written once: the summary and the long-run fold both read it.
-    runs = materialize(numbered.withColumn("run", F.col("__others") - other).drop("__others"))
-    summary = (runs.groupBy("call_in", "run")
-               .agg(F.min(F.when(F.col("is_fail"), F.col("clock_us"))).alias("first_fail"),
-                    F.max(F.when(F.col("is_fail"), F.col("clock_us"))).alias("last_fail"),
-                    F.max(F.when(~F.col("is_fail"), F.col("clock_us"))).alias("ended"))
-               .filter(F.col("first_fail").isNotNull()))
+    limit = rows_per_bucket or rows_per_bucket_setting(calls)
+    seg_key = ["call_in", "run", "seg"]
+    # Written once: the summary and the fold of long segments both read it.
+    segments = materialize(_segments(rows, order_col, timeout_us, limit))
     deadline = F.col("first_fail") + F.lit(timeout_us)
     short = F.col("last_fail") < deadline
-    single = (summary.filter(short & (F.col("ended").isNull() | (F.col("ended") >= deadline)))
-              .select("call_in", deadline.alias("alert_us")))
-    long_runs = summary.filter(~short).select("call_in", "run")
-    long_rows = runs.join(long_runs, on=["call_in", "run"], how="left_semi")
-    limit = rows_per_bucket or rows_per_bucket_setting(calls)
-    chained = None
-    if long_rows.count() > limit:
-        segmented = materialize(_segments(long_rows, order_col, timeout_us, rows_per_bucket))
-        seg_key = ["call_in", "run", "seg"]
-        sizes = segmented.filter("is_fail").groupBy(*seg_key).agg(F.count(F.lit(1)).alias("__n"))
-        big = sizes.filter(F.col("__n") > limit).select(*seg_key)
-        if big.limit(1).count():
-            # Segments larger than a bucket: the chain is found by pointer doubling.
-            chained = _chain_alerts(segmented.join(big, seg_key, "left_semi"), order_col,
-                                    timeout_us, rows_per_bucket)
-            segmented = segmented.join(big, seg_key, "left_anti")
-    else:
-        # All long runs together fit one bucket: no run can outgrow a task.
-        segmented = long_rows.withColumn("seg", F.lit(0).cast("bigint"))
+    summary = materialize(
+        segments.groupBy(*seg_key)
+        .agg(F.count_if("is_fail").alias("n_failures"),
+             F.min(F.when(F.col("is_fail"), F.col("clock_us"))).alias("first_fail"),
+             F.max(F.when(F.col("is_fail"), F.col("clock_us"))).alias("last_fail"),
+             F.max(F.when(~F.col("is_fail"), F.col("clock_us"))).alias("ended"))
+        .select(*seg_key, "n_failures", deadline.alias("alert_us"), (~short).alias("is_long"),
+                (short & (F.col("ended").isNull() | (F.col("ended") >= deadline))).alias("fires")))
+    long_segments = written(summary.filter("is_long").select(*seg_key, "n_failures"), "long-failure-segments")
+    long_rows = segments.join(long_segments.filter(F.col("n_failures") <= limit), seg_key, "left_semi")
     parts = partitions or int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (segmented.repartition(parts, "call_in", "run", "seg")
-               .sortWithinPartitions("call_in", "run", "seg", order_col))
-    folded = ordered.select("call_in", "run", "seg", "clock_us", "is_fail").mapInPandas(
-        _fold_runs(timeout_us), _FOLD_SCHEMA)
-    found = single.unionByName(folded)
-    if chained is not None:
-        found = found.unionByName(chained)
-    return found.select("call_in", F.timestamp_micros("alert_us").alias("alert_ts"))
+    ordered = long_rows.repartition(parts, *seg_key).sortWithinPartitions(*seg_key, order_col)
+    folded = ordered.select(*seg_key, "clock_us", "is_fail").mapInPandas(_fold_runs(timeout_us), _FOLD_SCHEMA)
+    big = long_segments.filter(F.col("n_failures") > limit)
+    if big.limit(1).count():
+        # Segments larger than a bucket: the chain is found by pointer doubling.
+        folded = folded.unionByName(_chain_alerts(segments.join(big, seg_key, "left_semi"), order_col,
+                                                  timeout_us, rows_per_bucket))
+    return summary, folded
 
 
 def _chain_alerts(segments: DataFrame, order_col: str, timeout_us: int,
@@ -176,24 +167,41 @@ def _chain_alerts(segments: DataFrame, order_col: str, timeout_us: int,
             .select("call_in", deadline.alias("alert_us")))
 
 
-def _segments(rows: DataFrame, order_col: str, timeout_us: int,
-              rows_per_bucket: int | None) -> DataFrame:
-    """Number the independent segments of each run (``seg``).
+def _segments(rows: DataFrame, order_col: str, timeout_us: int, limit: int) -> DataFrame:
+    """The failures and the calls that end their runs, numbered by ``run`` and segment (``seg``).
 
     A failure at least ``timeout_us`` after the run's previous failure starts a
     segment; the run's ending call belongs to the last one.
     """
-    fails = rows.filter("is_fail").select("call_in", "run", order_col, "clock_us")
-    prev = previous_value(fails, ["call_in", "run"], [order_col], "clock_us", "__prev",
-                          rows_per_bucket=rows_per_bucket)
-    starts = prev.select("call_in", "run", order_col,
-                         (F.col("__prev").isNotNull()
-                          & (F.col("clock_us") - F.col("__prev") >= F.lit(timeout_us)))
-                         .cast("bigint").alias("__start"))
-    marked = rows.join(starts, ["call_in", "run", order_col], "left").fillna(0, ["__start"])
-    numbered = running_sum(marked, ["call_in", "run"], [order_col], "__start", "seg",
-                           rows_per_bucket=rows_per_bucket)
-    return numbered.drop("__start")
+    busy = written(rows.groupBy("call_in").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > limit)
+                   .select("call_in"), "busy-callees")
+    row = F.struct("is_fail", "clock_us")
+    order = Window.partitionBy("call_in").orderBy(order_col)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    some_busy = busy.limit(1).count() > 0
+    # Few callees have more calls than a bucket holds.
+    others = rows.join(F.broadcast(busy), "call_in", "left_anti") if some_busy else rows
+    numbered = (_starts(others.withColumn("__prev", F.lag(row).over(order)), timeout_us)
+                .withColumn("run", F.sum("__new_run").over(so_far))
+                .withColumn("seg", F.sum("__new_seg").over(so_far)))
+    if some_busy:
+        calls = rows.join(F.broadcast(busy), "call_in", "left_semi").withColumn("__row", row)
+        buckets = plan_buckets(calls, order_col, limit)
+        starts = materialize(_starts(previous_value(calls, ["call_in"], [order_col], "__row", "__prev", buckets=buckets)
+                                     .drop("__row"), timeout_us))
+        runs = running_sum(starts, ["call_in"], [order_col], "__new_run", "run", buckets)
+        numbered = numbered.unionByName(running_sum(runs, ["call_in"], [order_col], "__new_seg", "seg", buckets))
+    return numbered.drop("__new_run", "__new_seg")
+
+
+def _starts(rows: DataFrame, timeout_us: int) -> DataFrame:
+    """Mark where runs and segments start, given each call's previous one; calls outside all runs are left out."""
+    after_fail = F.coalesce(F.col("__prev.is_fail"), F.lit(False))
+    apart = F.coalesce(F.col("clock_us") - F.col("__prev.clock_us") >= F.lit(timeout_us), F.lit(False))
+    return (rows.filter(F.col("is_fail") | after_fail)
+            .withColumn("__new_run", (F.col("is_fail") & ~after_fail).cast("bigint"))
+            .withColumn("__new_seg", (F.col("is_fail") & (~after_fail | apart)).cast("bigint"))
+            .drop("__prev"))
 
 
 def alerts_per_hour(alerts: DataFrame) -> DataFrame:
@@ -208,18 +216,14 @@ def callee_alert_summary(calls: DataFrame, clock_col: str = "arrival_ts",
     """Per callee with a failure: alerts, failures and the longest run of consecutive failures.
 
     A run is the failures between two other calls of the callee in arrival
-    order; its length is a count per run, so no callee is ever gathered.
+    order; its length is the sum over its segments, so no callee is ever gathered.
     """
-    rows = calls.filter(F.col("call_in").isNotNull() & F.col("call_type").isNotNull())
-    other = (F.col("call_type") != "fail").cast("bigint")
-    numbered = running_sum(rows.select("call_in", "seq", "call_type"), ["call_in"], ["seq"],
-                           other, "__others", rows_per_bucket=rows_per_bucket)
-    fails = numbered.filter(F.col("call_type") == "fail")
-    runs = fails.groupBy("call_in", "__others").agg(F.count(F.lit(1)).alias("len"))
-    per_callee = runs.groupBy("call_in").agg(F.sum("len").alias("n_failures"),
-                                              F.max("len").alias("longest_fail_run"))
-    found = (failure_alerts(calls, clock_col, timeout_s, rows_per_bucket=rows_per_bucket)
-             .groupBy("call_in").agg(F.count(F.lit(1)).alias("n_alerts")))
-    return (per_callee.join(found, "call_in", "left")
-            .select("call_in", F.coalesce("n_alerts", F.lit(0)).alias("n_alerts"),
-                    "n_failures", "longest_fail_run"))
+    summary, folded = _judged_segments(calls, clock_col, timeout_s, "call_in", "seq", None, rows_per_bucket)
+    counted = summary.select("call_in", "run", "n_failures",
+                             F.coalesce(F.col("fires").cast("bigint"), F.lit(0)).alias("n_alerts"))
+    found = folded.select("call_in", F.lit(None).cast("bigint").alias("run"),
+                          F.lit(0).cast("bigint").alias("n_failures"), F.lit(1).cast("bigint").alias("n_alerts"))
+    runs = (counted.unionByName(found).groupBy("call_in", "run")
+            .agg(F.sum("n_failures").alias("len"), F.sum("n_alerts").alias("n_alerts")))
+    return runs.groupBy("call_in").agg(F.sum("n_alerts").alias("n_alerts"), F.sum("len").alias("n_failures"),
+                                       F.max("len").alias("longest_fail_run"))

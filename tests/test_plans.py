@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.jobs import JOBS
+from callscope.operators import alerts
 from callscope.operators.enrich import lookup_names
 from callscope.operators.ordered import ROWS_PER_BUCKET_CONF
 from callscope.operators.sequences import gap_from_first
+from callscope.session import materialize
+from callscope.sources.tables import read_table
 
 from testkit import data_folder
 
@@ -91,6 +94,16 @@ def test_table_function_is_inlined(spark):
     assert not [l for l in lines if "Join" in l]
 
 
+def test_failure_runs_are_numbered_without_joins(spark, monkeypatch):
+    """Callees with fewer calls than a bucket are numbered in one sort, however many buckets the table would fill."""
+    plans = []
+    monkeypatch.setattr(alerts, "materialize", lambda df: plans.append(plan_lines(df)) or materialize(df))
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    assert calls.count() > 5 * 300
+    alerts.callee_alert_summary(calls, rows_per_bucket=300)
+    assert plans and not [line for lines in plans for line in lines if "Join" in line]
+
+
 def test_hot_keys_of_lookups_are_split(spark):
     """One caller makes most calls; the join spreads that caller's calls over several tasks and reads them once."""
     small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
