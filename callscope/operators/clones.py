cloned_callers: shuffle the calls once, by caller

Symptom: cloned_callers shuffled about ten times the size of the table it reads, and wrote most of it to the checkpoint folder as well.
Evidence: On 2.19 million calls (0.05 GB) its plan had 22 exchanges, most for totals per caller and time range that were nearly as many as the calls: 472 MB shuffled, 0.34 GB of disk, 58 CPU seconds, at most 87 MB of execution memory in a task.
Fix: Only callers with too many calls for one task are cut into time ranges. All other calls are shuffled once by caller, and every window finds them in place; starts and ends are ordered instead of summed up first. The table is read twice, as the ranges and busy callers are planned from it.
Effect: at 1 GB of input CPU 1434 -> 516 s, shuffle 5.65 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.72 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 504 -> 76 MB; at 6 GB of input CPU 6782 -> 1412 s, shuffle 37.63 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 4.35 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 1308 -> 498 s, shuffle 5.61 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.72 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 504 -> 75 MB.

@@ -8,15 +8,15 @@ the calls of a busy desk into time ranges that run in different tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import plan_buckets, running_sum
+from callscope.operators.ordered import Buckets, apart_when_busy, plan_buckets, running_sum
 from callscope.session import materialize
 
 
-def presence_changes(calls: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
-    """``call_out, sid, at, arrives``: when a caller's calls at a station begin and end; touching calls are one.
+def call_bounds(calls: DataFrame) -> DataFrame:
+    """``call_out, sid, at, ends``: two rows for each call in progress, its start and its end.
 
     Only successful calls with both keys, a start above 0 (0 is an unset clock)
     and a duration above 0 count, and none whose end exceeds 64 bits.
@@ -24,14 +24,24 @@ def presence_changes(calls: DataFrame, rows_per_bucket: int | None = None) -> Da
     end = F.try_add("call_time", F.try_multiply(F.col("duration"), F.lit(1000)))
     good = calls.filter((F.col("call_type") == "success") & F.col("sid").isNotNull() & F.col("call_out").isNotNull()
                         & (F.col("call_time") > 0) & (F.col("duration") > 0) & end.isNotNull())
-    steps = F.array(F.struct(F.col("call_time").alias("at"), F.lit(1).alias("step")),
-                    F.struct(end.alias("at"), F.lit(-1).alias("step")))
-    changes = materialize(good.select("call_out", "sid", F.explode(steps).alias("s"))
-                          .groupBy("call_out", "sid", F.col("s.at").alias("at")).agg(F.sum("s.step").alias("step"))
-                          .filter("step != 0"))
-    counted = running_sum(changes, ["call_out", "sid"], ["at"], "step", "n_calls", rows_per_bucket=rows_per_bucket)
-    return (counted.filter("n_calls = 0 or n_calls = step")
-            .select("call_out", "sid", "at", (F.col("n_calls") > 0).alias("arrives")))
+    bounds = F.array(F.struct(F.col("call_time").alias("at"), F.lit(False).alias("ends")),
+                     F.struct(end.alias("at"), F.lit(True).alias("ends")))
+    return good.select("call_out", "sid", F.inline(bounds))
+
+
+def presence_changes(calls: DataFrame, buckets: Buckets) -> DataFrame:
+    """``call_out, sid, at, arrives``: when a caller's calls at a station begin and end; touching calls are one.
+
+    Starts come before ends of the same instant, so the calls in progress only
+    drop to none where no other call goes on.
+    """
+    step = F.when(F.col("ends"), -1).otherwise(1)
+    bounds = call_bounds(calls)
+    if buckets.n > 1:  # the totals of the ranges read them again
+        bounds = materialize(bounds)
+    counted = running_sum(bounds, ["call_out", "sid"], ["at", "ends"], step, "n_calls", buckets)
+    return (counted.filter("n_calls = if(ends, 0, 1)")
+            .select("call_out", "sid", "at", (~F.col("ends")).alias("arrives")))
 
 
 def cloned_callers(calls: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
@@ -41,22 +51,30 @@ def cloned_callers(calls: DataFrame, rows_per_bucket: int | None = None) -> Data
     ms, the end being the first instant after the clash.  The stations may
     change within a clash.  Order of arrival and copies of calls do not matter.
     """
-    moments = materialize(presence_changes(calls, rows_per_bucket).groupBy("call_out", "at").agg(
-        F.collect_list(F.struct("sid", "arrives")).alias("changes"), F.count_if("arrives").alias("arrivals"),
-        F.sum(F.when(F.col("arrives"), 1).otherwise(-1)).alias("step")))
-    buckets = plan_buckets(moments, "at", rows_per_bucket)
-    present = (running_sum(moments, ["call_out"], ["at"], "step", "n", buckets)
-               .withColumn("n_before", F.col("n") - F.col("step"))
-               .withColumn("begins", (F.col("n") >= 2) & (F.col("n_before") < 2)))
-    clashes = running_sum(present, ["call_out"], ["at"], F.col("begins").cast("bigint"), "clash", buckets)
-    # At most one station is there before a clash and stays; it may have no change of its own until the clash is over.
-    staying = F.when(F.col("begins"), F.col("n") - F.col("arrivals")).otherwise(0)
-    changes = (clashes.filter("n >= 2 or n_before >= 2")
-               .select("call_out", "clash", "at", "n", "n_before", staying.alias("staying"), F.inline("changes"))
-               .filter(F.when(F.col("arrives"), F.col("n") >= 2).otherwise(F.col("n_before") >= 2)))
+    buckets = plan_buckets(call_bounds(calls), "at", rows_per_bucket, key="call_out")
+    # Few calls take part in a clash.  Written down, they are counted apart from the tasks that sort all calls.
+    changes = materialize(apart_when_busy(calls, "call_out", buckets, _changes_in_clashes))
     stations = changes.groupBy("call_out", "clash", "sid").agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.max("staying").alias("staying"),
         F.min_by("arrives", "at").alias("came_during"))
     return stations.groupBy("call_out", "clash").agg(
         F.min("first").alias("clash_start"), F.max("last").alias("clash_end"),
         (F.count_if("came_during") + F.max("staying")).alias("n_stations")).drop("clash")
+
+
+def _changes_in_clashes(calls: DataFrame, buckets: Buckets) -> DataFrame:
+    """``call_out, clash, sid, at, arrives, staying``: presences that begin or end while others make a clash."""
+    moment = Window.partitionBy("call_out", "at")
+    step = F.when(F.col("arrives"), 1).otherwise(-1)
+    changes = (presence_changes(calls, buckets).withColumn("arrivals", F.count_if("arrives").over(moment))
+               .withColumn("net", F.sum(step).over(moment)))
+    if buckets.n > 1:  # the totals of the ranges read them again
+        changes = materialize(changes)
+    present = (running_sum(changes, ["call_out"], ["at"], step, "n", buckets, with_ties=True)
+               .withColumn("n_before", F.col("n") - F.col("net"))
+               .withColumn("begins", (F.col("n") >= 2) & (F.col("n_before") < 2)))
+    clashes = running_sum(present, ["call_out"], ["at"], F.col("begins").cast("bigint"), "clash", buckets, with_ties=True)
+    # At most one station is there before a clash and stays; it may have no change of its own until the clash is over.
+    staying = F.when(F.col("begins"), F.col("n") - F.col("arrivals")).otherwise(0)
+    return (clashes.filter(F.when(F.col("arrives"), F.col("n") >= 2).otherwise(F.col("n_before") >= 2))
+            .select("call_out", "clash", "sid", "at", "arrives", staying.alias("staying")))

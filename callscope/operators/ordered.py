@@ -16,7 +16,9 @@ order value stay together.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,10 +45,16 @@ _B = "__bucket"
 
 @dataclass(frozen=True)
 class Buckets:
-    """Ranges of an integer order column: ``lows`` are the lowest values of all ranges but the first."""
+    """Ranges of an integer order column: ``lows`` are the lowest values of all ranges but the first.
+
+    Where a plan was asked to look at keys, ``busy`` are the hashes of those with
+    too many rows for one task, and ``tasks`` says how many tasks all rows fill.
+    """
 
     order_col: str
     lows: tuple[int, ...] = ()
+    busy: tuple[int, ...] = ()
+    tasks: int = 1
 
     @property
     def n(self) -> int:
@@ -77,7 +85,7 @@ def bucket_stats(order_col: str) -> list[Column]:
     return [_quantiles(order_col, QUANTILES).alias("__q"), F.count(order_col).alias("__n")]
 
 
-def _quantiles(order_col: str, parts: int) -> Column:
+def _quantiles(order_col: Column | str, parts: int) -> Column:
     """Values that cut a column into ``parts`` of equal size, each right to a ten-thousandth of all rows."""
     return F.percentile_approx(order_col, [i / parts for i in range(1, parts)], 10_000)
 
@@ -98,8 +106,21 @@ def rows_per_bucket_setting(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
 
 
+def _busy_keys(df: DataFrame, key: str, quantiles, count: int, rows_per_bucket: int, tasks: int) -> tuple[int, ...]:
+    """Hashes of keys with more rows than a task's even share, within a tenth and the whole of ``rows_per_bucket``.
+
+    A key with many rows takes up several neighbouring quantiles of the hashes,
+    which have 32 bits because quantiles are only exact up to 53.
+    """
+    if count > QUANTILES * rows_per_bucket:  # one quantile already stands for more rows than a bucket
+        sizes = df.groupBy(F.hash(key).alias("__key")).count().filter(F.col("count") > rows_per_bucket)
+        return tuple(r["__key"] for r in sizes.collect())
+    limit = min(rows_per_bucket, max(rows_per_bucket // 10, count // tasks))
+    return tuple(h for h, times in Counter(quantiles).items() if times * count > limit * QUANTILES)
+
+
 def plan_buckets(df: DataFrame, order_col: str,
-                 rows_per_bucket: int | None = None, min_buckets: int = 1) -> Buckets:
+                 rows_per_bucket: int | None = None, min_buckets: int = 1, key: str | None = None) -> Buckets:
     """Choose bucket ranges over ``order_col`` with one small aggregate job.
 
     All ranges end at quantiles, so none grows above twice its target however
@@ -109,18 +130,42 @@ def plan_buckets(df: DataFrame, order_col: str,
     ``callscope.ordered.rowsPerBucket`` or, when unset,
     ``DEFAULT_ROWS_PER_BUCKET``.  ``min_buckets`` asks for at least that many
     buckets (for parallelism) as long as each keeps ``MIN_ROWS_PER_BUCKET`` rows.
+    With ``key``, the plan also has the busy values of that column, for
+    ``apart_when_busy``.
     """
     if rows_per_bucket is None:
         rows_per_bucket = rows_per_bucket_setting(df)
-    row = df.agg(*bucket_stats(order_col)).first()
+    keys = [_quantiles(F.hash(key), QUANTILES).alias("__keys")] if key else []
+    row = df.agg(*bucket_stats(order_col), *keys).first()
     count = int(row["__n"])
     buckets = buckets_from_stats(order_col, row["__q"], count, rows_per_bucket, min_buckets)
+    if key:
+        tasks = _wanted(count, rows_per_bucket, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        busy = _busy_keys(df, key, row["__keys"], count, rows_per_bucket, tasks) if buckets.n > 1 else ()
+        buckets = replace(buckets, busy=busy, tasks=tasks)
     parts = math.ceil(_wanted(count, rows_per_bucket, min_buckets) / QUANTILES)
     if parts == 1:
         return buckets
     inner = (df.filter(F.col(order_col).isNotNull()).groupBy(buckets.expr().alias(_B))
              .agg(_quantiles(order_col, parts).alias("__q")).collect())
-    return Buckets(order_col, tuple(sorted({*buckets.lows, *(int(low) for r in inner for low in r["__q"])})))
+    return replace(buckets, lows=tuple(sorted({*buckets.lows, *(int(low) for r in inner for low in r["__q"])})))
+
+
+def apart_when_busy(df: DataFrame, key: str, buckets: Buckets,
+                    work: Callable[[DataFrame, Buckets], DataFrame]) -> DataFrame:
+    """Do ``work`` on the rows of each key, in order ranges only for the keys in ``buckets.busy``.
+
+    ``work(rows, ranges)`` must treat every key by itself.  The rows of all
+    other keys are shuffled once, by ``key``; windows and aggregates whose keys
+    include it then find them in place, and a single range needs no totals.
+    The number of tasks follows from the rows, as ``work`` may hold more than
+    the size of what was shuffled suggests.
+    """
+    if not buckets.busy:
+        return work(df.repartition(buckets.tasks, key), Buckets(buckets.order_col))
+    is_busy = F.hash(key).isin(*buckets.busy)
+    return (work(df.filter(~is_busy).repartition(buckets.tasks, key), Buckets(buckets.order_col))
+            .unionByName(work(df.filter(is_busy), buckets)))
 
 
 def _bucketed(df: DataFrame, buckets: Buckets) -> DataFrame:
@@ -135,18 +180,19 @@ def _order(order_cols: list[str]) -> list[Column]:
 
 def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: Column | str,
                 out_col: str, buckets: Buckets | None = None,
-                rows_per_bucket: int | None = None) -> DataFrame:
+                rows_per_bucket: int | None = None, with_ties: bool = False) -> DataFrame:
     """Inclusive running sum of ``value`` per key in ``order_cols`` order.
 
     ``order_cols[0]`` must be an integer column; it is the one split into
-    buckets.  Rows with a null key should be removed first.
+    buckets.  Rows with a null key should be removed first.  ``with_ties``
+    gives rows that are equal in ``order_cols`` the sum after all of them.
     """
     value_col = F.col(value) if isinstance(value, str) else value
     buckets = buckets or plan_buckets(df, order_cols[0], rows_per_bucket)
     x = _bucketed(df, buckets).withColumn("__v", value_col)
-    w = (Window.partitionBy(*keys, _B).orderBy(*_order(order_cols))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = x.withColumn("__local", F.sum("__v").over(w))
+    w = Window.partitionBy(*keys, _B).orderBy(*_order(order_cols))
+    frame = w.rangeBetween if with_ties else w.rowsBetween
+    local = x.withColumn("__local", F.sum("__v").over(frame(Window.unboundedPreceding, Window.currentRow)))
     if buckets.n == 1:
         return local.withColumn(out_col, F.col("__local")).drop(_B, "__v", "__local")
     totals = x.groupBy(*keys, _B).agg(F.sum("__v").alias("__tot"))

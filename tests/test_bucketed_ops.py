@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from callscope.operators.ordered import (next_rows, plan_buckets, prefix_max_before, previous_value,
+from callscope.operators.ordered import (apart_when_busy, next_rows, plan_buckets, prefix_max_before, previous_value,
                                          running_sum)
 
 
@@ -103,3 +103,22 @@ def test_no_range_is_too_full_with_gaps_anywhere(spark):
         assert max(r.n for r in sizes) <= 2 * rows_per_bucket
         assert len(sizes) >= 0.7 * 1_500_000 / rows_per_bucket
         assert all(a.high < b.low for a, b in zip(sizes, sizes[1:]))
+
+
+@pytest.mark.parametrize("rows_per_bucket", [50, 5_000])
+def test_only_busy_keys_are_cut_into_ranges(spark, rows_per_bucket):
+    key = F.when(F.col("id") % 5 == 0, "hot").when(F.col("id") % 100 < 99, F.col("id").cast("string"))
+    df = spark.range(60_000).select(F.col("id").alias("seq"), key.alias("k"))
+    buckets = plan_buckets(df, "seq", rows_per_bucket, key="k")
+    seen = []
+
+    def count(rows, ranges):
+        seen.append((ranges.n > 1, {r.k for r in rows.select("k").distinct().collect()}))
+        return rows.groupBy("k").count()
+
+    counts = {r.k: r["count"] for r in apart_when_busy(df, "k", buckets, count).collect()}
+    assert counts == {r.k: r["count"] for r in df.groupBy("k").count().collect()}
+    (_, others), (_, busy) = sorted(seen, key=lambda s: s[0])
+    assert [in_ranges for in_ranges, _ in seen] == [False, True]
+    assert "hot" in busy and len(busy) <= 2 and "hot" not in others
+    assert plan_buckets(df, "seq", 1_000_000, key="k").busy == ()

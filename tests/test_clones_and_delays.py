@@ -50,6 +50,16 @@ def test_stations_that_hand_over_at_one_instant(spark):
     assert cloned_callers(calls.limit(0)).collect() == []
 
 
+def test_changes_at_the_edges_of_a_clash(spark):
+    """A station left as a clash begins, or reached as it ends, is no part of it; one that is left and reached again counts once."""
+    calls = spark.createDataFrame([(0, sid, "x", "success", start * 1000, seconds) for sid, start, seconds in [
+        ("a", 1, 9), ("b", 10, 10), ("c", 10, 5), ("d", 15, 5), ("e", 20, 10),  # b with c, then with d; a and e only touch
+        ("a", 40, 20), ("b", 45, 15), ("a", 60, 5), ("c", 60, 9)]], CALLS)  # a goes on as b is followed by c
+    for rows_per_bucket in (1, 3, None):
+        assert sorted(map(tuple, cloned_callers(calls, rows_per_bucket).collect())) == [
+            ("x", 10_000, 20_000, 3), ("x", 45_000, 65_000, 3)]
+
+
 def test_chosen_delay_is_the_least_that_counts_enough(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", None]), "x", "success", rng.choice([None] + [i * 700 - int(rng.expovariate(1 / 4000))] * 9), 1)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.jobs import JOBS
-from callscope.operators import alerts
+from callscope.operators import alerts, clones
 from callscope.operators.enrich import lookup_names
 from callscope.operators.ordered import ROWS_PER_BUCKET_CONF
 from callscope.operators.sequences import gap_from_first
@@ -104,6 +104,16 @@ def test_failure_runs_are_numbered_without_joins(spark, monkeypatch):
     assert plans and not [line for lines in plans for line in lines if "Join" in line]
 
 
+def test_clashes_are_found_with_one_shuffle_of_the_calls(spark, monkeypatch):
+    """Callers with few calls are not cut into ranges, and all that is done per caller happens in one place."""
+    plans = []
+    monkeypatch.setattr(clones, "materialize", lambda df: plans.append(plan_lines(df)) or materialize(df))
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    clones.cloned_callers(calls, rows_per_bucket=1_000)
+    assert len(plans) == 1 and not [line for line in plans[0] if "Join" in line]
+    assert len([line for line in plans[0] if "Exchange" in line]) == 1
+
+
 def test_hot_keys_of_lookups_are_split(spark):
     """One caller makes most calls; the join spreads that caller's calls over several tasks and reads them once."""
     small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
