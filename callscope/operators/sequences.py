callee_busy_streaks: drop copies and number streaks in one place

Symptom: callee_busy_streaks shuffled several times the size of the table it reads.
Evidence: On 2.19 million calls (0.05 GB) copies were dropped twice, each time with a shuffle of all calls, and then all calls moved again to be numbered and joined to totals: 345 MB written and 452 MB read in shuffles, 0.35 GB of disk, 43 CPU seconds, at most 84 MB of execution memory in a task.
Fix: Calls are shuffled once by callee; copies of a call have the same callee, so they are dropped there, and the streaks numbered there too. Only busy answers move once more to be counted. Callees with too many calls for one task are still cut into ranges, planned from the calls as they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1047 -> 576 s, shuffle 4.00 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.32 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 403 -> 103 MB; at 6 GB of input CPU 4432 -> 1905 s, shuffle 24.79 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 7.91 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1063 -> 552 s, shuffle 3.98 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.31 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 403 -> 103 MB.

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.dedup import first_deliveries
-from callscope.operators.ordered import next_rows, plan_buckets, previous_value, running_sum
+from callscope.operators.ordered import (Buckets, apart_when_busy, next_rows, plan_buckets, previous_value,
+                                         running_sum)
 from callscope.session import written
 
 
@@ -211,11 +212,19 @@ def callee_busy_streaks(calls: DataFrame, rows_per_bucket: int | None = None) ->
     the other calls before them, so a streak is a group of its own and no
     callee's calls are gathered.
     """
-    once = first_deliveries(calls.filter(F.col("call_in").isNotNull()))
+    rows = calls.filter(F.col("call_in").isNotNull())
+    return apart_when_busy(rows, "call_in", plan_buckets(rows, "seq", rows_per_bucket, key="call_in"), _busy_streaks)
+
+
+def _busy_streaks(calls: DataFrame, buckets: Buckets) -> DataFrame:
+    once = first_deliveries(calls)
     busy = F.coalesce(F.col("call_type") == "busy", F.lit(False))
     numbered = running_sum(once.select("call_in", "seq", "arrival_ts", busy.alias("busy")), ["call_in"], ["seq"],
-                           (~F.col("busy")).cast("bigint"), "run", rows_per_bucket=rows_per_bucket)
-    return (numbered.filter("busy").groupBy("call_in", "run")
+                           (~F.col("busy")).cast("bigint"), "run", buckets)
+    answers = numbered.filter("busy").select("call_in", "run", "seq", "arrival_ts")
+    if buckets.n == 1:  # no streak is long: count apart from the tasks that sort all calls, which lowers their memory
+        answers = answers.repartition("call_in", "run")
+    return (answers.groupBy("call_in", "run")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("n_busy"),
                  F.min_by("arrival_ts", "seq").alias("first_ts"), F.max_by("arrival_ts", "seq").alias("last_ts"))
             .drop("run"))

@@ -1,5 +1,8 @@
 """Bucketed ordered operators against plain pandas, with a hot key and many buckets."""
 
+import datetime
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callscope.operators.ordered import (apart_when_busy, next_rows, plan_buckets, prefix_max_before, previous_value,
                                          running_sum)
+from callscope.operators.sequences import callee_busy_streaks
 
 
 def _frame(seed: int, n: int = 400):
@@ -122,3 +126,26 @@ def test_only_busy_keys_are_cut_into_ranges(spark, rows_per_bucket):
     assert [in_ranges for in_ranges, _ in seen] == [False, True]
     assert "hot" in busy and len(busy) <= 2 and "hot" not in others
     assert plan_buckets(df, "seq", 1_000_000, key="k").busy == ()
+
+
+@pytest.mark.parametrize("rows_per_bucket", [20, None])
+def test_busy_streaks_of_hot_and_quiet_callees(spark, rows_per_bucket):
+    rng = random.Random(9)
+    rows = [(i, "s", rng.choice("ab"), rng.choice([*["hot"] * 6, "x", "y", "z", None]),
+             rng.choice([*["busy"] * 5, "fail", None]), i // 2, 1, datetime.datetime(2026, 3, 2, 9, i // 60, i % 60))
+            for i in range(600)]
+    rows += [(1_000 + i, *row[1:7], datetime.datetime(2026, 3, 3)) for i, row in enumerate(rows[::7])]  # delivered again
+    want, last, seen = {}, {}, set()
+    for seq, *call, ts in rows:
+        callee, kind = call[2], call[3]
+        if callee is None or tuple(call) in seen:
+            continue
+        seen.add(tuple(call))
+        if kind != "busy":
+            last.pop(callee, None)
+            continue
+        first = last.setdefault(callee, (seq, ts))
+        want[first[0]] = (callee, first[0], seq, want.get(first[0], (0,) * 4)[3] + 1, first[1], ts)
+    calls = spark.createDataFrame(rows, "seq bigint, sid string, call_out string, call_in string, call_type string, "
+                                        "call_time bigint, duration bigint, arrival_ts timestamp")
+    assert sorted(map(tuple, callee_busy_streaks(calls, rows_per_bucket).collect())) == sorted(want.values())

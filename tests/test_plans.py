@@ -10,7 +10,7 @@ from callscope.jobs import JOBS
 from callscope.operators import alerts, clones
 from callscope.operators.enrich import lookup_names
 from callscope.operators.ordered import ROWS_PER_BUCKET_CONF
-from callscope.operators.sequences import gap_from_first
+from callscope.operators.sequences import callee_busy_streaks, gap_from_first
 from callscope.session import materialize
 from callscope.sources.tables import read_table
 
@@ -114,6 +114,15 @@ def test_clashes_are_found_with_one_shuffle_of_the_calls(spark, monkeypatch):
     assert len([line for line in plans[0] if "Exchange" in line]) == 1
 
 
+def test_busy_streaks_move_all_calls_once(spark):
+    """Copies are dropped and streaks numbered where a callee's calls are; only busy answers move again."""
+    calls = read_table(spark, data_folder("sf0.001"), "call_records")
+    lines = plan_lines(callee_busy_streaks(calls, rows_per_bucket=1_000))
+    assert not [line for line in lines if "Join" in line]
+    moved = [line for line in lines if "Exchange" in line]
+    assert len(moved) == 2 and "hashpartitioning(call_in" in moved[1] and "run" in moved[0]
+
+
 def test_hot_keys_of_lookups_are_split(spark):
     """One caller makes most calls; the join spreads that caller's calls over several tasks and reads them once."""
     small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
