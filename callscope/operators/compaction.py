call_file_compaction: parse the text files once

Symptom: call_file_compaction read and parsed every text file twice, once for the calls and once for the lines that do not parse.
Evidence: On 2.19 million lines (0.05 GB of calls) it read 8.75 million rows in all and took 84 CPU seconds, most of them in the two stages that scan the text.
Fix: The pass that writes the calls also notes which files have lines that do not parse, and only these files are read again for the quarantine. If no line parses, all files are.
Effect: at 1 GB of input CPU 1105 -> 597 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.47 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4944 -> 2117 s, shuffle 5.34 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 14.83 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1057 -> 586 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.47 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.text import strict_long
@@ -73,12 +73,20 @@ def committed_files(spark: SparkSession, table: str) -> DataFrame | None:
 def write_run(spark: SparkSession, files: list[str], table: str, quarantine: str, run: str) -> None:
     """Write the rows of ``files`` to the run's folders; they count only once the run is committed."""
     lines = (spark.read.option("lineSep", "\n").text(files)
-             .select(F.regexp_extract("_metadata.file_path", HOUR, 1).alias("bucket"), F.col("value").alias("line")))
+             .select(F.regexp_extract("_metadata.file_path", HOUR, 1).alias("bucket"), F.col("value").alias("line"),
+                     F.col("_metadata.file_path").alias("file")))
     parsed = parse_written_lines(lines)
+    # Few files have lines that do not parse; the pass over all files finds them, and only they are read again.
+    seen = Observation(f"refused-{run}")
+    refused_in = F.collect_set(F.when(~F.col("is_good"), F.col("file"))).alias("refused_in")
     # Each hour ends up in few large files, and a large hour in several tasks.
-    (parsed.filter("is_good").select("bucket", *CALL_FIELDS).hint("rebalance", "bucket")
-     .write.partitionBy("bucket").parquet(os.path.join(table, f"run={run}")))
-    (parsed.filter("not is_good").select("bucket", "line").hint("rebalance", "bucket")
+    target = os.path.join(table, f"run={run}")
+    (parsed.observe(seen, refused_in).filter("is_good").select("bucket", *CALL_FIELDS).hint("rebalance", "bucket")
+     .write.partitionBy("bucket").parquet(target))
+    refused = parsed.filter(~F.col("is_good"))
+    if not spark.read.schema(TABLE_SCHEMA).parquet(target).isEmpty():  # Spark observes nothing if no row is left to write
+        refused = refused.filter(F.col("file").isin(seen.get["refused_in"]))
+    (refused.select("bucket", "line").hint("rebalance", "bucket")
      .write.partitionBy("bucket").parquet(os.path.join(quarantine, f"run={run}")))
 
 

@@ -72,3 +72,31 @@ def test_lines_are_typed_or_refused(spark, places):
     assert rows_of(compaction.read_compacted(spark, table)) == sorted(
         [(hour, " a ", "", None, "x\r", None, -7), (hour, None, "1", "2", "(b)", 2**63 - 1, 3)], key=repr)
     assert rows_of(compaction.read_refused(spark, table, refused)) == sorted([(hour, line) for line in bad], key=repr)
+
+
+def test_only_files_with_refused_lines_are_read_again(spark, places, monkeypatch):
+    files, table, refused = places
+    good = "StationLog(a,1,2,busy,5,0)\n"
+    write_file(files, "2026-03-02--09", "all-good", good * 3)
+    write_file(files, "2026-03-02--10", "with refused", good + "made up for the test\n" + good)
+
+    class ReadOnce(compaction.Observation):
+        @property
+        def get(self):
+            found = super().get
+            os.remove(os.path.join(files, "2026-03-02--09", "all-good"))
+            return found
+
+    monkeypatch.setattr(compaction, "Observation", ReadOnce)
+    assert compaction.compact_call_files(spark, files, table, refused) == 2
+    assert compaction.read_compacted(spark, table).count() == 5
+    assert rows_of(compaction.read_refused(spark, table, refused)) == [("2026-03-02--10", "made up for the test")]
+
+
+def test_run_without_a_good_line(spark, places):
+    files, table, refused = places
+    write_file(files, "2026-03-02--09", "part-0", "made up for the test\n\n")
+    assert compaction.compact_call_files(spark, files, table, refused) == 1
+    assert compaction.compact_call_files(spark, files, table, refused) == 0
+    assert compaction.read_compacted(spark, table).count() == 0
+    assert rows_of(compaction.read_refused(spark, table, refused)) == [("2026-03-02--09", ""), ("2026-03-02--09", "made up for the test")]
